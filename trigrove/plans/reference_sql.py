@@ -1,0 +1,174 @@
+"""The jobs of ``trigrove.plans.jobs`` stated as plain SQL (DuckDB dialect).
+
+Each constant is a self-contained statement over the corpus tables registered
+as views under their own names. They state what a job returns, in the most
+direct way, and serve as independent checks of the Spark plans. They build the
+class table by a join instead of an unpivot, so they do not mirror the plans.
+"""
+
+from __future__ import annotations
+
+# A strict base-10 integer: optional ASCII white space around one optional sign
+# and digits.
+_STRICT_INT = r"'^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*$'"
+_ASCII_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _strict(expr: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({expr}, {_STRICT_INT}) "
+        f"THEN TRY_CAST(trim({expr}, {_ASCII_WS}) AS {sql_type}) END"
+    )
+
+
+def _field(i: int) -> str:
+    """Field ``i`` (0-based) of a tab-delimited value, null when absent."""
+    return (
+        f"CASE WHEN len(string_split(value, chr(9))) > {i} "
+        f"THEN string_split(value, chr(9))[{i + 1}] END"
+    )
+
+
+def _is_trigram(col: str = "ngram") -> str:
+    return f"len(string_split(rtrim({col}, ' '), ' ')) = 3"
+
+
+def _fold(seed: int = 42, unit: str = "unit") -> str:
+    return f"(substr(md5('{seed}|' || coalesce({unit}, '') || '|' || ngram), 1, 1) >= '8')::INTEGER"
+
+
+RECORDS_OF_CORPUS_TABLE = """
+recs AS (
+  SELECT ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences FROM ngram_records
+)"""
+
+PARSED_LINES = f"""
+parsed AS (
+  SELECT shard_id, byte_offset, coalesce({_field(0)}, '') AS ngram, {_field(1)} AS unit,
+         {_strict(_field(2), "BIGINT")} AS occurrences
+  FROM ngram_lines
+)"""
+
+RECORDS_OF_LINES = PARSED_LINES + """,
+recs AS (SELECT ngram, unit, occurrences FROM parsed)"""
+
+RECORDS_OF_DOCUMENTS = """
+tok AS (
+  SELECT doc_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS w FROM documents
+), grams AS (
+  SELECT doc_id, unnest(list_transform(range(1, len(w) - 1),
+         lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS ngram
+  FROM tok WHERE len(w) >= 3
+), recs AS (
+  SELECT ngram, doc_id::VARCHAR AS unit, count(*)::BIGINT AS occurrences FROM grams GROUP BY ALL
+)"""
+
+
+def _chain(records_cte: str, seed: int = 42) -> str:
+    """CTEs from ``recs`` to ``model``: folded, counts, total, stats, joined,
+    probs and the unordered model."""
+    return f"""WITH {records_cte},
+folded AS (
+  SELECT *, {_fold(seed)} AS fold FROM recs
+  WHERE {_is_trigram()} AND occurrences IS NOT NULL
+), counts AS (
+  SELECT ngram, coalesce(sum(occurrences) FILTER (WHERE fold = 0), 0)::BIGINT AS c0,
+                coalesce(sum(occurrences) FILTER (WHERE fold = 1), 0)::BIGINT AS c1
+  FROM folded GROUP BY ngram
+), total AS (
+  SELECT coalesce(sum(c0 + c1), 0)::BIGINT AS n_total FROM counts
+), stats AS (
+  SELECT r, nr0, nr1, tr01, tr10
+  FROM (SELECT c0 AS r, count(*)::BIGINT AS nr0, sum(c1)::BIGINT AS tr01 FROM counts GROUP BY c0) a
+  FULL JOIN (SELECT c1 AS r, count(*)::BIGINT AS nr1, sum(c0)::BIGINT AS tr10 FROM counts GROUP BY c1) b
+  USING (r)
+), joined AS (
+  SELECT ngram, c0, c1, c0 + c1 AS r, nr0, nr1, tr01, tr10
+  FROM counts JOIN stats ON stats.r = c0 + c1
+  WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL
+), probs AS (
+  SELECT ngram, (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)) AS prob FROM joined, total
+), model AS (
+  SELECT split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS prefix,
+         split_part(ngram, ' ', 3) AS w3, prob, ngram
+  FROM probs
+)
+"""
+
+
+MODEL_FROM_RECORDS = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT prefix, w3, prob FROM model"
+MODEL_FROM_LINES = _chain(RECORDS_OF_LINES) + "SELECT prefix, w3, prob FROM model"
+MODEL_FROM_DOCUMENTS = _chain(RECORDS_OF_DOCUMENTS) + "SELECT prefix, w3, prob FROM model"
+
+FOLD_COUNTS_OF_LINES = _chain(RECORDS_OF_LINES) + "SELECT ngram, c0, c1 FROM counts"
+CLASS_STATS_LONG = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT r, stat, value FROM (
+  SELECT r, 'nr0' AS stat, nr0 AS value FROM stats UNION ALL
+  SELECT r, 'nr1', nr1 FROM stats UNION ALL
+  SELECT r, 'tr01', tr01 FROM stats UNION ALL
+  SELECT r, 'tr10', tr10 FROM stats
+) WHERE value IS NOT NULL"""
+JOINED_WITH_CLASS_STATS = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT * FROM joined"
+TRIGRAM_PROBABILITIES = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT ngram, prob FROM probs"
+NUMBERED_MODEL = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT prefix, w3, prob, row_number() OVER (ORDER BY prefix, prob DESC, w3)::BIGINT AS pos
+FROM model"""
+
+PARSED_RECORDS = f"""WITH {PARSED_LINES}
+SELECT shard_id, byte_offset, ngram, unit, occurrences FROM parsed"""
+
+KEPT_CORPUS_ROWS = f"SELECT * FROM ngram_records WHERE {_is_trigram()}"
+
+FOLDED_CORPUS_ROWS = f"""
+SELECT shard_id, line_no, ngram, year, match_count, {_fold(42, "CAST(year AS VARCHAR)")} AS fold
+FROM ngram_records WHERE {_is_trigram()} AND match_count IS NOT NULL"""
+
+FOLD_COUNTS = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT ngram, c0, c1 FROM counts"
+CORPUS_TOTAL = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT n_total FROM total"
+FREQUENCY_OF_FREQUENCIES = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT 0 AS fold, c0 AS r, count(*)::BIGINT AS nr FROM counts GROUP BY c0
+UNION ALL SELECT 1, c1, count(*)::BIGINT FROM counts GROUP BY c1"""
+HELDOUT_MASS = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT 0 AS fold, c0 AS r, sum(c1)::BIGINT AS tr FROM counts GROUP BY c0
+UNION ALL SELECT 1, c1, sum(c0)::BIGINT FROM counts GROUP BY c1"""
+CLASS_STATS_WIDE = _chain(RECORDS_OF_CORPUS_TABLE) + "SELECT * FROM stats"
+COMPLETE_CLASSES = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT * FROM stats WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL AND tr01 IS NOT NULL AND tr10 IS NOT NULL"""
+TRIGRAM_PREFIXES = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT ngram, split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS prefix,
+       split_part(ngram, ' ', 3) AS w3
+FROM counts"""
+DOCUMENT_RECORDS = f"WITH {RECORDS_OF_DOCUMENTS} SELECT ngram, unit, occurrences FROM recs"
+
+UNSCORED_TRIGRAMS = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT ngram, c0, c1, c0 + c1 AS r,
+       CASE WHEN s.nr0 IS NULL AND s.nr1 IS NULL THEN 'no_fold' ELSE 'one_fold' END AS reason
+FROM counts LEFT JOIN stats s ON s.r = c0 + c1
+WHERE s.nr0 IS NULL OR s.nr1 IS NULL"""
+
+CONDITIONAL_PROBABILITY = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT prefix, w3, prob,
+       CASE WHEN sum(prob) OVER (PARTITION BY prefix) <> 0
+            THEN prob / sum(prob) OVER (PARTITION BY prefix) END AS cond_prob
+FROM model"""
+
+NEXT_WORD_TOP3 = _chain(RECORDS_OF_CORPUS_TABLE) + """, best AS (
+  SELECT prefix, w3, max(prob) AS prob FROM model GROUP BY prefix, w3
+), ranked AS (
+  SELECT prefix, w3, prob, row_number() OVER (PARTITION BY prefix ORDER BY prob DESC, w3) AS rank
+  FROM best
+)
+SELECT prefix, rank::INTEGER AS rank, w3, prob FROM ranked WHERE rank <= 3"""
+
+PER_FOLD_ESTIMATE = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT ngram, (a.tr01 / a.nr0 + b.tr10 / b.nr1) / n_total::DOUBLE AS prob
+FROM counts JOIN stats a ON a.r = c0 JOIN stats b ON b.r = c1, total
+WHERE n_total <> 0"""
+
+CLASS_PROBABILITIES = _chain(RECORDS_OF_CORPUS_TABLE) + """, per_total AS (
+  SELECT c0 + c1 AS r, count(*)::BIGINT AS n FROM counts GROUP BY ALL
+)
+SELECT s.r, nr0, nr1, tr01, tr10, (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)) AS prob,
+       coalesce(p.n, 0)::BIGINT AS n_scored
+FROM stats s LEFT JOIN per_total p ON p.r = s.r, total
+WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL AND n_total <> 0"""
