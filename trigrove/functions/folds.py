@@ -19,10 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold_of(ngram: Column | str, unit: Column | str, seed: int = DEFAULT_SEED) -> Column:
-    """0 or 1: the fold of a record with this n-gram and unit."""
+def fold_of(ngram: Column | str, unit: Column | str, seed: int | Column = DEFAULT_SEED) -> Column:
+    """0 or 1: the fold of a record with this n-gram and unit.
+
+    ``seed`` is a number, or a column of numbers when one plan builds several
+    splits side by side.
+    """
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(int(seed)))
     key = F.concat(
-        F.lit(f"{int(seed)}|"),
+        seed_text,
+        F.lit("|"),
         F.coalesce(_col(unit).cast("string"), F.lit("")),
         F.lit("|"),
         _col(ngram),

@@ -9,13 +9,19 @@ trims control characters), so a pattern gates it.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# The vectorised helper below runs in Python workers, which may not have this
+# package on their path: ship this module's code with the function instead.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 _ASCII_WS = r"[ \t\n\x0B\f\r]"
 STRICT_INTEGER_PATTERN = rf"^{_ASCII_WS}*[+-]?[0-9]+{_ASCII_WS}*$"

@@ -20,26 +20,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
 from trigrove.operators.classes import STAT_NAMES
 
 # Rows of a class table that may be broadcast; about 50 MB of five longs.
 MAX_BROADCAST_CLASSES = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    Runs one count; callers pass a small or already materialised table.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _with_total(df: DataFrame, total: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     if not by:
         # total is one row by construction, so broadcasting it is always safe.
         return df.crossJoin(F.broadcast(total.select("n_total")))
     per_group = bounded_broadcast(total.select(*by, "n_total"), MAX_BROADCAST_CLASSES)
-    return df.join(per_group, list(by), "inner")
+    return join_on_groups(df, per_group, by, (), "inner")
 
 
 def join_class_stats(
@@ -57,7 +50,7 @@ def join_class_stats(
         complete_stats.select(*by, "r", *STAT_NAMES), max_broadcast_rows
     )
     keyed = counts.withColumn("r", F.col("c0") + F.col("c1"))
-    return keyed.join(stats, [*by, "r"], "inner").select(
+    return join_on_groups(keyed, stats, by, ("r",), "inner").select(
         *by, "ngram", "c0", "c1", "r", *STAT_NAMES
     )
 

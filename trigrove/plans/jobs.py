@@ -12,10 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.functions import DEFAULT_SEED
-from trigrove.operators import classes, counting, model, records, scoring
-from trigrove.plans.build import ModelBuild, build_model, count_trigrams
+from trigrove.functions import DEFAULT_SEED, is_trigram
+from trigrove.operators import (
+    classes,
+    counting,
+    deliveries,
+    model,
+    records,
+    reports,
+    scoring,
+    serving,
+)
+from trigrove.operators.broadcast import bounded_broadcast
+from trigrove.plans.build import ModelBuild, build_from_counts, build_model, count_trigrams
+from trigrove.plans.runner import read_model_text, run_model_build
+from trigrove.session import materialize, scratch_path
 from trigrove.sources import tables
+from trigrove.sources.text import model_lines
 
 
 # ---------------------------------------------------------------- inputs
@@ -190,3 +203,254 @@ def class_probability_table(spark: SparkSession, root: str) -> DataFrame:
 def write_sharded_model(spark: SparkSession, root: str) -> DataFrame:
     """The model in four shards, each context in one shard."""
     return model.shard_model(_records_build(spark, root).model, 4)
+
+
+def write_model_text(spark: SparkSession, root: str) -> DataFrame:
+    """The model as text lines ``prefix w3<TAB>prob``, in its total order."""
+    return model_lines(_records_build(spark, root).ordered_model)
+
+
+def resume_model_build(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the restartable build into a fresh folder of the shared checkpoint
+    location and reads back the model it wrote."""
+    report = run_model_build(spark, tables.corpus_records(spark, root), scratch_path(spark, "kb"))
+    return read_model_text(spark, report.model_path)
+
+
+# ---------------------------------------------------------------- corpus quality
+
+
+def convert_lines_to_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines as the typed corpus table, one row per line."""
+    return records.convert_lines_to_records(tables.corpus_lines(spark, root))
+
+
+def validate_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw line with its status."""
+    return records.validate_corpus_lines(tables.corpus_lines(spark, root))
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows a build cannot use, with the reason."""
+    return records.quarantine_bad_records(_corpus_table(spark, root))
+
+
+def dedupe_loaded_records(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded table without its load copies."""
+    return records.dedupe_loaded_records(_corpus_table(spark, root))
+
+
+def audit_shard_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered file checked against the rows present."""
+    return deliveries.audit_shard_deliveries(
+        tables.read_table(spark, root, "corpus_shards"),
+        _corpus_table(spark, root).select("shard_id"),
+        tables.corpus_lines(spark, root).select("shard_id"),
+    )
+
+
+def merge_corpus_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The current corpus: one record per n-gram and year, newest release first."""
+    return deliveries.merge_corpus_delivery(
+        _corpus_table(spark, root),
+        tables.read_table(spark, root, "corpus_shards"),
+        tables.read_table(spark, root, "corpus_versions"),
+    )
+
+
+def incremental_count_update(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts of the loaded table plus the counts of the raw lines as a
+    new delivery. Both are partial aggregates; their union is reduced once."""
+    stored = count_trigrams(tables.corpus_records(spark, root))
+    delivery = count_trigrams(_lines_records(spark, root))
+    return stored.unionByName(delivery).groupBy("ngram").agg(
+        F.sum("c0").cast("bigint").alias("c0"), F.sum("c1").cast("bigint").alias("c1")
+    )
+
+
+def fold_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Records, occurrences and distinct trigrams of each fold."""
+    return counting.fold_balance(assign_folds(spark, root), occurrences="match_count")
+
+
+def model_invariants_check(spark: SparkSession, root: str) -> DataFrame:
+    """The counting laws of the split, checked on the whole corpus."""
+    counts = materialize(count_trigrams(tables.corpus_records(spark, root)), "counts")
+    return reports.model_invariants(
+        counts, counting.corpus_total(counts), classes.class_table(counts)
+    )
+
+
+# ---------------------------------------------------------------- corpus reports
+
+
+def trigram_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences, rows and year span of every kept trigram."""
+    return counting.trigram_totals(_corpus_table(spark, root))
+
+
+def top_trigrams(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most frequent kept trigrams."""
+    return reports.top_trigrams(trigram_totals(spark, root), 100)
+
+
+def context_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Trigrams, occurrences and scored trigrams per two-word context."""
+    build = _records_build(spark, root)
+    return reports.context_fanout(build.counts, build.probs)
+
+
+def approx_distinct_trigrams(spark: SparkSession, root: str) -> DataFrame:
+    """An estimate of the distinct kept trigrams, from one sketch."""
+    kept = counting.filter_trigrams(_corpus_table(spark, root).select("ngram"))
+    return reports.approx_distinct_trigrams(kept)
+
+
+def approx_top_trigrams(spark: SparkSession, root: str) -> DataFrame:
+    """The heavy-hitter trigrams and their totals."""
+    return reports.heavy_hitters(trigram_totals(spark, root))
+
+
+def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of the trigram totals."""
+    return reports.approx_count_quantiles(count_by_fold(spark, root))
+
+
+def approx_context_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct continuations per context, from one sketch each."""
+    rows = _corpus_table(spark, root).select("ngram", "match_count")
+    counted = rows.filter(is_trigram("ngram") & F.col("match_count").isNotNull())
+    return reports.approx_context_fanout(counted)
+
+
+# ---------------------------------------------------------------- model variants
+
+
+def sampled_model(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A draft model from a Bernoulli sample of the corpus records."""
+    sample = tables.corpus_records(spark, root).sample(fraction=fraction, seed=seed)
+    return build_model(sample).ordered_model
+
+
+def build_model_for_years(
+    spark: SparkSession, root: str, first_year: int = 1900, last_year: int = 1999
+) -> DataFrame:
+    """The model of the records published within a span of years (the year
+    filter reaches the Parquet scan)."""
+    rows = _corpus_table(spark, root).select("ngram", "year", "match_count").filter(
+        F.col("year").between(first_year, last_year)
+    )
+    return build_model(records.records_from_corpus_table(rows)).ordered_model
+
+
+def _records_with_shards(spark: SparkSession, root: str) -> DataFrame:
+    shards = bounded_broadcast(
+        tables.read_table(spark, root, "corpus_shards").select(
+            "shard_id", "version_id", "delivered_at"
+        ),
+        deliveries.MAX_BROADCAST_SHARDS,
+    )
+    rows = _corpus_table(spark, root).select("shard_id", "ngram", "year", "match_count")
+    return rows.join(shards, "shard_id", "left")
+
+
+def build_model_per_version(spark: SparkSession, root: str) -> DataFrame:
+    """One model per corpus release, all in one plan (grouped by release)."""
+    rows = _records_with_shards(spark, root).filter(F.col("version_id").isNotNull())
+    recs = rows.select(
+        "version_id",
+        "ngram",
+        F.col("year").cast("string").alias("unit"),
+        F.col("match_count").alias("occurrences"),
+    )
+    return build_model(recs, by=("version_id",)).model
+
+
+def build_model_current_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The model of the current corpus: load copies removed, superseded
+    records replaced by their newest release."""
+    current = merge_corpus_delivery(spark, root)
+    return build_model(records.records_from_corpus_table(current)).ordered_model
+
+
+def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Scores before and after the files delivered from ``cutoff`` on.
+
+    Both models come from one plan: the earlier records are tagged as a second
+    group, and the two scores meet in one aggregate rather than a join.
+    """
+    rows = _records_with_shards(spark, root)
+    early = F.col("delivered_at") < F.to_timestamp(F.lit(cutoff))
+    tagged = rows.select(
+        F.explode(
+            F.when(F.coalesce(early, F.lit(False)), F.array(F.lit(0), F.lit(1))).otherwise(
+                F.array(F.lit(1))
+            )
+        ).alias("side"),
+        "ngram",
+        F.col("year").cast("string").alias("unit"),
+        F.col("match_count").alias("occurrences"),
+    )
+    probs = build_model(tagged, by=("side",)).probs
+    return probs.groupBy("ngram").agg(
+        F.max(F.when(F.col("side") == 0, F.col("prob"))).alias("prob_before"),
+        F.max(F.when(F.col("side") == 1, F.col("prob"))).alias("prob_after"),
+    )
+
+
+def multi_seed_estimate(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
+    """Probabilities averaged over several splits, built side by side in one
+    plan (each record once per seed)."""
+    seed_table = spark.createDataFrame([(int(s),) for s in seeds], "seed int")
+    recs = tables.corpus_records(spark, root).crossJoin(F.broadcast(seed_table))
+    counts = count_trigrams(recs, seed=F.col("seed"), by=("seed",))
+    probs = build_from_counts(counts, by=("seed",)).probs
+    return probs.groupBy("ngram").agg(
+        F.count(F.lit(1)).cast("int").alias("n_scored"),
+        F.avg("prob").alias("mean_prob"),
+        F.min("prob").alias("min_prob"),
+        F.max("prob").alias("max_prob"),
+    )
+
+
+def build_model_per_language(spark: SparkSession, root: str) -> DataFrame:
+    """One model per document language (null is its own group), in one plan."""
+    docs = tables.documents(spark, root).select("doc_id", "text", "lang")
+    recs = records.extract_document_records(docs, extra=("lang",))
+    return build_model(recs, by=("lang",)).model
+
+
+# ---------------------------------------------------------------- serving
+
+
+def suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The ranked next words of every context of the loaded table's model."""
+    return materialize(
+        serving.suggestion_table(_records_build(spark, root).model, 3), "suggestions"
+    )
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "predict_requests")
+
+
+def answer_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Suggestions for every distinct request."""
+    return serving.answer_requests(_requests(spark, root), suggestions(spark, root))
+
+
+def prediction_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often the suggestions hold the word typed next, per language."""
+    evaluated = serving.evaluated_requests(_requests(spark, root), suggestions(spark, root))
+    return serving.prediction_hit_rate(evaluated)
+
+
+def request_trigram_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of what users type the model knows."""
+    build = _records_build(spark, root)
+    evaluated = serving.with_lookup_prefix(
+        serving.distinct_requests(_requests(spark, root)).select(
+            "request_id", "context", "next_word"
+        )
+    ).filter(F.col("next_word").isNotNull() & (F.col("n_words") >= 2))
+    return serving.request_trigram_coverage(evaluated, build.model)

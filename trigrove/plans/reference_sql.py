@@ -64,32 +64,45 @@ tok AS (
 )"""
 
 
-def _chain(records_cte: str, seed: int = 42) -> str:
+def _chain(records_cte: str, seed: int | str = 42, by: tuple[str, ...] = ()) -> str:
     """CTEs from ``recs`` to ``model``: folded, counts, total, stats, joined,
-    probs and the unordered model."""
+    probs and the unordered model, each within the groups of ``by``.
+
+    ``seed`` is a number or the name of a column of ``recs``.
+    """
+    g = "".join(f"{c}, " for c in by)
+    seed_text = f"'{seed}'" if isinstance(seed, int) else f"CAST({seed} AS VARCHAR)"
+    fold = f"(substr(md5({seed_text} || '|' || coalesce(unit, '') || '|' || ngram), 1, 1) >= '8')::INTEGER"
+
+    def same(a: str, b: str, cols=by) -> str:
+        return "".join(f" AND {a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
     return f"""WITH {records_cte},
 folded AS (
-  SELECT *, {_fold(seed)} AS fold FROM recs
+  SELECT *, {fold} AS fold FROM recs
   WHERE {_is_trigram()} AND occurrences IS NOT NULL
 ), counts AS (
-  SELECT ngram, coalesce(sum(occurrences) FILTER (WHERE fold = 0), 0)::BIGINT AS c0,
+  SELECT {g}ngram, coalesce(sum(occurrences) FILTER (WHERE fold = 0), 0)::BIGINT AS c0,
                 coalesce(sum(occurrences) FILTER (WHERE fold = 1), 0)::BIGINT AS c1
-  FROM folded GROUP BY ngram
+  FROM folded GROUP BY {g}ngram
 ), total AS (
-  SELECT coalesce(sum(c0 + c1), 0)::BIGINT AS n_total FROM counts
+  SELECT {g}coalesce(sum(c0 + c1), 0)::BIGINT AS n_total FROM counts {"GROUP BY " + ", ".join(by) if by else ""}
 ), stats AS (
-  SELECT r, nr0, nr1, tr01, tr10
-  FROM (SELECT c0 AS r, count(*)::BIGINT AS nr0, sum(c1)::BIGINT AS tr01 FROM counts GROUP BY c0) a
-  FULL JOIN (SELECT c1 AS r, count(*)::BIGINT AS nr1, sum(c0)::BIGINT AS tr10 FROM counts GROUP BY c1) b
-  USING (r)
+  SELECT {"".join(f"coalesce(a.{c}, b.{c}) AS {c}, " for c in by)}coalesce(a.r, b.r) AS r,
+         nr0, nr1, tr01, tr10
+  FROM (SELECT {g}c0 AS r, count(*)::BIGINT AS nr0, sum(c1)::BIGINT AS tr01 FROM counts GROUP BY {g}c0) a
+  FULL JOIN (SELECT {g}c1 AS r, count(*)::BIGINT AS nr1, sum(c0)::BIGINT AS tr10 FROM counts GROUP BY {g}c1) b
+  ON a.r = b.r{same("a", "b")}
 ), joined AS (
-  SELECT ngram, c0, c1, c0 + c1 AS r, nr0, nr1, tr01, tr10
-  FROM counts JOIN stats ON stats.r = c0 + c1
+  SELECT {"".join(f"k.{c}, " for c in by)}ngram, c0, c1, c0 + c1 AS r, nr0, nr1, tr01, tr10
+  FROM counts k JOIN stats s ON s.r = k.c0 + k.c1{same("k", "s")}
   WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL
 ), probs AS (
-  SELECT ngram, (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)) AS prob FROM joined, total
+  SELECT {"".join(f"j.{c}, " for c in by)}ngram,
+         (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)) AS prob
+  FROM joined j JOIN total t ON true{same("j", "t")}
 ), model AS (
-  SELECT split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS prefix,
+  SELECT {g}split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS prefix,
          split_part(ngram, ' ', 3) AS w3, prob, ngram
   FROM probs
 )
@@ -172,3 +185,208 @@ SELECT s.r, nr0, nr1, tr01, tr10, (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)
        coalesce(p.n, 0)::BIGINT AS n_scored
 FROM stats s LEFT JOIN per_total p ON p.r = s.r, total
 WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL AND n_total <> 0"""
+
+MODEL_FROM_LINES_RESUMED = MODEL_FROM_RECORDS
+
+CONVERTED_LINES = f"""
+SELECT shard_id, byte_offset, coalesce({_field(0)}, '') AS ngram,
+       {_strict(_field(1), "INTEGER")} AS year,
+       {_strict(_field(2), "BIGINT")} AS match_count,
+       {_strict(_field(3), "BIGINT")} AS page_count,
+       {_strict(_field(4), "BIGINT")} AS volume_count
+FROM ngram_lines"""
+
+LINE_STATUS = f"""
+SELECT shard_id, byte_offset,
+       CASE WHEN value = '' THEN 'empty'
+            WHEN NOT ({_is_trigram(f"coalesce({_field(0)}, '')")}) THEN 'not_trigram'
+            WHEN ({_strict(_field(2), "BIGINT")}) IS NULL THEN 'bad_count'
+            ELSE 'ok' END AS status
+FROM ngram_lines"""
+
+QUARANTINED_CORPUS_ROWS = f"""
+SELECT DISTINCT shard_id, line_no, ngram,
+       CASE WHEN NOT ({_is_trigram()}) THEN 'not_trigram' ELSE 'null_count' END AS reason
+FROM ngram_records
+WHERE NOT ({_is_trigram()}) OR match_count IS NULL"""
+
+DEDUPED_CORPUS_ROWS = "SELECT DISTINCT * FROM ngram_records"
+
+SHARD_AUDIT = """
+WITH present AS (
+  SELECT shard_id, 'records' AS layout, count(*) AS n FROM ngram_records GROUP BY shard_id
+  UNION ALL
+  SELECT shard_id, 'lines', count(*) FROM ngram_lines GROUP BY shard_id
+)
+SELECT s.shard_id, s.layout, coalesce(p.n, 0)::BIGINT AS actual_rows, s.declared_rows,
+       CASE WHEN s.declared_rows IS NULL THEN NULL
+            ELSE s.declared_rows <> coalesce(p.n, 0) END AS mismatch,
+       EXISTS (SELECT 1 FROM corpus_shards o
+               WHERE o.uri = s.uri AND (o.delivered_at < s.delivered_at
+                     OR (o.delivered_at = s.delivered_at AND o.shard_id < s.shard_id))) AS resent
+FROM corpus_shards s LEFT JOIN present p ON p.shard_id = s.shard_id AND p.layout = s.layout"""
+
+CURRENT_CORPUS_ROWS = """
+SELECT DISTINCT ON (r.ngram, r.year) r.ngram, r.year, r.match_count, r.page_count,
+       r.volume_count, r.shard_id
+FROM ngram_records r
+LEFT JOIN corpus_shards s ON s.shard_id = r.shard_id
+LEFT JOIN corpus_versions v ON v.version_id = s.version_id
+ORDER BY r.ngram, r.year, v.released_at DESC NULLS LAST, s.delivered_at DESC NULLS LAST,
+         r.shard_id DESC, r.line_no DESC"""
+
+INCREMENTAL_COUNTS = f"""
+WITH stored AS ({FOLD_COUNTS}), delivered AS ({FOLD_COUNTS_OF_LINES})
+SELECT ngram, sum(c0)::BIGINT AS c0, sum(c1)::BIGINT AS c1
+FROM (SELECT * FROM stored UNION ALL SELECT * FROM delivered) GROUP BY ngram"""
+
+FOLD_BALANCE = f"""
+WITH f AS ({FOLDED_CORPUS_ROWS}), folds AS (SELECT unnest([0, 1]) AS fold)
+SELECT folds.fold, count(f.fold)::BIGINT AS n_records,
+       coalesce(sum(f.match_count), 0)::BIGINT AS occurrences,
+       count(DISTINCT f.ngram)::BIGINT AS n_trigrams
+FROM folds LEFT JOIN f ON f.fold = folds.fold GROUP BY folds.fold"""
+
+MODEL_INVARIANTS = _chain(RECORDS_OF_CORPUS_TABLE) + """, c AS (
+  SELECT count(*)::BIGINT AS n_trigrams, coalesce(sum(c0), 0)::BIGINT AS sum_c0,
+         coalesce(sum(c1), 0)::BIGINT AS sum_c1 FROM counts
+), s AS (
+  SELECT coalesce(sum(coalesce(nr0, 0)), 0) AS s_nr0, coalesce(sum(coalesce(nr1, 0)), 0) AS s_nr1,
+         coalesce(sum(coalesce(tr01, 0)), 0) AS s_tr01, coalesce(sum(coalesce(tr10, 0)), 0) AS s_tr10,
+         coalesce(sum(r * coalesce(nr0, 0)), 0) AS s_rnr0, coalesce(sum(r * coalesce(nr1, 0)), 0) AS s_rnr1
+  FROM stats
+)
+SELECT n_trigrams, n_total, sum_c0, sum_c1,
+       s_nr0 = n_trigrams AND s_nr1 = n_trigrams AS nr_ok,
+       s_tr01 = sum_c1 AND s_tr10 = sum_c0 AS tr_ok,
+       sum_c0 + sum_c1 = n_total AS mass_ok,
+       s_rnr0 = sum_c0 AND s_rnr1 = sum_c1 AS r_ok
+FROM c, total, s"""
+
+TRIGRAM_TOTALS = f"""
+SELECT ngram, coalesce(sum(match_count), 0)::BIGINT AS occurrences, count(*)::BIGINT AS n_rows,
+       min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year
+FROM ngram_records WHERE {_is_trigram()} GROUP BY ngram"""
+
+TOP_TRIGRAMS = f"""
+WITH t AS ({TRIGRAM_TOTALS})
+SELECT rank::INTEGER AS rank, ngram, occurrences FROM (
+  SELECT ngram, occurrences, row_number() OVER (ORDER BY occurrences DESC, ngram) AS rank FROM t
+) WHERE rank <= 100"""
+
+CONTEXT_FANOUT = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT split_part(k.ngram, ' ', 1) || ' ' || split_part(k.ngram, ' ', 2) AS prefix,
+       count(*)::BIGINT AS n_trigrams, sum(c0 + c1)::BIGINT AS occurrences,
+       count(p.ngram)::BIGINT AS n_scored
+FROM counts k LEFT JOIN probs p ON p.ngram = k.ngram
+GROUP BY 1"""
+
+RECORDS_OF_YEARS = """
+recs AS (
+  SELECT ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences FROM ngram_records
+  WHERE year BETWEEN 1900 AND 1999
+)"""
+MODEL_FOR_YEARS = _chain(RECORDS_OF_YEARS) + "SELECT prefix, w3, prob FROM model"
+
+RECORDS_PER_VERSION = """
+recs AS (
+  SELECT s.version_id, ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences
+  FROM ngram_records r JOIN corpus_shards s ON s.shard_id = r.shard_id
+)"""
+MODEL_PER_VERSION = _chain(RECORDS_PER_VERSION, by=("version_id",)) + (
+    "SELECT version_id, prefix, w3, prob FROM model"
+)
+
+RECORDS_OF_CURRENT_CORPUS = f"""
+cur AS ({CURRENT_CORPUS_ROWS}),
+recs AS (SELECT ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences FROM cur)"""
+MODEL_CURRENT_CORPUS = _chain(RECORDS_OF_CURRENT_CORPUS) + "SELECT prefix, w3, prob FROM model"
+
+RECORDS_BEFORE_AND_AFTER = """
+recs AS (
+  SELECT 1 AS side, ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences
+  FROM ngram_records
+  UNION ALL
+  SELECT 0, ngram, CAST(year AS VARCHAR), match_count
+  FROM ngram_records r JOIN corpus_shards s ON s.shard_id = r.shard_id
+  WHERE s.delivered_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+)"""
+MODEL_DELTA = _chain(RECORDS_BEFORE_AND_AFTER, by=("side",)) + """
+SELECT ngram, max(prob) FILTER (WHERE side = 0) AS prob_before,
+       max(prob) FILTER (WHERE side = 1) AS prob_after
+FROM probs GROUP BY ngram"""
+
+RECORDS_FIVE_SEEDS = """
+recs AS (
+  SELECT seed, ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences
+  FROM ngram_records, (SELECT unnest([1, 2, 3, 4, 5]) AS seed)
+)"""
+MULTI_SEED_ESTIMATE = _chain(RECORDS_FIVE_SEEDS, seed="seed", by=("seed",)) + """
+SELECT ngram, count(*)::INTEGER AS n_scored, avg(prob) AS mean_prob, min(prob) AS min_prob,
+       max(prob) AS max_prob
+FROM probs GROUP BY ngram"""
+
+RECORDS_OF_DOCUMENTS_BY_LANGUAGE = """
+tok AS (
+  SELECT doc_id, lang, regexp_extract_all(text, '[^ 	
+]+') AS w FROM documents
+), grams AS (
+  SELECT doc_id, lang, unnest(list_transform(range(1, len(w) - 1),
+         lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS ngram
+  FROM tok WHERE len(w) >= 3
+), recs AS (
+  SELECT lang, ngram, doc_id::VARCHAR AS unit, count(*)::BIGINT AS occurrences
+  FROM grams GROUP BY ALL
+)"""
+MODEL_PER_LANGUAGE = _chain(RECORDS_OF_DOCUMENTS_BY_LANGUAGE, by=("lang",)) + (
+    "SELECT lang, prefix, w3, prob FROM model"
+)
+
+_REQUESTS = """, req AS (
+  SELECT DISTINCT ON (request_id) request_id, next_word, lang,
+         CASE WHEN context IS NULL THEN []::VARCHAR[]
+              ELSE regexp_extract_all(context, '[^ 	
+]+') END AS w
+  FROM predict_requests ORDER BY request_id
+), keyed AS (
+  SELECT request_id, next_word, lang, len(w) AS n_words,
+         CASE WHEN len(w) >= 2 THEN w[len(w) - 1] || ' ' || w[len(w)] END AS prefix
+  FROM req
+), best AS (
+  SELECT prefix, w3, max(prob) AS prob FROM model GROUP BY prefix, w3
+), top3 AS (
+  SELECT prefix, w3, row_number() OVER (PARTITION BY prefix ORDER BY prob DESC, w3) AS rank
+  FROM best QUALIFY rank <= 3
+), sugg AS (
+  SELECT prefix, list(w3 ORDER BY rank) AS suggestions FROM top3 GROUP BY prefix
+), answered AS (
+  SELECT k.*, coalesce(s.suggestions, []::VARCHAR[]) AS suggestions
+  FROM keyed k LEFT JOIN sugg s ON s.prefix = k.prefix
+)"""
+
+ANSWERED_REQUESTS = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """
+SELECT request_id, suggestions FROM answered"""
+
+PREDICTION_HIT_RATE = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """
+SELECT lang, count(*)::BIGINT AS n_eval,
+       count(*) FILTER (WHERE len(suggestions) > 0 AND suggestions[1] = next_word)::BIGINT AS hits_at_1,
+       count(*) FILTER (WHERE list_contains(suggestions, next_word))::BIGINT AS hits_at_3
+FROM answered WHERE next_word IS NOT NULL AND n_words >= 2 GROUP BY lang"""
+
+REQUEST_COVERAGE = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """
+SELECT count(*)::BIGINT AS n_eval,
+       count(*) FILTER (WHERE prefix IN (SELECT prefix FROM model))::BIGINT AS n_prefix_known,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM model m
+                                      WHERE m.prefix = answered.prefix AND m.w3 = answered.next_word))::BIGINT
+         AS n_trigram_known
+FROM answered WHERE next_word IS NOT NULL AND n_words >= 2"""
+
+CORPUS_LINE_VALUES = "SELECT value FROM ngram_lines"
+
+CORPUS_TOTAL_OF_LINES = _chain(RECORDS_OF_LINES) + "SELECT n_total FROM total"
+CLASS_STATS_WIDE_OF_LINES = _chain(RECORDS_OF_LINES) + "SELECT * FROM stats"
+QUARANTINED_LINES = f"""WITH {PARSED_LINES}
+SELECT l.shard_id, l.byte_offset, l.value
+FROM ngram_lines l JOIN parsed p ON p.shard_id = l.shard_id AND p.byte_offset = l.byte_offset
+WHERE l.value <> '' AND {_is_trigram("p.ngram")} AND p.occurrences IS NULL"""
+DISTINCT_REQUESTS = "SELECT DISTINCT * FROM predict_requests"
