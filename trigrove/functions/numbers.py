@@ -82,7 +82,9 @@ def _java_double_text(values: pd.Series) -> pd.Series:
     # Each distinct value of the Arrow batch is formatted once: model columns
     # hold few distinct probabilities, so most rows are a dictionary lookup.
     table = {v: java_double_repr(float(v)) for v in values.dropna().unique()}
-    return values.map(table)
+    text = values.map(table).astype(object)
+    text[values.isna()] = None
+    return text
 
 
 def java_double_text(value: Column | str) -> Column:
