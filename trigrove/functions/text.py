@@ -57,16 +57,20 @@ def document_tokens(text: Column | str) -> Column:
 def sliding_trigrams(tokens: Column | str) -> Column:
     """Every three consecutive tokens, joined by single spaces.
 
-    Arrays of fewer than three tokens give an empty array (``sequence(1, 0)``
-    would count down, so the short case is handled apart).
+    The token array is zipped with itself shifted by one and by two, so each
+    window is built from its own three elements; arrays of fewer than three
+    tokens give an empty array. Pass a column that holds the tokens (not the
+    expression that extracts them), so they are extracted once per document.
     """
     w = _col(tokens)
     n = F.size(w)
-    windows = F.transform(
-        F.sequence(F.lit(1), n - 2),
-        lambda i: F.array_join(F.slice(w, i, 3), " "),
+    windows = F.arrays_zip(
+        F.slice(w, 1, n - 2).alias("a"),
+        F.slice(w, 2, n - 2).alias("b"),
+        F.slice(w, 3, n - 2).alias("c"),
     )
-    return F.when(n >= 3, windows).otherwise(F.array().cast("array<string>"))
+    joined = F.transform(windows, lambda x: F.concat_ws(" ", x["a"], x["b"], x["c"]))
+    return F.when(n >= 3, joined).otherwise(F.array().cast("array<string>"))
 
 
 def context_words(context: Column | str) -> Column:

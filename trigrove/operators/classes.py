@@ -90,3 +90,17 @@ def class_table(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def filter_complete_classes(stats: DataFrame) -> DataFrame:
     """The classes that have all four statistics (seen in both folds)."""
     return stats.dropna(subset=list(STAT_NAMES))
+
+
+def total_from_classes(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``n_total`` from the class table alone: every trigram adds its ``c1``
+    to ``tr01`` of its ``c0`` class and its ``c0`` to ``tr10`` of its ``c1``
+    class, so the sum of all ``tr01`` and ``tr10`` is ``N``. The class table is
+    tiny, so this spares a second pass over the counts."""
+    n_total = F.coalesce(
+        F.sum(F.coalesce(F.col("tr01"), F.lit(0)) + F.coalesce(F.col("tr10"), F.lit(0))),
+        F.lit(0),
+    ).cast("bigint")
+    if by:
+        return stats.groupBy(*by).agg(n_total.alias("n_total"))
+    return stats.agg(n_total.alias("n_total"))

@@ -83,16 +83,36 @@ def extract_document_records(
     The grouping key includes the document, so one long document spreads over
     as many groups as it has distinct trigrams.
     """
-    grams = documents.select(
-        F.col(doc_id).cast("string").alias("unit"),
-        *extra,
-        F.explode(sliding_trigrams(document_tokens(text))).alias("ngram"),
-    )
+    grams = document_occurrences(documents, text, doc_id, extra)
     return grams.groupBy("ngram", "unit", *extra).agg(
-        F.count(F.lit(1)).cast("bigint").alias("occurrences")
+        F.sum("occurrences").cast("bigint").alias("occurrences")
     ).select("ngram", "unit", F.col("occurrences"), *extra)
 
 
+def document_occurrences(
+    documents: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """One record per trigram occurrence of each document (``occurrences`` is
+    1), before any grouping.
+
+    Counting by fold sums occurrences per trigram, so it can take these rows
+    directly: the fold of an occurrence depends only on its trigram and
+    document, exactly as for the grouped records, and one shuffle is saved.
+    """
+    tokens = documents.select(
+        F.col(doc_id).cast("string").alias("unit"), *extra, document_tokens(text).alias("_w")
+    )
+    return tokens.select(
+        F.explode(sliding_trigrams("_w")).alias("ngram"),
+        "unit",
+        F.lit(1).cast("bigint").alias("occurrences"),
+        *extra,
+    )
+
+
 def line_status(value: str = "value"):
     """``empty``, ``not_trigram``, ``bad_count`` or ``ok``: the first that applies."""
     v = F.col(value)

@@ -40,15 +40,20 @@ def join_class_stats(
     complete_stats: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_CLASSES,
     by: tuple[str, ...] = (),
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Attach to each trigram the statistics of its total-count class.
 
     Many-to-one inner join on ``c0 + c1 = r`` (within each group of ``by``);
-    trigrams of incomplete classes drop out.
+    trigrams of incomplete classes drop out. ``known_rows`` is an upper bound
+    of the class table's size when the caller has one; otherwise it is
+    counted.
     """
-    stats = bounded_broadcast(
-        complete_stats.select(*by, "r", *STAT_NAMES), max_broadcast_rows
-    )
+    stats = complete_stats.select(*by, "r", *STAT_NAMES)
+    if known_rows is None:
+        stats = bounded_broadcast(stats, max_broadcast_rows)
+    elif known_rows <= max_broadcast_rows:
+        stats = F.broadcast(stats)
     keyed = counts.withColumn("r", F.col("c0") + F.col("c1"))
     return join_on_groups(keyed, stats, by, ("r",), "inner").select(
         *by, "ngram", "c0", "c1", "r", *STAT_NAMES

@@ -1,15 +1,15 @@
 """The whole model build as one composition of operators.
 
-    records -> keep trigrams -> folds -> counts ─┬→ class table -> complete ─(broadcast)─┐
-                                   (shuffle 1)   ├→ N ────────────────────────(1 row)─────┤
-                                                 └────────────────────────────────────────┴→ prob -> model
+    records -> keep trigrams -> folds -> counts ─┬→ class table ─┬→ complete ─(broadcast)─┐
+                                   (shuffle 1)   │               └→ N ───────(1 row)────────┤
+                                                 └──────────────────────────────────────────┴→ prob -> model
 
 The counts are written once to the shared checkpoint folder: they feed the
-class table, the total and the join, and at scale they are the one result
-worth keeping when an executor is lost. Everything downstream of them reads
-that table: the class statistics and ``N`` are partial aggregates of it, and
-the join broadcasts the (size-checked) class table, so the counts are never
-shuffled a second time.
+class table and the join, and at scale they are the one result worth keeping
+when an executor is lost. The class table is a partial aggregate of them (a few
+hundred rows per billion occurrences); ``N`` is summed from it, and the join
+broadcasts it after its size is known, so the counts are never shuffled a
+second time.
 """
 
 from __future__ import annotations
@@ -20,11 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.functions import DEFAULT_SEED
-from trigrove.operators.classes import class_stats, class_table, filter_complete_classes
-from trigrove.operators.counting import assign_folds, corpus_total, count_by_fold, filter_trigrams
+from trigrove.operators.classes import (
+    class_stats,
+    class_table,
+    filter_complete_classes,
+    total_from_classes,
+)
+from trigrove.operators.counting import assign_folds, count_by_fold, filter_trigrams
 from trigrove.operators.model import sort_model, split_prefix
 from trigrove.operators.scoring import deleted_estimate, join_class_stats
-from trigrove.session import materialize
+from trigrove.session import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -96,16 +101,19 @@ def build_from_counts(
     """All later stages from per-fold counts.
 
     With ``keep`` the counts are first written to the shared checkpoint
-    folder and read back, so their three consumers never recompute them.
+    folder and read back, so their consumers never recompute them, and the
+    class table is written too, its size counted on the way (it decides the
+    broadcast). ``N`` comes from the class table, not from the counts.
     """
+    known_rows = None
     if keep:
         counts = materialize(counts, "counts")
-    total = corpus_total(counts, by)
     stats = class_table(counts, by)
     if keep:
-        stats = materialize(stats, "class-stats")
+        stats, known_rows = materialize_counted(stats, "class-stats")
+    total = total_from_classes(stats, by)
     complete = filter_complete_classes(stats)
-    joined = join_class_stats(counts, complete, by=by)
+    joined = join_class_stats(counts, complete, by=by, known_rows=known_rows)
     probs = deleted_estimate(joined, total, by)
     return ModelBuild(counts, total, stats, complete, joined, probs, by)
 

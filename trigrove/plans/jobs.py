@@ -69,7 +69,7 @@ def build_model_from_lines_strict(spark: SparkSession, root: str) -> DataFrame:
 def build_model_from_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ordered knowledge base of a table of free-text documents."""
     docs = tables.documents(spark, root).select("doc_id", "text")
-    return build_model(records.extract_document_records(docs)).ordered_model
+    return build_model(records.document_occurrences(docs)).ordered_model
 
 
 # ---------------------------------------------------------------- the five stages
@@ -416,7 +416,7 @@ def multi_seed_estimate(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -
 def build_model_per_language(spark: SparkSession, root: str) -> DataFrame:
     """One model per document language (null is its own group), in one plan."""
     docs = tables.documents(spark, root).select("doc_id", "text", "lang")
-    recs = records.extract_document_records(docs, extra=("lang",))
+    recs = records.document_occurrences(docs, extra=("lang",))
     return build_model(recs, by=("lang",)).model
 
 

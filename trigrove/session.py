@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -82,3 +83,13 @@ def build_session(
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written, counted
+    while writing (no second pass)."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    rows = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return spark.read.parquet(path), int(rows.get["n"])
