@@ -31,6 +31,7 @@ PAIRS = {
     "split_prefix": (jobs.split_prefix, sql.TRIGRAM_PREFIXES),
     "extract_document_records": (jobs.extract_document_records, sql.DOCUMENT_RECORDS),
     "unscored_trigrams": (jobs.unscored_trigrams, sql.UNSCORED_TRIGRAMS),
+    "unscored_mass": (jobs.unscored_mass, sql.UNSCORED_MASS),
     "conditional_probability": (jobs.conditional_probability, sql.CONDITIONAL_PROBABILITY),
     "predict_next_word": (jobs.predict_next_word, sql.NEXT_WORD_TOP3),
     "per_fold_estimate": (jobs.per_fold_estimate, sql.PER_FOLD_ESTIMATE),

@@ -154,3 +154,18 @@ def per_fold_estimate(
         .filter(F.col("n_total") != 0)
         .select("ngram", prob.cast("double").alias("prob"))
     )
+
+
+def unscored_mass(unscored: DataFrame, total: DataFrame) -> DataFrame:
+    """Per drop reason: trigrams, their occurrences and that share of ``N``
+    (null when ``N`` is 0). Shows how much of the corpus the model leaves out."""
+    per_reason = unscored.groupBy("reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_trigrams"),
+        F.sum("r").cast("bigint").alias("occurrences"),
+    )
+    share = F.when(
+        F.col("n_total") != 0, F.col("occurrences") / F.col("n_total").cast("double")
+    )
+    return _with_total(per_reason, total).select(
+        "reason", "n_trigrams", "occurrences", share.alias("share_of_total")
+    )

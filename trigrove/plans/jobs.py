@@ -178,6 +178,12 @@ def unscored_trigrams(spark: SparkSession, root: str) -> DataFrame:
     return scoring.unscored_trigrams(build.counts, build.stats)
 
 
+def unscored_mass(spark: SparkSession, root: str) -> DataFrame:
+    """How many trigrams and occurrences the model drops, per reason."""
+    build = _records_build(spark, root)
+    return scoring.unscored_mass(scoring.unscored_trigrams(build.counts, build.stats), build.total)
+
+
 def conditional_probability(spark: SparkSession, root: str) -> DataFrame:
     """The model with probabilities normalised within each context."""
     return model.conditional_probability(_records_build(spark, root).model)

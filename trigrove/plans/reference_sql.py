@@ -329,7 +329,8 @@ FROM probs GROUP BY ngram"""
 RECORDS_OF_DOCUMENTS_BY_LANGUAGE = """
 tok AS (
   SELECT doc_id, lang, regexp_extract_all(text, '[^ 	
-]+') AS w FROM documents
+
+]+') AS w FROM documents
 ), grams AS (
   SELECT doc_id, lang, unnest(list_transform(range(1, len(w) - 1),
          lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS ngram
@@ -346,7 +347,8 @@ _REQUESTS = """, req AS (
   SELECT DISTINCT ON (request_id) request_id, next_word, lang,
          CASE WHEN context IS NULL THEN []::VARCHAR[]
               ELSE regexp_extract_all(context, '[^ 	
-]+') END AS w
+
+]+') END AS w
   FROM predict_requests ORDER BY request_id
 ), keyed AS (
   SELECT request_id, next_word, lang, len(w) AS n_words,
@@ -390,3 +392,13 @@ SELECT l.shard_id, l.byte_offset, l.value
 FROM ngram_lines l JOIN parsed p ON p.shard_id = l.shard_id AND p.byte_offset = l.byte_offset
 WHERE l.value <> '' AND {_is_trigram("p.ngram")} AND p.occurrences IS NULL"""
 DISTINCT_REQUESTS = "SELECT DISTINCT * FROM predict_requests"
+
+UNSCORED_MASS = _chain(RECORDS_OF_CORPUS_TABLE) + """, dropped AS (
+  SELECT c0 + c1 AS r,
+         CASE WHEN s.nr0 IS NULL AND s.nr1 IS NULL THEN 'no_fold' ELSE 'one_fold' END AS reason
+  FROM counts LEFT JOIN stats s ON s.r = c0 + c1
+  WHERE s.nr0 IS NULL OR s.nr1 IS NULL
+)
+SELECT reason, count(*)::BIGINT AS n_trigrams, sum(r)::BIGINT AS occurrences,
+       CASE WHEN n_total <> 0 THEN sum(r) / n_total::DOUBLE END AS share_of_total
+FROM dropped, total GROUP BY reason, n_total"""
