@@ -82,7 +82,7 @@ def read_stage_stats(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     ok = F.col("value").rlike(STAGE_STATS_PATTERN)
-    number = F.regexp_extract("value", STAGE_STATS_PATTERN, 3).cast("double")
+    number = F.regexp_extract("value", STAGE_STATS_PATTERN, 3).try_cast("double")
     whole = ok & (number == F.floor(number))
     checked = F.when(
         whole, F.col("value")
