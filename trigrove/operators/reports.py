@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigrove.functions import context_prefix
+from trigrove.operators.broadcast import bounded_broadcast
+from trigrove.operators.scoring import MAX_BROADCAST_CLASSES
 
 # Relative standard deviation of the distinct-count sketches. 0.005 gives
 # 2**16 registers (about 48 KB for the one global sketch); per-context sketches
@@ -66,16 +68,22 @@ def approx_context_fanout(counted_rows: DataFrame) -> DataFrame:
     )
 
 
-def context_fanout(counts: DataFrame, scored: DataFrame) -> DataFrame:
+def context_fanout(counts: DataFrame, complete_stats: DataFrame) -> DataFrame:
     """``prefix, n_trigrams, occurrences, n_scored`` per context.
 
-    ``scored`` holds the scored n-gram strings. The distinct trigrams are
-    already one row each in ``counts``, so this is a single partial aggregate.
+    A trigram is scored exactly when its total ``c0 + c1`` is a complete
+    class, so the flag comes from a broadcast of the (small, size-checked)
+    class table rather than a join of two trigram-sized tables. The distinct
+    trigrams are already one row each in ``counts``, so the rest is a single
+    partial aggregate.
     """
-    flagged = counts.join(scored.select("ngram").withColumn("_s", F.lit(1)), "ngram", "left")
+    complete_r = bounded_broadcast(
+        complete_stats.select("r").withColumn("_s", F.lit(1)), MAX_BROADCAST_CLASSES
+    )
+    flagged = counts.withColumn("r", F.col("c0") + F.col("c1")).join(complete_r, "r", "left")
     return flagged.groupBy(context_prefix("ngram").alias("prefix")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_trigrams"),
-        F.sum(F.col("c0") + F.col("c1")).cast("bigint").alias("occurrences"),
+        F.sum("r").cast("bigint").alias("occurrences"),
         F.count("_s").cast("bigint").alias("n_scored"),
     )
 

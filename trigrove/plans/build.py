@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigrove.functions import DEFAULT_SEED
+from trigrove.functions import DEFAULT_SEED, fold_of
 from trigrove.operators.classes import (
     class_stats,
     class_table,
@@ -95,6 +95,50 @@ def count_trigrams(
     return count_by_fold(folded, by=by)
 
 
+def count_variants(
+    records: DataFrame,
+    variants: list[tuple[int, int, Column | None]],
+    name: str = "variant",
+) -> DataFrame:
+    """``name, ngram, c0, c1`` for several variants of one corpus, from one
+    aggregate.
+
+    Each variant is ``(value, seed, include)``: its own split seed and an
+    optional row filter. Instead of copying every record once per variant, one
+    row per trigram is shuffled carrying two sums and a row count per variant;
+    the result is unpivoted afterwards. A trigram appears in a variant only if
+    the variant holds one of its usable records.
+    """
+    usable = usable_records(records)
+    occ = F.col("occurrences")
+    aggs = []
+    for i, (_, seed, include) in enumerate(variants):
+        fold = fold_of("ngram", "unit", seed)
+        take = include if include is not None else F.lit(True)
+        aggs += [
+            F.sum(F.when(take & (fold == 0), occ)).alias(f"_c0_{i}"),
+            F.sum(F.when(take & (fold == 1), occ)).alias(f"_c1_{i}"),
+            F.count(F.when(take, F.lit(1))).alias(f"_n_{i}"),
+        ]
+    wide = usable.groupBy("ngram").agg(*aggs)
+    per_variant = F.array(
+        *[
+            F.struct(
+                F.lit(value).alias(name),
+                F.coalesce(F.col(f"_c0_{i}"), F.lit(0)).cast("bigint").alias("c0"),
+                F.coalesce(F.col(f"_c1_{i}"), F.lit(0)).cast("bigint").alias("c1"),
+                F.col(f"_n_{i}").alias("_n"),
+            )
+            for i, (value, _, _) in enumerate(variants)
+        ]
+    )
+    return (
+        wide.select("ngram", F.inline(per_variant))
+        .filter(F.col("_n") > 0)
+        .select(name, "ngram", "c0", "c1")
+    )
+
+
 def build_from_counts(
     counts: DataFrame, by: tuple[str, ...] = (), keep: bool = True
 ) -> ModelBuild:

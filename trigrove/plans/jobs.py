@@ -24,7 +24,13 @@ from trigrove.operators import (
     serving,
 )
 from trigrove.operators.broadcast import bounded_broadcast
-from trigrove.plans.build import ModelBuild, build_from_counts, build_model, count_trigrams
+from trigrove.plans.build import (
+    ModelBuild,
+    build_from_counts,
+    build_model,
+    count_trigrams,
+    count_variants,
+)
 from trigrove.plans.runner import read_model_text, run_model_build
 from trigrove.session import materialize, scratch_path
 from trigrove.sources import tables
@@ -303,7 +309,7 @@ def top_trigrams(spark: SparkSession, root: str) -> DataFrame:
 def context_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Trigrams, occurrences and scored trigrams per two-word context."""
     build = _records_build(spark, root)
-    return reports.context_fanout(build.counts, build.probs)
+    return reports.context_fanout(build.counts, build.complete)
 
 
 def approx_distinct_trigrams(spark: SparkSession, root: str) -> DataFrame:
@@ -382,22 +388,22 @@ def build_model_current_corpus(spark: SparkSession, root: str) -> DataFrame:
 def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
     """Scores before and after the files delivered from ``cutoff`` on.
 
-    Both models come from one plan: the earlier records are tagged as a second
-    group, and the two scores meet in one aggregate rather than a join.
+    Both models come from one plan and one shuffle of the records: each
+    trigram carries its counts over all records and over the earlier ones, and
+    the two scores meet in one aggregate rather than a join.
     """
     rows = _records_with_shards(spark, root)
-    early = F.col("delivered_at") < F.to_timestamp(F.lit(cutoff))
-    tagged = rows.select(
-        F.explode(
-            F.when(F.coalesce(early, F.lit(False)), F.array(F.lit(0), F.lit(1))).otherwise(
-                F.array(F.lit(1))
-            )
-        ).alias("side"),
+    early = F.coalesce(F.col("delivered_at") < F.to_timestamp(F.lit(cutoff)), F.lit(False))
+    recs = rows.select(
         "ngram",
         F.col("year").cast("string").alias("unit"),
         F.col("match_count").alias("occurrences"),
+        early.alias("_early"),
+    )
+    counts = count_variants(
+        recs, [(0, DEFAULT_SEED, F.col("_early")), (1, DEFAULT_SEED, None)], name="side"
     )
-    probs = build_model(tagged, by=("side",)).probs
+    probs = build_from_counts(counts, by=("side",)).probs
     return probs.groupBy("ngram").agg(
         F.max(F.when(F.col("side") == 0, F.col("prob"))).alias("prob_before"),
         F.max(F.when(F.col("side") == 1, F.col("prob"))).alias("prob_after"),
@@ -405,11 +411,10 @@ def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00:00:
 
 
 def multi_seed_estimate(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
-    """Probabilities averaged over several splits, built side by side in one
-    plan (each record once per seed)."""
-    seed_table = spark.createDataFrame([(int(s),) for s in seeds], "seed int")
-    recs = tables.corpus_records(spark, root).crossJoin(F.broadcast(seed_table))
-    counts = count_trigrams(recs, seed=F.col("seed"), by=("seed",))
+    """Probabilities averaged over several splits, all built from one shuffle
+    of the records (each trigram carries its fold counts under every seed)."""
+    recs = tables.corpus_records(spark, root)
+    counts = count_variants(recs, [(int(s), int(s), None) for s in seeds], name="seed")
     probs = build_from_counts(counts, by=("seed",)).probs
     return probs.groupBy("ngram").agg(
         F.count(F.lit(1)).cast("int").alias("n_scored"),
