@@ -14,10 +14,13 @@ from trigrove.functions import context_prefix
 from trigrove.operators.broadcast import bounded_broadcast
 from trigrove.operators.scoring import MAX_BROADCAST_CLASSES
 
-# Relative standard deviation of the distinct-count sketches. 0.005 gives
-# 2**16 registers (about 48 KB for the one global sketch); per-context sketches
-# use 0.02 (4 KB each), which keeps many groups affordable.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketches. 0.01 gives 2**14
+# registers (about 12 KB for the one global sketch; a standard error of about
+# 0.8%, and far less below ~40,000 distinct values, where the sketch counts
+# linearly). A finer sketch costs more in buffer handling than it gains.
+# Per-context sketches use 0.02 (4 KB each), which keeps many groups
+# affordable.
+DISTINCT_RSD = 0.01
 FANOUT_RSD = 0.02
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
