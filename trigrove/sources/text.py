@@ -25,10 +25,12 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").text(path)
 
 
-def model_lines(model: DataFrame) -> DataFrame:
-    """``value``: ``prefix w3<TAB>prob``, prob printed as Java prints a double."""
+def model_lines(model: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``value``: ``prefix w3<TAB>prob``, prob printed as Java prints a double
+    (after the columns named in ``keep``)."""
     return model.select(
-        F.concat(trigram_text("prefix", "w3"), F.lit("\t"), java_double_text("prob")).alias("value")
+        *keep,
+        F.concat(trigram_text("prefix", "w3"), F.lit("\t"), java_double_text("prob")).alias("value"),
     )
 
 
@@ -114,3 +116,54 @@ def read_corpus(spark: SparkSession, path: str, layout: str = "sequence") -> Dat
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
     return spark.createDataFrame(pairs.map(lambda kv: (kv[1],)), "value string")
+
+
+# Layouts of the stored stage tables: the pattern of one line and the typed
+# columns it yields.
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?"
+_DOUBLE = r"-?(?:[0-9]+\.[0-9]+(?:E-?[0-9]+)?|NaN|Infinity)"
+STAGE_LAYOUTS = {
+    "counts": rf"^([^\t]*)\t(-?[0-9]+)\t(-?[0-9]+)$",
+    "stats_long": STAGE_STATS_PATTERN,
+    "joined": rf"^([^\t]*)\t({_NUMBER})\t(nr0|nr1|tr01|tr10)$",
+    "probs": rf"^([^\t]*)\t({_DOUBLE})$",
+}
+
+
+def read_stage_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A stored stage table back in typed columns.
+
+    ``kind`` is ``counts`` (``ngram, c0, c1``), ``stats_long``
+    (``r, stat, value``), ``joined`` (``ngram, nr0, nr1, tr01, tr10``, from
+    four lines per trigram) or ``probs`` (``ngram, prob``). A line that does
+    not have the layout fails the read.
+    """
+    if kind == "stats_long":
+        return read_stage_stats(spark, path)
+    if kind not in STAGE_LAYOUTS:
+        raise ValueError(f"kind must be one of {sorted(STAGE_LAYOUTS)}, not {kind!r}")
+    pattern = STAGE_LAYOUTS[kind]
+    lines = spark.read.option("lineSep", "\n").text(path)
+    checked = lines.select(
+        F.when(F.col("value").rlike(pattern), F.col("value"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {kind} line: "), F.col("value"))))
+        .alias("value")
+    )
+
+    def group(i: int):
+        return F.regexp_extract("value", pattern, i)
+
+    if kind == "counts":
+        return checked.select(
+            group(1).alias("ngram"), group(2).cast("bigint").alias("c0"),
+            group(3).cast("bigint").alias("c1"),
+        )
+    if kind == "probs":
+        return checked.select(group(1).alias("ngram"), group(2).cast("double").alias("prob"))
+    long_form = checked.select(
+        group(1).alias("ngram"), group(3).alias("stat"),
+        group(2).cast("double").cast("bigint").alias("value"),
+    )
+    return long_form.groupBy("ngram").pivot("stat", ["nr0", "nr1", "tr01", "tr10"]).agg(
+        F.first("value")
+    )
