@@ -8,7 +8,6 @@ import struct
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from trigrove.functions import (
     context_prefix,

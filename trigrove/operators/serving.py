@@ -82,17 +82,23 @@ def prediction_hit_rate(evaluated: DataFrame) -> DataFrame:
     )
 
 
-def request_trigram_coverage(evaluated: DataFrame, model: DataFrame) -> DataFrame:
+def request_trigram_coverage(
+    evaluated: DataFrame, model: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS
+) -> DataFrame:
     """One row: evaluated requests, those whose context is in the model and
     those whose context and next word form a model trigram.
 
-    Both lookups are semi-joins against distinct keys of the model, so a
-    context with many words is one key, not many rows.
+    The model is first cut down to the contexts requests use (a semi-join
+    against the requests' distinct contexts, broadcast when their number is
+    small enough), so only those model rows are shuffled to build the lookup
+    keys.
     """
-    prefixes = model.select("prefix").distinct().withColumn("_p", F.lit(1))
-    pairs = model.select("prefix", F.col("w3").alias("next_word")).distinct().withColumn(
-        "_t", F.lit(1)
+    asked = bounded_broadcast(
+        evaluated.select("prefix").distinct(), max_broadcast_rows
     )
+    hits = model.select("prefix", F.col("w3").alias("next_word")).join(asked, "prefix", "left_semi")
+    prefixes = hits.select("prefix").distinct().withColumn("_p", F.lit(1))
+    pairs = hits.distinct().withColumn("_t", F.lit(1))
     flagged = evaluated.select("request_id", "prefix", "next_word").join(
         prefixes, "prefix", "left"
     ).join(pairs, ["prefix", "next_word"], "left")
