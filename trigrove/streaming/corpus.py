@@ -13,16 +13,19 @@ Folds depend only on a line's own text, so batch boundaries and arrival order
 do not change any result: the counts are the sum of the count log, and the
 statistics the sum of the statistics log, whatever the batches were.
 
-Each log is written through ``sources.published``: a batch replayed after a
-restart is skipped when it was committed before, and otherwise written again to
-a fresh folder, so no line is lost or counted twice. Spark's checkpoint of the
-stream itself records which files each batch read.
+Each batch writes its three outputs to fresh folders and then one commit
+record naming them. A batch replayed after a restart is skipped when its record
+exists, and otherwise written again to fresh folders, so no line is lost or
+counted twice. Spark's checkpoint of the stream itself records which files each
+batch read.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,20 +35,13 @@ from trigrove.operators.classes import STAT_NAMES
 from trigrove.operators.counting import corpus_total
 from trigrove.operators.records import parse_records, quarantine_lines
 from trigrove.plans.build import build_from_counts, count_trigrams
-from trigrove.sources.published import (
-    append_batch,
-    batch_committed,
-    commit_version,
-    publish,
-    read_batches,
-    read_published,
-    write_version,
-)
+from trigrove.sources.published import publish, read_published, write_version
 
 LINES_SCHEMA = "shard_id bigint, byte_offset bigint, value string"
 COUNTS_SCHEMA = "ngram string, c0 bigint, c1 bigint"
 STATS_DELTA_SCHEMA = "fold int, r bigint, nr bigint, tr bigint"
 QUARANTINE_SCHEMA = LINES_SCHEMA
+BATCH_RECORD_SCHEMA = "batch_id long, quarantine string, counts string, class_moves string"
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,8 +90,11 @@ def _class_moves(old: DataFrame, new: DataFrame) -> DataFrame:
 class CorpusStream:
     """The incremental build. ``output`` holds its logs and published model:
 
-    ``quarantine/``, ``counts/``, ``class_moves/`` (batch logs) and ``model/``
-    (a published table, replaced after every batch when ``refresh_model``).
+    ``quarantine/``, ``counts/`` and ``class_moves/`` hold one version folder
+    per micro-batch; ``_batches/`` holds one commit record per micro-batch
+    naming its three folders, written last; ``model/`` is a published table,
+    replaced after every batch when ``refresh_model``. A folder no record names
+    (a batch stopped half way) is never read.
     """
 
     spark: SparkSession
@@ -107,36 +106,59 @@ class CorpusStream:
     def _out(self) -> str:
         return self.output.rstrip("/")
 
+    def _records(self) -> list:
+        """One commit record per finished micro-batch (metadata only)."""
+        try:
+            log = (
+                self.spark.read.option("recursiveFileLookup", "true")
+                .schema(BATCH_RECORD_SCHEMA)
+                .json(f"{self._out}/_batches")
+            )
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return log.collect()
+
+    def _read(self, log: str, schema: str, records: list) -> DataFrame:
+        versions = [f"{self._out}/{log}/{r[log]}" for r in records]
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*versions)
+
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw lines into the logs."""
-        counts_log = f"{self._out}/counts"
-        if batch_committed(self.spark, counts_log, batch_id):
+        records = self._records()
+        if any(r["batch_id"] == batch_id for r in records):
             return
+        earlier = [r for r in records if r["batch_id"] < batch_id]
         batch = lines.select("shard_id", "byte_offset", "value")
-        quarantine_log = f"{self._out}/quarantine"
-        if not batch_committed(self.spark, quarantine_log, batch_id):
-            append_batch(quarantine_lines(batch), quarantine_log, batch_id)
-        moves_log = f"{self._out}/class_moves"
-        # The batch's counts are written once, and committed only at the end.
-        version = write_version(count_trigrams(parse_records(batch), self.seed), counts_log)
-        delta = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_log}/{version}")
-        if not batch_committed(self.spark, moves_log, batch_id):
-            # Earlier counts of the touched trigrams only: a semi-join of the
-            # log against the batch's keys, then one aggregate.
-            earlier = read_batches(self.spark, counts_log, COUNTS_SCHEMA, before=batch_id)
-            old = (
-                earlier.join(delta.select("ngram"), "ngram", "left_semi")
-                .groupBy("ngram")
-                .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
-            )
-            new = (
-                old.unionByName(delta)
-                .groupBy("ngram")
-                .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
-            )
-            append_batch(_class_moves(old, new), moves_log, batch_id)
-        # The count log is committed last: its commit marks the batch done.
-        commit_version(self.spark, counts_log, version, str(int(batch_id)))
+        quarantine = write_version(quarantine_lines(batch), f"{self._out}/quarantine")
+        counts = write_version(
+            count_trigrams(parse_records(batch), self.seed), f"{self._out}/counts"
+        )
+        delta = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self._out}/counts/{counts}")
+        # Earlier counts of the touched trigrams only: a semi-join of the
+        # count log against the batch's keys, then one aggregate.
+        old = (
+            self._read("counts", COUNTS_SCHEMA, earlier)
+            .join(delta.select("ngram"), "ngram", "left_semi")
+            .groupBy("ngram")
+            .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
+        )
+        new = (
+            old.unionByName(delta)
+            .groupBy("ngram")
+            .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
+        )
+        moves = write_version(_class_moves(old, new), f"{self._out}/class_moves")
+        record = self.spark.createDataFrame(
+            [(int(batch_id), quarantine, counts, moves)], BATCH_RECORD_SCHEMA
+        )
+        # The record is written last: it alone marks the batch as done.
+        record.coalesce(1).write.json(
+            f"{self._out}/_batches/{int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
+        )
         if self.refresh_model:
             publish(self.model_of_counts(), f"{self._out}/model")
 
@@ -153,21 +175,23 @@ class CorpusStream:
 
     # ------------------------------------------------------------ readers
 
+    def _counts_log(self) -> DataFrame:
+        return self._read("counts", COUNTS_SCHEMA, self._records())
+
     def counts(self) -> DataFrame:
         """``ngram, c0, c1`` of every line consumed so far."""
-        log = read_batches(self.spark, f"{self._out}/counts", COUNTS_SCHEMA)
-        return log.groupBy("ngram").agg(
+        return self._counts_log().groupBy("ngram").agg(
             F.sum("c0").cast("bigint").alias("c0"), F.sum("c1").cast("bigint").alias("c1")
         )
 
     def total(self) -> DataFrame:
         """One row, ``n_total``, over every line consumed so far."""
-        return corpus_total(read_batches(self.spark, f"{self._out}/counts", COUNTS_SCHEMA))
+        return corpus_total(self._counts_log())
 
     def class_stats(self) -> DataFrame:
         """``r, nr0, nr1, tr01, tr10`` as of every line consumed so far; no
         row for a class no trigram holds any more."""
-        moves = read_batches(self.spark, f"{self._out}/class_moves", STATS_DELTA_SCHEMA)
+        moves = self._read("class_moves", STATS_DELTA_SCHEMA, self._records())
         summed = (
             moves.groupBy("fold", "r")
             .agg(F.sum("nr").alias("nr"), F.sum("tr").alias("tr"))
@@ -183,7 +207,7 @@ class CorpusStream:
 
     def quarantine(self) -> DataFrame:
         """Kept lines with an unusable count, as they arrived."""
-        return read_batches(self.spark, f"{self._out}/quarantine", QUARANTINE_SCHEMA)
+        return self._read("quarantine", QUARANTINE_SCHEMA, self._records())
 
     def model_of_counts(self) -> DataFrame:
         """The model of every line consumed so far."""
