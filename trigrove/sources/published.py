@@ -110,21 +110,3 @@ def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the log at ``path`` and commit it."""
     publish(df, path, info=str(int(batch_id)))
-
-
-def read_batches(
-    spark: SparkSession, path: str, schema: str, before: int | None = None
-) -> DataFrame:
-    """The union of the committed batches (those with an id below ``before``,
-    if given); an empty frame of ``schema`` before the first.
-
-    The list of batch folders is metadata, one name per batch, so it is read on
-    the driver; the data itself is read by the executors.
-    """
-    batches = committed_batches(spark, path)
-    if batches is not None and before is not None:
-        batches = batches.filter(F.col("batch_id") < before)
-    versions = [] if batches is None else [r["version"] for r in batches.collect()]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/{v}" for v in versions])
