@@ -107,3 +107,18 @@ def test_request_streams(spark, odd):
                              f"{work}/answers-ckpt").awaitTermination()
     answers = read_sink(spark, f"{work}/answers", "request_id bigint, suggestions array<string>")
     assert rows_of(answers) == rows_of(jobs.answer_prediction_requests(spark, odd))
+
+
+def test_compaction_keeps_results(spark, odd):
+    lines = tables.corpus_lines(spark, odd)
+    out = tempfile.mkdtemp(prefix="trigrove-compact-")
+    stream = CorpusStream(spark, out, compact_every=2)
+    parts = lines.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts):
+        stream.process_batch(part, i)
+    counts = jobs.split_to_groups(spark, odd)
+    assert rows_of(stream.counts()) == rows_of(counts)
+    assert rows_of(stream.class_stats()) == rows_of(class_table(counts))
+    assert rows_of(stream.quarantine()) == rows_of(quarantine_lines(lines))
+    stream.process_batch(parts[4], 4)
+    assert rows_of(stream.counts()) == rows_of(counts)

@@ -41,7 +41,9 @@ LINES_SCHEMA = "shard_id bigint, byte_offset bigint, value string"
 COUNTS_SCHEMA = "ngram string, c0 bigint, c1 bigint"
 STATS_DELTA_SCHEMA = "fold int, r bigint, nr bigint, tr bigint"
 QUARANTINE_SCHEMA = LINES_SCHEMA
-BATCH_RECORD_SCHEMA = "batch_id long, quarantine string, counts string, class_moves string"
+BATCH_RECORD_SCHEMA = (
+    "batch_id long, quarantine string, counts string, class_moves string, base boolean"
+)
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -95,12 +97,17 @@ class CorpusStream:
     naming its three folders, written last; ``model/`` is a published table,
     replaced after every batch when ``refresh_model``. A folder no record names
     (a batch stopped half way) is never read.
+
+    Every ``compact_every`` batches the counts and class changes recorded so
+    far are summed into one base version (a base record), so later batches
+    and readers read the base plus the batches after it, not the whole history.
     """
 
     spark: SparkSession
     output: str
     seed: int = DEFAULT_SEED
     refresh_model: bool = False
+    compact_every: int = 20
 
     @property
     def _out(self) -> str:
@@ -120,16 +127,52 @@ class CorpusStream:
             raise
         return log.collect()
 
+    @staticmethod
+    def _live(records: list, log: str) -> list:
+        """The records to read for ``log``: the newest base (if any) and the
+        batches after it; quarantine has no base and keeps every batch."""
+        if log == "quarantine":
+            return [r for r in records if not r["base"]]
+        bases = [r for r in records if r["base"]]
+        if not bases:
+            return records
+        base = max(bases, key=lambda r: r["batch_id"])
+        return [base] + [r for r in records if not r["base"] and r["batch_id"] > base["batch_id"]]
+
     def _read(self, log: str, schema: str, records: list) -> DataFrame:
-        versions = [f"{self._out}/{log}/{r[log]}" for r in records]
+        versions = [f"{self._out}/{log}/{r[log]}" for r in self._live(records, log)]
         if not versions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*versions)
 
+    def _write_record(self, batch_id: int, quarantine, counts, moves, base: bool) -> None:
+        record = self.spark.createDataFrame(
+            [(int(batch_id), quarantine, counts, moves, base)], BATCH_RECORD_SCHEMA
+        )
+        kind = "base" if base else "batch"
+        record.coalesce(1).write.json(
+            f"{self._out}/_batches/{int(batch_id):012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        )
+
+    def compact(self) -> None:
+        """Sum every recorded batch into one base version of the counts and of
+        the class changes. Batch folders stay; readers stop opening them."""
+        records = self._records()
+        batches = [r for r in records if not r["base"]]
+        if not batches:
+            return
+        last = max(r["batch_id"] for r in batches)
+        counts = write_version(self.counts(records), f"{self._out}/counts")
+        moves = self._read("class_moves", STATS_DELTA_SCHEMA, records).groupBy("fold", "r").agg(
+            F.sum("nr").alias("nr"), F.sum("tr").alias("tr")
+        ).filter((F.col("nr") != 0) | (F.col("tr") != 0))
+        moves_version = write_version(moves, f"{self._out}/class_moves")
+        self._write_record(last, None, counts, moves_version, base=True)
+
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw lines into the logs."""
         records = self._records()
-        if any(r["batch_id"] == batch_id for r in records):
+        if any(r["batch_id"] == batch_id and not r["base"] for r in records):
             return
         earlier = [r for r in records if r["batch_id"] < batch_id]
         batch = lines.select("shard_id", "byte_offset", "value")
@@ -152,13 +195,11 @@ class CorpusStream:
             .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
         )
         moves = write_version(_class_moves(old, new), f"{self._out}/class_moves")
-        record = self.spark.createDataFrame(
-            [(int(batch_id), quarantine, counts, moves)], BATCH_RECORD_SCHEMA
-        )
         # The record is written last: it alone marks the batch as done.
-        record.coalesce(1).write.json(
-            f"{self._out}/_batches/{int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
-        )
+        self._write_record(batch_id, quarantine, counts, moves, base=False)
+        done = sum(1 for r in records if not r["base"]) + 1
+        if self.compact_every and done % self.compact_every == 0:
+            self.compact()
         if self.refresh_model:
             publish(self.model_of_counts(), f"{self._out}/model")
 
@@ -175,18 +216,16 @@ class CorpusStream:
 
     # ------------------------------------------------------------ readers
 
-    def _counts_log(self) -> DataFrame:
-        return self._read("counts", COUNTS_SCHEMA, self._records())
-
-    def counts(self) -> DataFrame:
+    def counts(self, records: list | None = None) -> DataFrame:
         """``ngram, c0, c1`` of every line consumed so far."""
-        return self._counts_log().groupBy("ngram").agg(
+        log = self._read("counts", COUNTS_SCHEMA, self._records() if records is None else records)
+        return log.groupBy("ngram").agg(
             F.sum("c0").cast("bigint").alias("c0"), F.sum("c1").cast("bigint").alias("c1")
         )
 
     def total(self) -> DataFrame:
         """One row, ``n_total``, over every line consumed so far."""
-        return corpus_total(self._counts_log())
+        return corpus_total(self._read("counts", COUNTS_SCHEMA, self._records()))
 
     def class_stats(self) -> DataFrame:
         """``r, nr0, nr1, tr01, tr10`` as of every line consumed so far; no
