@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck
 from trigrove.plans import jobs
-from trigrove.plans import reference_sql as sql
+from trigrove.plans import statements as sql
 
 
 @pytest.mark.parametrize("folder_name", ["small", "odd"])

@@ -1,4 +1,4 @@
-"""Every job with an exact result, against its reference SQL in DuckDB, on the
+"""Every job with an exact result, against its SQL statement in DuckDB, on the
 smallest tables and on the tables full of nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck, rows_of, sql_rows
 from trigrove.plans import jobs
-from trigrove.plans import reference_sql as sql
+from trigrove.plans import statements as sql
 
 PAIRS = {
     "build_model_from_records": (jobs.build_model_from_records, sql.MODEL_FROM_RECORDS),
@@ -63,7 +63,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_statements(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     job, statement = PAIRS[name]
     df = job(spark, folder)

@@ -42,7 +42,7 @@ def shard_model(model: DataFrame, n: int) -> DataFrame:
     """``n`` shards: every row of a context in one shard, each shard sorted.
 
     Adds ``shard`` (0 to ``n - 1``), the Spark partition that holds the row.
-    Keeping a context whole is the contract of the sharded layout, so a very
+    Keeping a context whole is the point of the sharded layout, so a very
     hot context makes one shard larger than the others.
     """
     return (
