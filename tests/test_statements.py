@@ -37,6 +37,7 @@ PAIRS = {
     "per_fold_estimate": (jobs.per_fold_estimate, sql.PER_FOLD_ESTIMATE),
     "class_probability_table": (jobs.class_probability_table, sql.CLASS_PROBABILITIES),
     "resume_model_build": (jobs.resume_model_build, sql.MODEL_FROM_RECORDS),
+    "write_model_text": (jobs.write_model_text, sql.MODEL_TEXT_LINES),
     "convert_lines_to_records": (jobs.convert_lines_to_records, sql.CONVERTED_LINES),
     "validate_corpus_lines": (jobs.validate_corpus_lines, sql.LINE_STATUS),
     "quarantine_bad_records": (jobs.quarantine_bad_records, sql.QUARANTINED_CORPUS_ROWS),

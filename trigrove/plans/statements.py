@@ -402,3 +402,39 @@ UNSCORED_MASS = _chain(RECORDS_OF_CORPUS_TABLE) + """, dropped AS (
 SELECT reason, count(*)::BIGINT AS n_trigrams, sum(r)::BIGINT AS occurrences,
        CASE WHEN n_total <> 0 THEN sum(r) / n_total::DOUBLE END AS share_of_total
 FROM dropped, total GROUP BY reason, n_total"""
+
+
+def _java_double(col: str) -> str:
+    """SQL for a non-negative double as Java prints it: DuckDB's text of a
+    double has the shortest digits that read back; they are re-laid out as
+    plain decimal for 1e-3 <= x < 1e7 and as d.dddE<n> otherwise."""
+    s = f"CAST({col} AS VARCHAR)"
+    mant = f"split_part({s}, 'e', 1)"
+    ip = f"split_part({mant}, '.', 1)"
+    fp = f"split_part({mant}, '.', 2)"
+    sci_exp = f"CAST(split_part({s}, 'e', 2) AS INTEGER)"
+    exp = (
+        f"(CASE WHEN contains({s}, 'e') THEN {sci_exp} "
+        f"WHEN {ip} <> '0' THEN length({ip}) - 1 "
+        f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END)"
+    )
+    raw = f"(CASE WHEN {ip} <> '0' OR contains({s}, 'e') THEN {ip} || {fp} ELSE ltrim({fp}, '0') END)"
+    digits = f"coalesce(nullif(rtrim({raw}, '0'), ''), '0')"
+    plain = (
+        f"(CASE WHEN {exp} >= 0 THEN rpad(left({digits}, {exp} + 1), CAST({exp} + 1 AS INTEGER), '0') || '.' || "
+        f"coalesce(nullif(substr({digits}, {exp} + 2), ''), '0') "
+        f"ELSE '0.' || repeat('0', CAST(-{exp} - 1 AS BIGINT)) || {digits} END)"
+    )
+    scientific = (
+        f"left({digits}, 1) || '.' || coalesce(nullif(substr({digits}, 2), ''), '0') "
+        f"|| 'E' || CAST({exp} AS VARCHAR)"
+    )
+    return (
+        f"(CASE WHEN {col} = 0 THEN '0.0' "
+        f"WHEN {col} >= 0.001 AND {col} < 10000000 THEN {plain} ELSE {scientific} END)"
+    )
+
+
+MODEL_TEXT_LINES = _chain(RECORDS_OF_CORPUS_TABLE) + (
+    f"SELECT prefix || ' ' || w3 || chr(9) || {_java_double('prob')} AS value FROM model"
+)
