@@ -385,15 +385,16 @@ def build_model_current_corpus(spark: SparkSession, root: str) -> DataFrame:
     return build_model(records.records_from_corpus_table(current)).ordered_model
 
 
-def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Scores before and after the files delivered from ``cutoff`` on.
+def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Scores before and after the files delivered from ``cutoff`` (an ISO
+    instant with its zone, so the session time zone does not matter) on.
 
     Both models come from one plan and one shuffle of the records: each
     trigram carries its counts over all records and over the earlier ones, and
     the two scores meet in one aggregate rather than a join.
     """
     rows = _records_with_shards(spark, root)
-    early = F.coalesce(F.col("delivered_at") < F.to_timestamp(F.lit(cutoff)), F.lit(False))
+    early = F.coalesce(F.col("delivered_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     recs = rows.select(
         "ngram",
         F.col("year").cast("string").alias("unit"),
