@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+import duckdb
+
+from conftest import duck, normalise
 from trigrove.plans import jobs
 from trigrove.plans import statements as sql
 
@@ -61,13 +63,19 @@ def test_context_fanout_estimates(spark, request, folder_name):
         assert abs(got[prefix] - n) <= bound
 
 
-def test_sampled_model_is_a_model_of_a_sample(spark, small):
+def test_sampled_model_is_the_model_of_its_sample(spark, small):
+    """The draft equals the full computation, done by DuckDB, over the very
+    records the sample keeps (the sample is reproducible for a given input)."""
+    from trigrove.sources import tables
+
     draft = jobs.sampled_model(spark, small)
-    full = jobs.build_model_from_records(spark, small)
-    assert draft.columns == ["prefix", "w3", "prob"]
-    assert 0 < draft.count()
-    probs = [r["prob"] for r in draft.collect()]
-    assert all(0.0 <= p <= 1.0 for p in probs)
-    assert draft.select("prefix", "w3").subtract(
-        jobs.split_prefix(spark, small).select("prefix", "w3")).count() == 0
-    assert full.count() > 0
+    kept = tables.corpus_records(spark, small).sample(fraction=0.1, seed=7).toPandas()
+    assert 0 < len(kept) < tables.corpus_records(spark, small).count()
+    con = duckdb.connect()
+    con.register("sampled", kept)
+    records = "recs AS (SELECT ngram, unit, occurrences FROM sampled)"
+    expected = sorted(
+        tuple(normalise(v) for v in r)
+        for r in con.execute(sql._chain(records) + "SELECT prefix, w3, prob FROM model").fetchall()
+    )
+    assert sorted(tuple(normalise(v) for v in r) for r in draft.collect()) == expected

@@ -31,7 +31,7 @@ from trigrove.sources.text import (
     count_lines,
     joined_lines,
     prob_lines,
-    read_stage_table,
+    read_table,
     write_text_lines,
 )
 
@@ -49,7 +49,7 @@ def test_reloading_replaces(spark, odd):
 
 
 def test_cleaning_tables(spark, odd):
-    loaded = tables.read_table(spark, odd, "ngram_records")
+    loaded = tables.load_table(spark, odd, "ngram_records")
     q, d = _tmp("quarantine"), _tmp("dedup")
     store_quarantine(loaded, q)
     store_deduplicated(loaded, d)
@@ -58,7 +58,7 @@ def test_cleaning_tables(spark, odd):
 
 
 def test_upsert_twice_changes_nothing(spark, odd):
-    args = [tables.read_table(spark, odd, t) for t in ("ngram_records", "corpus_shards", "corpus_versions")]
+    args = [tables.load_table(spark, odd, t) for t in ("ngram_records", "corpus_shards", "corpus_versions")]
     table = _tmp("current")
     first = rows_of(upsert_deliveries(spark, *args, table).select(
         "ngram", "year", "match_count", "page_count", "volume_count", "shard_id"))
@@ -145,10 +145,10 @@ def test_stage_tables_read_back(spark, small):
         df = job(spark, small)
         path = _tmp(kind)
         write_text_lines(layout(df), path)
-        assert rows_of(read_stage_table(spark, path, kind)) == rows_of(df), kind
+        assert rows_of(read_table(spark, path, kind)) == rows_of(df), kind
     joined = jobs.merge_groups_with_vars(spark, small)
     path = _tmp("joined")
     write_text_lines(joined_lines(joined), path)
-    back = read_stage_table(spark, path, "joined")
+    back = read_table(spark, path, "joined")
     assert rows_of(back) == rows_of(joined.select("ngram", "nr0", "nr1", "tr01", "tr10"))
     assert back.filter(F.col("ngram").isNull()).count() == 0

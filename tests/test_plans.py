@@ -31,7 +31,7 @@ def test_year_filter_reaches_the_scan(spark, small):
     from trigrove.sources import tables
     from pyspark.sql import functions as F
 
-    rows = tables.read_table(spark, small, "ngram_records").filter(F.col("year").between(1900, 1999))
+    rows = tables.load_table(spark, small, "ngram_records").filter(F.col("year").between(1900, 1999))
     plan = _plan(rows.select("ngram"))
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,1900), LessThanOrEqual(year,1999)]" in plan
 

@@ -95,7 +95,7 @@ def _land_requests_in_order(spark, requests, landing):
 
 
 def test_request_streams(spark, odd):
-    requests = tables.read_table(spark, odd, "predict_requests")
+    requests = tables.load_table(spark, odd, "predict_requests")
     work = tempfile.mkdtemp(prefix="trigrove-requests-")
     _land_requests_in_order(spark, requests, f"{work}/landing")
     stream = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(

@@ -49,7 +49,7 @@ def _lines_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _corpus_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "ngram_records")
+    return tables.load_table(spark, root, "ngram_records")
 
 
 # ---------------------------------------------------------------- model builds
@@ -255,7 +255,7 @@ def dedupe_loaded_records(spark: SparkSession, root: str) -> DataFrame:
 def audit_shard_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Each delivered file checked against the rows present."""
     return deliveries.audit_shard_deliveries(
-        tables.read_table(spark, root, "corpus_shards"),
+        tables.load_table(spark, root, "corpus_shards"),
         _corpus_table(spark, root).select("shard_id"),
         tables.corpus_lines(spark, root).select("shard_id"),
     )
@@ -265,8 +265,8 @@ def merge_corpus_delivery(spark: SparkSession, root: str) -> DataFrame:
     """The current corpus: one record per n-gram and year, newest release first."""
     return deliveries.merge_corpus_delivery(
         _corpus_table(spark, root),
-        tables.read_table(spark, root, "corpus_shards"),
-        tables.read_table(spark, root, "corpus_versions"),
+        tables.load_table(spark, root, "corpus_shards"),
+        tables.load_table(spark, root, "corpus_versions"),
     )
 
 
@@ -357,7 +357,7 @@ def build_model_for_years(
 
 def _records_with_shards(spark: SparkSession, root: str) -> DataFrame:
     shards = bounded_broadcast(
-        tables.read_table(spark, root, "corpus_shards").select(
+        tables.load_table(spark, root, "corpus_shards").select(
             "shard_id", "version_id", "delivered_at"
         ),
         deliveries.MAX_BROADCAST_SHARDS,
@@ -443,7 +443,7 @@ def suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "predict_requests")
+    return tables.load_table(spark, root, "predict_requests")
 
 
 def answer_prediction_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
 
@@ -23,13 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def corpus_records(spark: SparkSession, root: str) -> DataFrame:
     """The loaded n-gram table as ``ngram, unit, occurrences``."""
     return records_from_corpus_table(
-        read_table(spark, root, "ngram_records").select("ngram", "year", "match_count")
+        load_table(spark, root, "ngram_records").select("ngram", "year", "match_count")
     )
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw corpus lines: ``shard_id, byte_offset, value``."""
-    return read_table(spark, root, "ngram_lines").select("shard_id", "byte_offset", "value")
+    return load_table(spark, root, "ngram_lines").select("shard_id", "byte_offset", "value")
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     A document file may hold a single row group, which Spark would read in one
     task; tokenising is the expensive step, so the rows are spread first.
     """
-    docs = read_table(spark, root, "documents")
+    docs = load_table(spark, root, "documents")
     parallelism = spark.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() >= parallelism:
         return docs

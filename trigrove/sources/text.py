@@ -130,7 +130,7 @@ STAGE_LAYOUTS = {
 }
 
 
-def read_stage_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A stored stage table back in typed columns.
 
     ``kind`` is ``counts`` (``ngram, c0, c1``), ``stats_long``
@@ -167,3 +167,23 @@ def read_stage_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return long_form.groupBy("ngram").pivot("stat", ["nr0", "nr1", "tr01", "tr10"]).agg(
         F.first("value")
     )
+
+
+# Line builders of the stored layouts, by kind.
+LINE_LAYOUTS = {
+    "counts": count_lines,
+    "stats_long": class_stat_lines,
+    "joined": joined_lines,
+    "probs": prob_lines,
+    "model": model_lines,
+}
+
+
+def write_table(df: DataFrame, path: str, kind: str) -> None:
+    """Write a stage table or the model as tab-delimited text in its stored
+    layout (``counts``, ``stats_long``, ``joined``, ``probs`` or ``model``):
+    no header, no quoting, and never over an existing path. The rows keep
+    their order, so an ordered model gives files that read in order."""
+    if kind not in LINE_LAYOUTS:
+        raise ValueError(f"kind must be one of {sorted(LINE_LAYOUTS)}, not {kind!r}")
+    write_text_lines(LINE_LAYOUTS[kind](df), path)
