@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
-
 import duckdb
+import pytest
 
 from conftest import duck, normalise
 from trigrove.plans import jobs
