@@ -121,8 +121,11 @@ def test_sharded_files(spark, small):
     model = jobs.build_model_from_records(spark, small)
     path = _tmp("sharded")
     write_sharded_model(model, path, 4)
-    files = sorted(glob.glob(f"{path}/part-*"))
-    assert 1 <= len(files) <= 4
+    folders = sorted(glob.glob(f"{path}/shard=*"))
+    assert 1 <= len(folders) <= 4
+    files = sorted(glob.glob(f"{path}/shard=*/part-*"))
+    assert len(files) == len(folders)
+    shards = {r["prefix"]: r["shard"] for r in jobs.write_sharded_model(spark, small).collect()}
     seen = {}
     total = 0
     for i, f in enumerate(files):
@@ -132,6 +135,7 @@ def test_sharded_files(spark, small):
         for line in lines:
             prefix = line.rsplit("\t", 1)[0].rsplit(" ", 1)[0]
             assert seen.setdefault(prefix, i) == i
+            assert f.split("shard=")[1].split("/")[0] == str(shards[prefix])
     assert total == model.count()
 
 

@@ -38,7 +38,8 @@ def test_year_filter_reaches_the_scan(spark, small):
 
 def test_next_word_ranking_limits_before_the_shuffle(spark, small):
     plan = _plan(jobs.predict_next_word(spark, small))
-    assert "WindowGroupLimit" in plan
+    below_exchange = plan.split("Exchange hashpartitioning(prefix")[1]
+    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
 
 
 def test_counts_aggregate_partially(spark, small):

@@ -39,17 +39,12 @@ def sort_model(model: DataFrame) -> DataFrame:
 
 
 def shard_model(model: DataFrame, n: int) -> DataFrame:
-    """``n`` shards: every row of a context in one shard, each shard sorted.
+    """Add ``shard`` (0 to ``n - 1``): a hash of the context, so every row of a
+    context shares a shard. A narrow column; no rows move.
 
-    Adds ``shard`` (0 to ``n - 1``), the Spark partition that holds the row.
-    Keeping a context whole is the point of the sharded layout, so a very
-    hot context makes one shard larger than the others.
+    ``plans.maintenance.write_sharded_model`` writes one sorted file per shard.
     """
-    return (
-        model.repartition(n, "prefix")
-        .sortWithinPartitions(*model_order())
-        .withColumn("shard", F.spark_partition_id())
-    )
+    return model.withColumn("shard", F.pmod(F.xxhash64("prefix"), F.lit(n)).cast("int"))
 
 
 def number_rows(ordered: DataFrame, order: tuple | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from trigrove.sources.published import (
     publish,
     read_published,
 )
-from trigrove.sources.text import model_lines, write_text_lines
+from trigrove.sources.text import model_lines
 
 
 def load_lines(lines: DataFrame, table: str) -> str:
@@ -121,6 +121,18 @@ def write_models_by_group(model: DataFrame, group: str, path: str) -> None:
 
 
 def write_sharded_model(model: DataFrame, path: str, n: int) -> None:
-    """``n`` text files, each sorted, every context in one file."""
-    sharded = shard_model(model, n)
-    write_text_lines(model_lines(sharded), path)
+    """``n`` text files, one per shard folder ``shard=<i>``, each sorted in
+    model order, every context in one file.
+
+    One file per context set means one writing task per shard: the rows are
+    moved once by shard and sorted within each task. That a hot context makes
+    its shard's file the largest is inherent to the layout.
+    """
+    sharded = (
+        shard_model(model, n)
+        .repartition(n, "shard")
+        .sortWithinPartitions("shard", *model_order())
+    )
+    model_lines(sharded, keep=("shard",)).write.mode("errorifexists").partitionBy("shard").text(
+        path
+    )
