@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
+from trigrove.functions import java_double_text
 from trigrove.operators.classes import STAT_NAMES
 
 # Rows of a class table that may be broadcast; about 50 MB of five longs.
@@ -83,6 +84,45 @@ def deleted_estimate(
     )
 
 
+def scored_classes(
+    complete_stats: DataFrame, total: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """``[by...,] r, prob, prob_text``: the probability of each complete class,
+    computed once per class (a few hundred rows), with its Java-style text.
+
+    Every trigram of a class gets the same probability, so scoring the classes
+    and joining them to the trigrams does the division and the number
+    formatting per class instead of per trigram.
+    """
+    prob = (F.col("tr01") + F.col("tr10")) / (
+        F.col("n_total").cast("double") * (F.col("nr0") + F.col("nr1"))
+    )
+    scored = _with_total(complete_stats, total, by).select(
+        *by, "r", prob.cast("double").alias("prob")
+    )
+    return scored.withColumn("prob_text", java_double_text("prob"))
+
+
+def score_by_class(
+    counts: DataFrame,
+    classes: DataFrame,
+    by: tuple[str, ...] = (),
+    known_rows: int | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_CLASSES,
+) -> DataFrame:
+    """``[by...,] ngram, prob, prob_text``: each trigram of a scored class, with
+    its class's probability (a many-to-one join on ``c0 + c1 = r``)."""
+    side = classes.select(*by, "r", "prob", "prob_text")
+    if known_rows is None:
+        side = bounded_broadcast(side, max_broadcast_rows)
+    elif known_rows <= max_broadcast_rows:
+        side = F.broadcast(side)
+    keyed = counts.withColumn("r", F.col("c0") + F.col("c1"))
+    return join_on_groups(keyed, side, by, ("r",), "inner").select(
+        *by, "ngram", "prob", "prob_text"
+    )
+
+
 def class_probability_table(
     complete_stats: DataFrame, total: DataFrame, counts: DataFrame
 ) -> DataFrame:

@@ -27,8 +27,9 @@ from trigrove.operators.classes import (
     total_from_classes,
 )
 from trigrove.operators.counting import assign_folds, count_by_fold, filter_trigrams
-from trigrove.operators.model import sort_model, split_prefix
-from trigrove.operators.scoring import deleted_estimate, join_class_stats
+from trigrove.functions import trigram_text
+from trigrove.operators.model import model_order, sort_model, split_prefix
+from trigrove.operators.scoring import join_class_stats, score_by_class, scored_classes
 from trigrove.session import materialize, materialize_counted
 
 
@@ -41,9 +42,14 @@ class ModelBuild:
     stats: DataFrame
     complete: DataFrame
     joined: DataFrame
-    probs: DataFrame
+    scored: DataFrame
     by: tuple[str, ...] = ()
 
+    @property
+    def probs(self) -> DataFrame:
+        """``[by...,] ngram, prob`` of every scored trigram."""
+        return self.scored.select(*self.by, "ngram", "prob")
+
     @property
     def stats_long(self) -> DataFrame:
         """The class statistics in long form, ``r, stat, value``."""
@@ -59,6 +65,17 @@ class ModelBuild:
         """The model in its total order."""
         return sort_model(self.model)
 
+    @property
+    def model_lines(self) -> DataFrame:
+        """``value``: the ordered model as text lines ``prefix w3<TAB>prob``,
+        the probability text taken from its class (no per-row formatting)."""
+        with_text = split_prefix(self.scored)
+        ordered = with_text.orderBy(*model_order())
+        return ordered.select(
+            *self.by,
+            F.concat(trigram_text("prefix", "w3"), F.lit("\t"), F.col("prob_text")).alias("value"),
+        )
+
 
 def usable_records(records: DataFrame, on_bad_count: str = "skip") -> DataFrame:
     """Kept trigram records whose count is usable.
@@ -158,8 +175,9 @@ def build_from_counts(
     total = total_from_classes(stats, by)
     complete = filter_complete_classes(stats)
     joined = join_class_stats(counts, complete, by=by, known_rows=known_rows)
-    probs = deleted_estimate(joined, total, by)
-    return ModelBuild(counts, total, stats, complete, joined, probs, by)
+    classes = scored_classes(complete, total, by)
+    scored = score_by_class(counts, classes, by, known_rows)
+    return ModelBuild(counts, total, stats, complete, joined, scored, by)
 
 
 def build_model(

@@ -34,7 +34,6 @@ from trigrove.plans.build import (
 from trigrove.plans.runner import read_model_text, run_model_build
 from trigrove.session import materialize, scratch_path
 from trigrove.sources import tables
-from trigrove.sources.text import model_lines
 
 
 # ---------------------------------------------------------------- inputs
@@ -219,7 +218,7 @@ def write_sharded_model(spark: SparkSession, root: str) -> DataFrame:
 
 def write_model_text(spark: SparkSession, root: str) -> DataFrame:
     """The model as text lines ``prefix w3<TAB>prob``, in its total order."""
-    return model_lines(_records_build(spark, root).ordered_model)
+    return _records_build(spark, root).model_lines
 
 
 def resume_model_build(spark: SparkSession, root: str) -> DataFrame:
