@@ -6,7 +6,8 @@ writes under the output folder:
 
     counts/        per-fold counts          (published table)
     class_stats/   statistics per class     (published table, long form)
-    probs/         scored trigrams          (published table)
+    probs/         scored trigrams          (published table, with the text of
+                                            each probability)
     model/         the ordered knowledge base as text: ``prefix w3<TAB>prob``
                    (published too; its committed version folder is the model)
 
@@ -26,14 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.functions import DEFAULT_SEED
+from trigrove.functions import DEFAULT_SEED, trigram_text
 from trigrove.operators.classes import class_stats, filter_complete_classes, pivot_class_stats
 from trigrove.operators.counting import corpus_total
-from trigrove.operators.model import sort_model, split_prefix
-from trigrove.operators.scoring import deleted_estimate, join_class_stats
+from trigrove.operators.model import model_order, split_prefix
+from trigrove.operators.scoring import score_by_class, scored_classes
 from trigrove.plans.build import count_trigrams
 from trigrove.sources.published import latest_commit, publish, read_published
-from trigrove.sources.text import model_lines
 
 
 @dataclass(frozen=True)
@@ -81,15 +81,18 @@ def run_model_build(
     def score() -> DataFrame:
         complete = filter_complete_classes(pivot_class_stats(stats_long))
         total = spark.createDataFrame([(n_total,)], "n_total bigint")
-        return deleted_estimate(join_class_stats(counts, complete), total)
+        return score_by_class(counts, scored_classes(complete, total))
 
     probs, _, again = _stage(spark, f"{out}/probs", score)
     if again:
         reused.append("probs")
     done = latest_commit(spark, f"{out}/model")
     if done is None:
-        ordered = sort_model(split_prefix(probs).select("prefix", "w3", "prob"))
-        model_path = publish(model_lines(ordered), f"{out}/model", fmt="text", info=n_text)
+        ordered = split_prefix(probs).orderBy(*model_order())
+        lines = ordered.select(
+            F.concat(trigram_text("prefix", "w3"), F.lit("\t"), F.col("prob_text")).alias("value")
+        )
+        model_path = publish(lines, f"{out}/model", fmt="text", info=n_text)
     else:
         model_path = f"{out}/model/{done['version']}"
         reused.append("model")
