@@ -59,6 +59,7 @@ PAIRS = {
     "answer_prediction_requests": (jobs.answer_prediction_requests, sql.ANSWERED_REQUESTS),
     "prediction_hit_rate": (jobs.prediction_hit_rate, sql.PREDICTION_HIT_RATE),
     "request_trigram_coverage": (jobs.request_trigram_coverage, sql.REQUEST_COVERAGE),
+    "next_word_log_loss": (jobs.next_word_log_loss, sql.NEXT_WORD_LOG_LOSS),
 }
 
 

@@ -109,3 +109,33 @@ def request_trigram_coverage(
         F.count("_p").cast("bigint").alias("n_prefix_known"),
         F.count("_t").cast("bigint").alias("n_trigram_known"),
     )
+
+
+def next_word_log_loss(
+    evaluated: DataFrame,
+    conditional_model: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS,
+) -> DataFrame:
+    """Per ``lang``: evaluated requests, those whose typed word has a positive
+    probability given its context, and the mean of ``-ln P(word | context)``
+    over those (null when there are none).
+
+    ``P(word | context)`` sums ``cond_prob`` over the model rows of that
+    context and word. As for coverage, the model is first cut to the contexts
+    the requests use.
+    """
+    asked = bounded_broadcast(evaluated.select("prefix").distinct(), max_broadcast_rows)
+    word_probs = (
+        conditional_model.join(asked, "prefix", "left_semi")
+        .groupBy("prefix", F.col("w3").alias("next_word"))
+        .agg(F.sum("cond_prob").alias("_p"))
+    )
+    scored = evaluated.select("request_id", "lang", "prefix", "next_word").join(
+        word_probs, ["prefix", "next_word"], "left"
+    )
+    known = F.col("_p") > 0
+    return scored.groupBy("lang").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_eval"),
+        F.count(F.when(known, F.lit(1))).cast("bigint").alias("n_scored"),
+        F.avg(F.when(known, -F.ln("_p"))).alias("mean_neg_log_prob"),
+    )

@@ -465,3 +465,15 @@ def request_trigram_coverage(spark: SparkSession, root: str) -> DataFrame:
         )
     ).filter(F.col("next_word").isNotNull() & (F.col("n_words") >= 2))
     return serving.request_trigram_coverage(evaluated, build.model)
+
+
+def next_word_log_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How much probability the model gives the word users actually typed
+    next, per language (mean negative log, over requests it can score)."""
+    build = _records_build(spark, root)
+    evaluated = serving.with_lookup_prefix(
+        serving.distinct_requests(_requests(spark, root)).select(
+            "request_id", "context", "next_word", "lang"
+        )
+    ).filter(F.col("next_word").isNotNull() & (F.col("n_words") >= 2))
+    return serving.next_word_log_loss(evaluated, model.conditional_probability(build.model))

@@ -438,3 +438,16 @@ def _java_double(col: str) -> str:
 MODEL_TEXT_LINES = _chain(RECORDS_OF_CORPUS_TABLE) + (
     f"SELECT prefix || ' ' || w3 || chr(9) || {_java_double('prob')} AS value FROM model"
 )
+
+NEXT_WORD_LOG_LOSS = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """, cond AS (
+  SELECT prefix, w3, prob / sum(prob) OVER (PARTITION BY prefix) AS cond_prob FROM model
+), word_probs AS (
+  SELECT prefix, w3, sum(cond_prob) AS p FROM cond GROUP BY prefix, w3
+), scored AS (
+  SELECT a.lang, w.p FROM answered a
+  LEFT JOIN word_probs w ON w.prefix = a.prefix AND w.w3 = a.next_word
+  WHERE a.next_word IS NOT NULL AND a.n_words >= 2
+)
+SELECT lang, count(*)::BIGINT AS n_eval, count(*) FILTER (WHERE p > 0)::BIGINT AS n_scored,
+       avg(CASE WHEN p > 0 THEN -ln(p) END) AS mean_neg_log_prob
+FROM scored GROUP BY lang"""
