@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import duck, normalise
+from support import duck, normalise
 from trigrove.plans import jobs
 from trigrove.plans import statements as sql
 

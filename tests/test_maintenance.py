@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from trigrove.operators.records import convert_lines_to_records, quarantine_lines
 from trigrove.plans import jobs
 from trigrove.plans.maintenance import (

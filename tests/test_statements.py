@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows
+from support import duck, rows_of, sql_rows
 from trigrove.plans import jobs
 from trigrove.plans import statements as sql
 

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from trigrove.operators.classes import class_table
 from trigrove.operators.records import convert_lines_to_records, quarantine_lines
 from trigrove.plans import jobs
