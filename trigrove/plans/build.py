@@ -27,10 +27,10 @@ from trigrove.operators.classes import (
     total_from_classes,
 )
 from trigrove.operators.counting import assign_folds, count_by_fold, filter_trigrams
-from trigrove.functions import trigram_text
 from trigrove.operators.model import model_order, sort_model, split_prefix
 from trigrove.operators.scoring import join_class_stats, score_by_class, scored_classes
 from trigrove.session import materialize, materialize_counted
+from trigrove.sources.text import model_lines
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,12 @@ class ModelBuild:
         """The unordered model, ``[by...,] prefix, w3, prob``."""
         return split_prefix(self.probs).select(*self.by, "prefix", "w3", "prob")
 
+    @property
+    def model_with_text(self) -> DataFrame:
+        """The unordered model with ``prob_text``, each probability's Java
+        text (formatted once per class)."""
+        return split_prefix(self.scored).select(*self.by, "prefix", "w3", "prob", "prob_text")
+
     @property
     def ordered_model(self) -> DataFrame:
         """The model in its total order."""
@@ -69,12 +75,7 @@ class ModelBuild:
     def model_lines(self) -> DataFrame:
         """``value``: the ordered model as text lines ``prefix w3<TAB>prob``,
         the probability text taken from its class (no per-row formatting)."""
-        with_text = split_prefix(self.scored)
-        ordered = with_text.orderBy(*model_order())
-        return ordered.select(
-            *self.by,
-            F.concat(trigram_text("prefix", "w3"), F.lit("\t"), F.col("prob_text")).alias("value"),
-        )
+        return model_lines(self.model_with_text.orderBy(*model_order()), keep=self.by)
 
 
 def usable_records(records: DataFrame, on_bad_count: str = "skip") -> DataFrame:

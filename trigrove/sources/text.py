@@ -27,10 +27,15 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
 
 def model_lines(model: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``value``: ``prefix w3<TAB>prob``, prob printed as Java prints a double
-    (after the columns named in ``keep``)."""
+    (after the columns named in ``keep``).
+
+    A model that carries ``prob_text`` (as ``ModelBuild.model_with_text`` does,
+    formatted once per class) is printed with it; otherwise each batch's
+    distinct probabilities are formatted.
+    """
+    text = F.col("prob_text") if "prob_text" in model.columns else java_double_text("prob")
     return model.select(
-        *keep,
-        F.concat(trigram_text("prefix", "w3"), F.lit("\t"), java_double_text("prob")).alias("value"),
+        *keep, F.concat(trigram_text("prefix", "w3"), F.lit("\t"), text).alias("value")
     )
 
 
