@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return (
-            spark.read.option("recursiveFileLookup", "true")
-            .schema("seq long, version string, info string")
-            .json(f"{path}/_commits")
+        return spark.read.schema("seq long, version string, info string").json(
+            f"{path}/_commits/*/part-*"
         )
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":

@@ -116,10 +116,8 @@ class CorpusStream:
     def _records(self) -> list:
         """One commit record per finished micro-batch (metadata only)."""
         try:
-            log = (
-                self.spark.read.option("recursiveFileLookup", "true")
-                .schema(BATCH_RECORD_SCHEMA)
-                .json(f"{self._out}/_batches")
+            log = self.spark.read.schema(BATCH_RECORD_SCHEMA).json(
+                f"{self._out}/_batches/*/part-*"
             )
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
