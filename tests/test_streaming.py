@@ -17,6 +17,7 @@ from trigrove.streaming.corpus import LINES_SCHEMA, CorpusStream, line_stream
 from trigrove.streaming.ingest import start_line_quarantine, start_records_ingest
 from trigrove.streaming.requests import (
     REQUESTS_SCHEMA,
+    read_answers,
     start_prediction_answers,
     start_request_dedup,
 )
@@ -105,7 +106,7 @@ def test_request_streams(spark, odd):
         requests.dropDuplicates(["request_id"]))
     start_prediction_answers(stream, jobs.suggestions(spark, odd), f"{work}/answers",
                              f"{work}/answers-ckpt").awaitTermination()
-    answers = read_sink(spark, f"{work}/answers", "request_id bigint, suggestions array<string>")
+    answers = read_answers(spark, f"{work}/answers")
     assert rows_of(answers) == rows_of(jobs.answer_prediction_requests(spark, odd))
 
 

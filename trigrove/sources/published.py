@@ -108,3 +108,52 @@ def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the log at ``path`` and commit it."""
     publish(df, path, info=str(int(batch_id)))
+
+
+class BatchLog:
+    """Output of a stream written one micro-batch at a time, exactly once.
+
+    Each batch's rows go to a fresh version folder; a record naming the batch
+    and its folder is written after them. A replayed batch with a record is
+    skipped; one without is written again to a new folder. Readers union the
+    folders that records name, so a half-written batch is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _records(self) -> list:
+        try:
+            log = self.spark.read.schema("batch_id long, version string").json(
+                f"{self.path}/_batches/*/part-*"
+            )
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return log.collect()
+
+    def done(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` is already recorded."""
+        return any(r["batch_id"] == batch_id for r in self._records())
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows, then its record."""
+        version = write_version(df, self.path)
+        record = self.spark.createDataFrame([(int(batch_id), version)], "batch_id long, version string")
+        record.coalesce(1).write.json(
+            f"{self.path}/_batches/{int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
+        )
+
+    def read(self) -> DataFrame:
+        """Every recorded batch's rows (one version per batch id)."""
+        latest = {}
+        for r in self._records():
+            latest[r["batch_id"]] = r["version"]
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/{v}" for v in latest.values()]
+        )

@@ -9,11 +9,13 @@ the watermark delay instead of growing with every request ever seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trigrove.operators.serving import with_lookup_prefix
+from trigrove.operators.broadcast import bounded_broadcast
+from trigrove.operators.serving import MAX_BROADCAST_CONTEXTS, with_lookup_prefix
+from trigrove.sources.published import BatchLog
 from trigrove.streaming.sinks import append_to_parquet
 
 REQUESTS_SCHEMA = (
@@ -43,6 +45,24 @@ def start_request_dedup(
     return append_to_parquet(distinct_request_stream(requests, delay), table, checkpoint, available_now)
 
 
+ANSWERS_SCHEMA = "request_id bigint, suggestions array<string>"
+
+
+def answer_batch(keyed: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """``request_id, suggestions`` for one micro-batch of keyed requests.
+
+    The suggestion table is first cut to the contexts this batch asks for (a
+    semi-join against the batch's few distinct contexts, broadcast when small
+    enough), so the static table is scanned but never shuffled per batch.
+    """
+    asked = bounded_broadcast(keyed.select("prefix").distinct(), MAX_BROADCAST_CONTEXTS)
+    needed = suggestions.join(asked, "prefix", "left_semi")
+    return keyed.join(needed, "prefix", "left").select(
+        "request_id",
+        F.coalesce(F.col("suggestions"), F.array().cast("array<string>")).alias("suggestions"),
+    )
+
+
 def start_prediction_answers(
     requests: DataFrame,
     suggestions: DataFrame,
@@ -51,17 +71,34 @@ def start_prediction_answers(
     delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append ``request_id, suggestions`` for each distinct request.
+    """Answer each distinct request once, appending to the batch log ``table``
+    (read it with ``read_answers``).
 
     ``suggestions`` (``prefix, suggestions``) is a static table built in
-    batch; the stream joins it per micro-batch. An unknown context or one of
-    under two words gets an empty array.
+    batch. An unknown context or one of under two words gets an empty array.
     """
     keyed = with_lookup_prefix(
         distinct_request_stream(requests, delay).select("request_id", "received_time", "context")
     )
-    answered = keyed.join(suggestions, "prefix", "left").select(
-        "request_id",
-        F.coalesce(F.col("suggestions"), F.array().cast("array<string>")).alias("suggestions"),
-    )
-    return append_to_parquet(answered, table, checkpoint, available_now)
+    log = BatchLog(requests.sparkSession, table, ANSWERS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if log.done(batch_id):
+            return
+        # Two actions read the batch (the context count, the write): keep it
+        # cached so the de-duplication state is applied once.
+        batch.persist()
+        try:
+            log.append(answer_batch(batch, suggestions), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = keyed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_answers(spark: SparkSession, table: str) -> DataFrame:
+    """Every answer committed so far by ``start_prediction_answers``."""
+    return BatchLog(spark, table, ANSWERS_SCHEMA).read()
