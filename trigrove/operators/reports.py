@@ -39,14 +39,12 @@ def heavy_hitters(totals: DataFrame, fraction: float = 0.00075) -> DataFrame:
     """``ngram, occurrences_est``: trigrams whose total reaches ``fraction``
     of all occurrences.
 
-    The grand total joins as a one-row table; the per-trigram totals are the
+    The grand total is a scalar subquery; the per-trigram totals are the
     partial aggregate the counts already need.
     """
-    grand = totals.agg(F.sum("occurrences").alias("_t"))
-    return (
-        totals.crossJoin(F.broadcast(grand))
-        .filter(F.col("occurrences") >= F.lit(fraction) * F.col("_t"))
-        .select("ngram", F.col("occurrences").cast("double").alias("occurrences_est"))
+    grand = totals.agg(F.sum("occurrences")).scalar()
+    return totals.filter(F.col("occurrences") >= F.lit(fraction) * grand).select(
+        "ngram", F.col("occurrences").cast("double").alias("occurrences_est")
     )
 
 
@@ -127,7 +125,13 @@ def model_invariants(counts: DataFrame, total: DataFrame, stats: DataFrame) -> D
         F.coalesce(F.sum(F.col("r") * _zero_if_null("nr0")), F.lit(0)).alias("s_rnr0"),
         F.coalesce(F.sum(F.col("r") * _zero_if_null("nr1")), F.lit(0)).alias("s_rnr1"),
     )
-    row = c.crossJoin(total.select("n_total")).crossJoin(s)
+    # The class sums come in as one scalar subquery returning a struct.
+    sums = s.select(F.struct(*s.columns)).scalar()
+    row = c.select(
+        "*",
+        total.select("n_total").scalar().alias("n_total"),
+        *[sums.getField(name).alias(name) for name in s.columns],
+    )
     return row.select(
         "n_trigrams",
         "n_total",

@@ -30,8 +30,8 @@ MAX_BROADCAST_CLASSES = 1_000_000
 
 def _with_total(df: DataFrame, total: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     if not by:
-        # total is one row by construction, so broadcasting it is always safe.
-        return df.crossJoin(F.broadcast(total.select("n_total")))
+        # total is one row: attach it as a scalar subquery, evaluated once.
+        return df.withColumn("n_total", total.select("n_total").scalar())
     per_group = bounded_broadcast(total.select(*by, "n_total"), MAX_BROADCAST_CLASSES)
     return join_on_groups(df, per_group, by, (), "inner")
 
