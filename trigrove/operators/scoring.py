@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
 from trigrove.functions import java_double_text
+from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
 from trigrove.operators.classes import STAT_NAMES
 
 # Rows of a class table that may be broadcast; about 50 MB of five longs.
@@ -29,6 +29,7 @@ MAX_BROADCAST_CLASSES = 1_000_000
 
 
 def _with_total(df: DataFrame, total: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with ``n_total`` of its group (or of the whole corpus)."""
     if not by:
         # total is one row: attach it as a scalar subquery, evaluated once.
         return df.withColumn("n_total", total.select("n_total").scalar())
