@@ -116,3 +116,15 @@ def test_plain_text_corpus(spark):
     got = [r["value"] for r in read_corpus(spark, path, layout="text").collect()]
     assert got == rows
     assert read_corpus(spark, path, layout="text").filter(F.col("value").contains("\r")).count() == 1
+
+
+def test_sequence_files_round_trip(spark):
+    path = _fresh("seq")
+    values = [
+        "a b c\t2000\t1", "שלום עולם טוב\t2000\t2", "a b\t2000\t7", "a b c d\t2000\t9",
+        "x y z\t1999\t3\r", "", "\t\t", "é é x\t2001\t4",
+    ]
+    pairs = spark.sparkContext.parallelize(list(enumerate(values)), 3)
+    pairs.saveAsSequenceFile(path)
+    got = [r["value"] for r in read_corpus(spark, path).collect()]
+    assert sorted(got) == sorted(values)
