@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a per-context table (one row per two-word context) that may be
+# broadcast: a context plus a few values is about 100 bytes, so about 50 MB.
+# Past it, the join is a shuffle join, where adaptive execution splits a hot
+# context.
+MAX_BROADCAST_CONTEXTS = 500_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.

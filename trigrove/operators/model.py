@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigrove.functions import context_prefix, third_word
-from trigrove.session import materialize
+from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS
+from trigrove.session import materialize, materialize_counted
 
 
 def model_order() -> tuple:
@@ -77,15 +78,22 @@ def number_rows(ordered: DataFrame, order: tuple | None = None) -> DataFrame:
     )
 
 
-def conditional_probability(model: DataFrame) -> DataFrame:
+def conditional_probability(
+    model: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS
+) -> DataFrame:
     """Add ``cond_prob``: ``prob`` over the sum of ``prob`` of its context
     (null where that sum is 0).
 
-    The per-context sums come from a partially aggregated group-by, then join
-    back on the context; adaptive execution splits a skewed context.
+    The per-context sums are a partial aggregate, written once and counted on
+    the way; when there are few enough contexts they are broadcast, so no model
+    row moves. Otherwise the join shuffles by context and adaptive execution
+    splits a hot context.
     """
-    sums = model.groupBy("prefix").agg(F.sum("prob").alias("_mass"))
-    return model.join(sums, "prefix").select(
+    sums, n_contexts = materialize_counted(
+        model.groupBy("prefix").agg(F.sum("prob").alias("_mass")), "context-mass"
+    )
+    side = F.broadcast(sums) if n_contexts <= max_broadcast_rows else sums
+    return model.join(side, "prefix").select(
         "prefix",
         "w3",
         "prob",

@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.functions import context_words, last_two_words
-from trigrove.operators.broadcast import bounded_broadcast
+from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS, bounded_broadcast
 from trigrove.operators.model import predict_next_word
 
-# Contexts of a suggestion table that may be broadcast to the requests: a
-# context and three words are about 100 bytes, so about 50 MB. Past it, the
-# lookup is a shuffle join, where adaptive execution splits a hot context.
-MAX_BROADCAST_CONTEXTS = 500_000
 
 
 def suggestion_table(model: DataFrame, k: int = 3) -> DataFrame:

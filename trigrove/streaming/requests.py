@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trigrove.operators.broadcast import bounded_broadcast
-from trigrove.operators.serving import MAX_BROADCAST_CONTEXTS, with_lookup_prefix
+from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS, bounded_broadcast
+from trigrove.operators.serving import with_lookup_prefix
 from trigrove.sources.published import BatchLog
 from trigrove.streaming.sinks import append_to_parquet
 
