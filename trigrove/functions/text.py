@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Characters that separate the tokens of a free-text document: space, tab,
 # line feed, carriage return and form feed.
-DOCUMENT_TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+DOCUMENT_SEPARATOR_PATTERN = r"[ \t\n\r\f]+"
 
 # Characters that separate the words of a typed context: space, tab, line feed
 # and carriage return.
@@ -50,8 +50,13 @@ def trigram_text(prefix: Column | str, w3: Column | str) -> Column:
 
 
 def document_tokens(text: Column | str) -> Column:
-    """Maximal runs of characters other than space, tab, LF, CR and FF."""
-    return F.regexp_extract_all(_col(text), F.lit(DOCUMENT_TOKEN_PATTERN), 0)
+    """Maximal runs of characters other than space, tab, LF, CR and FF.
+
+    Splitting on runs of separators leaves an empty string only before a
+    leading or after a trailing separator; removing those gives exactly the
+    maximal runs, faster than extracting every match.
+    """
+    return F.array_remove(F.split(_col(text), DOCUMENT_SEPARATOR_PATTERN, -1), "")
 
 
 def sliding_trigrams(tokens: Column | str) -> Column:
