@@ -127,3 +127,22 @@ def test_random_doubles_in_unit_interval_format_like_repr():
         value = struct.unpack("<d", struct.pack("<Q", bits))[0]
         assert float(java_double_repr(value)) == value
         assert not math.isnan(value)
+
+
+def test_document_tokens_and_windows(spark):
+    from trigrove.functions import document_tokens, sliding_trigrams
+
+    texts = [
+        ("  a\tb\n\nc\r\fd  ", ["a", "b", "c", "d"], ["a b c", "b c d"]),
+        ("one two", ["one", "two"], []),
+        ("", [], []),
+        ("\t \n", [], []),
+        ("x y z w", ["x y", "z", "w"], ["x y z w"]),
+        ("É é é é", ["É", "é", "é", "é"], ["É é é", "é é é"]),
+    ]
+    df = spark.createDataFrame([(t,) for t, _, _ in texts], "text string")
+    tokens = df.select("text", document_tokens("text").alias("w"))
+    got = {r["text"]: (r["w"], r["g"]) for r in tokens.select(
+        "text", "w", sliding_trigrams("w").alias("g")).collect()}
+    for text, words, grams in texts:
+        assert got[text] == (words, grams), repr(text)
