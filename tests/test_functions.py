@@ -137,7 +137,7 @@ def test_document_tokens_and_windows(spark):
         ("one two", ["one", "two"], []),
         ("", [], []),
         ("\t \n", [], []),
-        ("x y z w", ["x y", "z", "w"], ["x y z w"]),
+        (f"x{NBSP}y z w", [f"x{NBSP}y", "z", "w"], [f"x{NBSP}y z w"]),
         ("É é é é", ["É", "é", "é", "é"], ["É é é", "é é é"]),
     ]
     df = spark.createDataFrame([(t,) for t, _, _ in texts], "text string")
