@@ -1,14 +1,16 @@
 """The whole model build as one composition of operators.
 
-    records -> keep trigrams -> folds -> counts ─┬→ class table ─┬→ complete ─(broadcast)─┐
-                                   (shuffle 1)   │               └→ N ───────(1 row)────────┤
-                                                 └──────────────────────────────────────────┴→ prob -> model
+    records -> keep trigrams -> folds -> counts ─┬→ class table ─┬→ complete ─┐
+                                   (shuffle 1)   │               └→ N (scalar) ┴→ prob per class ─(broadcast)─┐
+                                                 └──────────────────────────────────────────────────────────────┴→ model
 
 The counts are written once to the shared checkpoint folder: they feed the
 class table and the join, and at scale they are the one result worth keeping
 when an executor is lost. The class table is a partial aggregate of them (a few
-hundred rows per billion occurrences); ``N`` is summed from it, and the join
-broadcasts it after its size is known, so the counts are never shuffled a
+hundred rows per billion occurrences); ``N`` is summed from it as a scalar
+subquery, each complete class gets its probability (and its printed text)
+once, and the trigrams join the scored classes by broadcast, the table's size
+being known from the write that stores it. The counts are never shuffled a
 second time.
 """
 
