@@ -81,3 +81,24 @@ def test_line_parsing(spark):
     with pytest.raises(Exception, match="byte_offset=5"):
         build_model(parse_records(df.filter("byte_offset <= 5")), on_bad_count="raise",
                     keep=False).probs.collect()
+
+
+def test_zero_corpus_total_gives_empty_model(spark):
+    from trigrove.operators.scoring import (
+        class_probability_table,
+        per_fold_estimate,
+    )
+
+    cases = [
+        [("a b a", "1999", 0)],
+        # Made-up counts that cancel out: a kept trigram with 3 and another with -3.
+        [("a b c", "1", 3), ("x y z", "2", -3)],
+    ]
+    for rows in cases:
+        records = spark.createDataFrame(rows, "ngram string, unit string, occurrences long")
+        build = build_model(records, keep=False)
+        assert build.total.first()["n_total"] == 0
+        assert build.model.count() == 0
+        assert build.model_lines.count() == 0
+        assert class_probability_table(build.complete, build.total, build.counts).count() == 0
+        assert per_fold_estimate(build.counts, build.stats, build.total).count() == 0

@@ -28,6 +28,14 @@ from trigrove.operators.classes import STAT_NAMES
 MAX_BROADCAST_CLASSES = 1_000_000
 
 
+def _class_probability():
+    """``(tr01 + tr10) / (N * (nr0 + nr1))`` in doubles, evaluated only where
+    ``N`` is not 0 (a corpus with ``N = 0`` has no probabilities)."""
+    n_total = F.col("n_total").cast("double")
+    value = (F.col("tr01") + F.col("tr10")) / (n_total * (F.col("nr0") + F.col("nr1")))
+    return F.when(F.col("n_total") != 0, value).cast("double")
+
+
 def _with_total(df: DataFrame, total: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``n_total`` of its group (or of the whole corpus)."""
     if not by:
@@ -68,20 +76,19 @@ def deleted_estimate(
     """``ngram, prob``; fails when a row lacks a statistic.
 
     ``N`` is turned into a double before the product, so no 64-bit product can
-    overflow.
+    overflow. A corpus with ``N = 0`` scores nothing.
     """
     missing = F.lit(False)
     for s in STAT_NAMES:
         missing = missing | F.col(s).isNull()
-    prob = (F.col("tr01") + F.col("tr10")) / (
-        F.col("n_total").cast("double") * (F.col("nr0") + F.col("nr1"))
-    )
     checked = F.when(
         missing,
         F.raise_error(F.concat(F.lit("missing class statistic for trigram: "), F.col("ngram"))),
-    ).otherwise(prob)
-    return _with_total(joined, total, by).select(
-        *by, "ngram", checked.cast("double").alias("prob")
+    ).otherwise(_class_probability())
+    return (
+        _with_total(joined, total, by)
+        .filter(F.col("n_total") != 0)
+        .select(*by, "ngram", checked.cast("double").alias("prob"))
     )
 
 
@@ -95,11 +102,10 @@ def scored_classes(
     and joining them to the trigrams does the division and the number
     formatting per class instead of per trigram.
     """
-    prob = (F.col("tr01") + F.col("tr10")) / (
-        F.col("n_total").cast("double") * (F.col("nr0") + F.col("nr1"))
-    )
-    scored = _with_total(complete_stats, total, by).select(
-        *by, "r", prob.cast("double").alias("prob")
+    scored = (
+        _with_total(complete_stats, total, by)
+        .filter(F.col("n_total") != 0)
+        .select(*by, "r", _class_probability().alias("prob"))
     )
     return scored.withColumn("prob_text", java_double_text("prob"))
 
@@ -132,12 +138,9 @@ def class_probability_table(
     per_total = counts.groupBy((F.col("c0") + F.col("c1")).alias("r")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_scored")
     )
-    prob = (F.col("tr01") + F.col("tr10")) / (
-        F.col("n_total").cast("double") * (F.col("nr0") + F.col("nr1"))
-    )
     scored = _with_total(complete_stats, total).filter(F.col("n_total") != 0)
     return scored.join(per_total, "r", "left").select(
-        "r", *STAT_NAMES, prob.cast("double").alias("prob"),
+        "r", *STAT_NAMES, _class_probability().alias("prob"),
         F.coalesce(F.col("n_scored"), F.lit(0)).cast("bigint").alias("n_scored"),
     )
 
@@ -189,7 +192,9 @@ def per_fold_estimate(
         max_broadcast_rows,
     )
     scored = counts.join(fold0, "c0", "inner").join(fold1, "c1", "inner")
-    prob = (F.col("e0") + F.col("e1")) / F.col("n_total").cast("double")
+    prob = F.when(
+        F.col("n_total") != 0, (F.col("e0") + F.col("e1")) / F.col("n_total").cast("double")
+    )
     return (
         _with_total(scored, total)
         .filter(F.col("n_total") != 0)

@@ -101,6 +101,7 @@ folded AS (
   SELECT {"".join(f"j.{c}, " for c in by)}ngram,
          (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)) AS prob
   FROM joined j JOIN total t ON true{same("j", "t")}
+  WHERE n_total <> 0
 ), model AS (
   SELECT {g}split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS prefix,
          split_part(ngram, ' ', 3) AS w3, prob, ngram
