@@ -48,6 +48,37 @@ def shard_model(model: DataFrame, n: int) -> DataFrame:
     return model.withColumn("shard", F.pmod(F.xxhash64("prefix"), F.lit(n)).cast("int"))
 
 
+def shard_balance(sharded: DataFrame, n: int) -> DataFrame:
+    """``shard, rows, contexts, largest_context_rows, row_share``: how the rows
+    of a sharded model (``shard_model``) spread over its ``n`` files.
+
+    ``largest_context_rows`` is the hot context of each file, the part that
+    no shard count can split. Rows are counted per (shard, context) with a
+    partial aggregate, so a hot context reaches the shuffle as one row per
+    task; the second step groups one row per context. Every shard from 0 to
+    ``n - 1`` is listed, empty ones with zeros.
+    """
+    per_context = sharded.groupBy("shard", "prefix").agg(F.count(F.lit(1)).alias("_rows"))
+    per_shard = per_context.groupBy("shard").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("contexts"),
+        F.max("_rows").cast("bigint").alias("largest_context_rows"),
+    )
+    # per_shard holds at most one row per shard (n of them): a proven bound,
+    # so it is broadcast to the spine of all n shard numbers.
+    spine = sharded.sparkSession.range(n).select(F.col("id").cast("int").alias("shard"))
+    filled = spine.join(F.broadcast(per_shard), "shard", "left").select(
+        "shard",
+        *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows", "contexts", "largest_context_rows")),
+    )
+    total = F.sum("rows").over(Window.partitionBy())
+    return filled.withColumn(
+        "row_share",
+        F.when(total > 0, F.col("rows") / total).otherwise(F.lit(0.0)).cast("double"),
+    )
+
+
 def number_rows(ordered: DataFrame, order: tuple | None = None) -> DataFrame:
     """Add ``pos``, the 1-based place of each row in ``order``.
 

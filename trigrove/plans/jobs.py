@@ -216,6 +216,12 @@ def write_sharded_model(spark: SparkSession, root: str) -> DataFrame:
     return model.shard_model(_records_build(spark, root).model, 4)
 
 
+def model_shard_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, contexts and the largest context of each of the four model files,
+    to size the shard count against the hot context."""
+    return model.shard_balance(write_sharded_model(spark, root), 4)
+
+
 def write_model_text(spark: SparkSession, root: str) -> DataFrame:
     """The model as text lines ``prefix w3<TAB>prob``, in its total order."""
     return _records_build(spark, root).model_lines
