@@ -18,6 +18,8 @@ from trigrove.streaming.ingest import start_line_quarantine, start_records_inges
 from trigrove.streaming.requests import (
     REQUESTS_SCHEMA,
     read_answers,
+    read_hit_rate,
+    start_hit_rate,
     start_prediction_answers,
     start_request_dedup,
 )
@@ -123,3 +125,33 @@ def test_compaction_keeps_results(spark, odd):
     assert rows_of(stream.quarantine()) == rows_of(quarantine_lines(lines))
     stream.process_batch(parts[4], 4)
     assert rows_of(stream.counts()) == rows_of(counts)
+
+
+def test_running_hit_rate_ends_at_the_batch_rate(spark, odd):
+    requests = tables.load_table(spark, odd, "predict_requests")
+    work = tempfile.mkdtemp(prefix="trigrove-hit-rate-")
+    _land_requests_in_order(spark, requests, f"{work}/landing")
+    stream = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+        f"{work}/landing")
+    start_hit_rate(stream, jobs.suggestions(spark, odd), f"{work}/rate",
+                   f"{work}/rate-ckpt").awaitTermination()
+    running = read_hit_rate(spark, f"{work}/rate").collect()
+    by_lang = {}
+    for r in sorted(running, key=lambda r: r["batch_id"]):
+        by_lang.setdefault(r["lang"], []).append(r)
+    assert len(by_lang) > 0
+    for rows in by_lang.values():
+        for before, after in zip(rows, rows[1:]):
+            assert before["n_eval"] < after["n_eval"]
+            assert before["hits_at_3"] <= after["hits_at_3"]
+            assert before["received_through"] <= after["received_through"]
+        for r in rows:
+            assert r["hits_at_1"] <= r["hits_at_3"] <= r["n_eval"]
+            assert r["hit_rate_at_3"] == r["hits_at_3"] / r["n_eval"]
+    final = [(lang, rows[-1]["n_eval"], rows[-1]["hits_at_1"], rows[-1]["hits_at_3"])
+             for lang, rows in by_lang.items()]
+    assert sorted(final, key=repr) == rows_of(jobs.prediction_hit_rate(spark, odd))
+    # Running the finished stream again adds no batch.
+    start_hit_rate(stream, jobs.suggestions(spark, odd), f"{work}/rate",
+                   f"{work}/rate-ckpt").awaitTermination()
+    assert read_hit_rate(spark, f"{work}/rate").count() == len(running)

@@ -68,18 +68,24 @@ def evaluated_requests(
     return _attach(keyed, suggestions, max_broadcast_rows)
 
 
-def prediction_hit_rate(evaluated: DataFrame) -> DataFrame:
-    """Per ``lang`` (null is its own group): evaluated requests, and those
-    whose next word is the first suggestion or among the suggestions."""
+def hit_counts() -> tuple:
+    """Aggregates over evaluated requests: ``n_eval``, and ``hits_at_1`` and
+    ``hits_at_3``, those whose next word is the first suggestion or among the
+    suggestions (exact comparison)."""
     hit1 = F.coalesce(F.get("suggestions", 0) == F.col("next_word"), F.lit(False))
     hit3 = F.array_contains("suggestions", F.col("next_word"))
-    return evaluated.groupBy("lang").agg(
+    return (
         F.count(F.lit(1)).cast("bigint").alias("n_eval"),
         F.sum(hit1.cast("bigint")).cast("bigint").alias("hits_at_1"),
         F.sum(hit3.cast("bigint")).cast("bigint").alias("hits_at_3"),
     )
 
 
+def prediction_hit_rate(evaluated: DataFrame) -> DataFrame:
+    """Per ``lang`` (null is its own group): ``n_eval, hits_at_1, hits_at_3``."""
+    return evaluated.groupBy("lang").agg(*hit_counts())
+
+
 def request_trigram_coverage(
     evaluated: DataFrame, model: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS
 ) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Next-word requests as a stream: de-duplication and answers.
+"""Next-word requests as a stream: de-duplication, answers and the running
+hit rate of the answers.
 
 Requests arrive in the order they were received; a client may deliver a
 request twice, and the copies are identical, received time included. Keying the
@@ -9,12 +10,12 @@ the watermark delay instead of growing with every request ever seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS, bounded_broadcast
-from trigrove.operators.serving import with_lookup_prefix
+from trigrove.operators.serving import hit_counts, with_lookup_prefix
 from trigrove.sources.published import BatchLog
 from trigrove.streaming.sinks import append_to_parquet
 
@@ -48,8 +49,9 @@ def start_request_dedup(
 ANSWERS_SCHEMA = "request_id bigint, suggestions array<string>"
 
 
-def answer_batch(keyed: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """``request_id, suggestions`` for one micro-batch of keyed requests.
+def with_batch_suggestions(keyed: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Add ``suggestions`` to one micro-batch of keyed requests (an empty
+    array for an unknown context or one of under two words).
 
     The suggestion table is first cut to the contexts this batch asks for (a
     semi-join against the batch's few distinct contexts, broadcast when small
@@ -57,12 +59,17 @@ def answer_batch(keyed: DataFrame, suggestions: DataFrame) -> DataFrame:
     """
     asked = bounded_broadcast(keyed.select("prefix").distinct(), MAX_BROADCAST_CONTEXTS)
     needed = suggestions.join(asked, "prefix", "left_semi")
-    return keyed.join(needed, "prefix", "left").select(
-        "request_id",
-        F.coalesce(F.col("suggestions"), F.array().cast("array<string>")).alias("suggestions"),
+    return keyed.join(needed, "prefix", "left").withColumn(
+        "suggestions",
+        F.coalesce(F.col("suggestions"), F.array().cast("array<string>")),
     )
 
 
+def answer_batch(keyed: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """``request_id, suggestions`` for one micro-batch of keyed requests."""
+    return with_batch_suggestions(keyed, suggestions).select("request_id", "suggestions")
+
+
 def start_prediction_answers(
     requests: DataFrame,
     suggestions: DataFrame,
@@ -102,3 +109,92 @@ def start_prediction_answers(
 def read_answers(spark: SparkSession, table: str) -> DataFrame:
     """Every answer committed so far by ``start_prediction_answers``."""
     return BatchLog(spark, table, ANSWERS_SCHEMA).read()
+
+
+HIT_COUNTS_SCHEMA = (
+    "batch_id bigint, lang string, received_through timestamp, "
+    "n_eval bigint, hits_at_1 bigint, hits_at_3 bigint"
+)
+
+
+def batch_hit_counts(keyed: DataFrame, suggestions: DataFrame, batch_id: int) -> DataFrame:
+    """Per ``lang``, the evaluated requests of one micro-batch (a typed next
+    word and at least two context words), their hits, and the latest received
+    time among them."""
+    evaluated = keyed.filter(F.col("n_words") >= 2)
+    return (
+        with_batch_suggestions(evaluated, suggestions)
+        .groupBy("lang")
+        .agg(F.max("received_time").alias("received_through"), *hit_counts())
+        .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+    )
+
+
+def start_hit_rate(
+    requests: DataFrame,
+    suggestions: DataFrame,
+    table: str,
+    checkpoint: str,
+    delay: str = DEFAULT_DELAY,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Count, per micro-batch and language, the distinct requests with a typed
+    next word and how often the suggestions held it, into the batch log
+    ``table`` (read the running rate with ``read_hit_rate``).
+
+    Requests without a next word cannot be evaluated; copies of a request are
+    identical, so they are dropped before the de-duplication state sees them.
+    """
+    typed = requests.filter(F.col("next_word").isNotNull())
+    keyed = with_lookup_prefix(
+        distinct_request_stream(typed, delay).select(
+            "request_id", "received_time", "context", "next_word", "lang"
+        )
+    )
+    log = BatchLog(requests.sparkSession, table, HIT_COUNTS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if log.done(batch_id):
+            return
+        # The context cut and the write both read the batch: keep it cached
+        # so the de-duplication state is applied once.
+        batch.persist()
+        try:
+            log.append(batch_hit_counts(batch, suggestions, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = keyed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def running_hit_rate(counts: DataFrame) -> DataFrame:
+    """``lang, batch_id, received_through, n_eval, hits_at_1, hits_at_3,
+    hit_rate_at_1, hit_rate_at_3``: totals per language up to and including
+    each micro-batch that evaluated some of its requests.
+
+    ``counts`` holds one row per batch and language, so the window orders a
+    language's batches, never its requests.
+    """
+    upto = (
+        Window.partitionBy("lang")
+        .orderBy("batch_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = counts.select(
+        "lang",
+        "batch_id",
+        F.max("received_through").over(upto).alias("received_through"),
+        *(F.sum(c).over(upto).cast("bigint").alias(c) for c in ("n_eval", "hits_at_1", "hits_at_3")),
+    )
+    return totals.withColumn(
+        "hit_rate_at_1", (F.col("hits_at_1") / F.col("n_eval")).cast("double")
+    ).withColumn("hit_rate_at_3", (F.col("hits_at_3") / F.col("n_eval")).cast("double"))
+
+
+def read_hit_rate(spark: SparkSession, table: str) -> DataFrame:
+    """The running hit rate of every batch committed so far by
+    ``start_hit_rate``."""
+    return running_hit_rate(BatchLog(spark, table, HIT_COUNTS_SCHEMA).read())
