@@ -36,6 +36,7 @@ PAIRS = {
     "predict_next_word": (jobs.predict_next_word, sql.NEXT_WORD_TOP3),
     "per_fold_estimate": (jobs.per_fold_estimate, sql.PER_FOLD_ESTIMATE),
     "class_probability_table": (jobs.class_probability_table, sql.CLASS_PROBABILITIES),
+    "class_estimate_agreement": (jobs.class_estimate_agreement, sql.CLASS_ESTIMATE_AGREEMENT),
     "resume_model_build": (jobs.resume_model_build, sql.MODEL_FROM_RECORDS),
     "write_model_text": (jobs.write_model_text, sql.MODEL_TEXT_LINES),
     "convert_lines_to_records": (jobs.convert_lines_to_records, sql.CONVERTED_LINES),

@@ -145,6 +145,31 @@ def class_probability_table(
     )
 
 
+def class_estimate_agreement(complete_stats: DataFrame) -> DataFrame:
+    """How far the two halves of the split agree, per complete class ``r``.
+
+    ``expected_0`` (``tr01 / nr0``) is the mean count in fold 1 of a trigram
+    seen ``r`` times in fold 0, ``expected_1`` (``tr10 / nr1``) the same the
+    other way round, and ``expected_deleted`` (``(tr01 + tr10) / (nr0 + nr1)``)
+    the pooled count the deleted estimate scores with. ``fold_ratio`` is
+    ``expected_0 / expected_1``, null when ``expected_1`` is 0. A narrow
+    projection of the class table (one row per class).
+    """
+    e0 = F.col("tr01") / F.col("nr0")
+    e1 = F.col("tr10") / F.col("nr1")
+    return complete_stats.select(
+        "r",
+        "nr0",
+        "nr1",
+        e0.cast("double").alias("expected_0"),
+        e1.cast("double").alias("expected_1"),
+        ((F.col("tr01") + F.col("tr10")) / (F.col("nr0") + F.col("nr1")))
+        .cast("double")
+        .alias("expected_deleted"),
+        F.when(F.col("tr10") != 0, e0 / e1).cast("double").alias("fold_ratio"),
+    )
+
+
 def unscored_trigrams(
     counts: DataFrame, stats: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_CLASSES
 ) -> DataFrame:

@@ -211,6 +211,12 @@ def class_probability_table(spark: SparkSession, root: str) -> DataFrame:
     return scoring.class_probability_table(build.complete, build.total, build.counts)
 
 
+def class_estimate_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per complete class, the held-out count each fold predicts for the
+    other and the pooled count the model uses."""
+    return scoring.class_estimate_agreement(_records_build(spark, root).complete)
+
+
 def write_sharded_model(spark: SparkSession, root: str) -> DataFrame:
     """The model in four shards, each context in one shard."""
     return model.shard_model(_records_build(spark, root).model, 4)

@@ -187,6 +187,13 @@ SELECT s.r, nr0, nr1, tr01, tr10, (tr01 + tr10) / (n_total::DOUBLE * (nr0 + nr1)
 FROM stats s LEFT JOIN per_total p ON p.r = s.r, total
 WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL AND n_total <> 0"""
 
+CLASS_ESTIMATE_AGREEMENT = _chain(RECORDS_OF_CORPUS_TABLE) + """
+SELECT r, nr0, nr1, tr01 / nr0 AS expected_0, tr10 / nr1 AS expected_1,
+       (tr01 + tr10) / (nr0 + nr1) AS expected_deleted,
+       CASE WHEN tr10 <> 0 THEN (tr01 / nr0) / (tr10 / nr1) END AS fold_ratio
+FROM stats
+WHERE nr0 IS NOT NULL AND nr1 IS NOT NULL"""
+
 MODEL_FROM_LINES_RESUMED = MODEL_FROM_RECORDS
 
 CONVERTED_LINES = f"""
