@@ -155,3 +155,31 @@ def test_running_hit_rate_ends_at_the_batch_rate(spark, odd):
     start_hit_rate(stream, jobs.suggestions(spark, odd), f"{work}/rate",
                    f"{work}/rate-ckpt").awaitTermination()
     assert read_hit_rate(spark, f"{work}/rate").count() == len(running)
+
+
+def test_running_hit_rate_per_language(spark):
+    from datetime import datetime
+
+    from trigrove.streaming.requests import HIT_COUNTS_SCHEMA, running_hit_rate
+
+    t = [datetime(2026, 1, d) for d in (1, 2, 3)]
+    # Batch counts with a null language and a language absent from batch 1.
+    counts = spark.createDataFrame(
+        [
+            (0, "he", t[0], 4, 1, 2),
+            (0, None, t[0], 2, 0, 1),
+            (1, None, t[1], 3, 3, 3),
+            (2, "he", t[2], 1, 1, 1),
+            (2, None, t[1], 5, 0, 0),
+        ],
+        HIT_COUNTS_SCHEMA,
+    )
+    got = {(r["lang"], r["batch_id"]): r for r in running_hit_rate(counts).collect()}
+    assert set(got) == {("he", 0), ("he", 2), (None, 0), (None, 1), (None, 2)}
+    he = got[("he", 2)]
+    assert (he["n_eval"], he["hits_at_1"], he["hits_at_3"]) == (5, 2, 3)
+    assert he["hit_rate_at_3"] == 3 / 5 and he["received_through"] == t[2]
+    last = got[(None, 2)]
+    assert (last["n_eval"], last["hits_at_1"], last["hits_at_3"]) == (10, 3, 4)
+    # The latest received time never goes back, even when a batch's is older.
+    assert last["received_through"] == t[1]
