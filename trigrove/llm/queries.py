@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.llm import archive, exact_dedup, language, mixing, packing, quality, toxicity, vector_search
+from trigrove.llm import archive, exact_dedup, language, mixing, near_dedup, packing, quality, toxicity, vector_search
 from trigrove.sources.tables import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -82,3 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels.filter(~held_out).select("doc_id", "toxic"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return near_dedup.near_duplicates(load_table(spark, folder, "documents"))
