@@ -22,13 +22,15 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from trigrove.llm.columns import without
 from trigrove.llm.components import connected_components
-from trigrove.session import materialize
+from trigrove.session import materialize, materialize_counted
 
 WORDS = 5
 PERCENT = 75
@@ -41,6 +43,7 @@ TOKEN_BITS, REST_BYTES = 54, 6
 BUCKET_SHINGLES = 2_000_000
 # Bytes and texts that are shingled at a time; a text's number takes 10 bits.
 BATCH_BYTES, BATCH_TEXTS = 1_000_000, 1_000
+PARITY_BINS = 1024
 
 _random = np.random.default_rng(5)
 _BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -203,41 +206,84 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _prefix_lists(prefixed: DataFrame) -> DataFrame:
+    """The groups that have each prefix shingle: ``gid`` and ``shingle``. Shingles of one
+    text alone pair nothing, and of those with the same groups one is kept."""
+    lists = materialize(prefixed.select("gid", "texts", F.explode("prefix").alias("shingle")), "prefix-lists")
+    named = [F.bit_xor(F.xxhash64(F.lit(seed), "gid")).alias(f"x{seed}") for seed in (1, 2)]
+    alike = lists.groupBy("shingle").agg(F.sum("texts").alias("c"), *named).filter("c > 1")
+    kept = alike.groupBy("c", "x1", "x2").agg(F.min("shingle").alias("shingle"))
+    return materialize(lists.join(kept.select("shingle"), "shingle").select("gid", "shingle"), "distinct-lists")
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _parities(sets: pd.Series) -> pd.Series:
+    """For each set, whether an odd number of shingles falls into each of 1024 bins.
+    Two sets differ in at least as many shingles as their parities do in bins."""
+    odd = [np.bincount(np.asarray(s, np.int64) % PARITY_BINS, minlength=PARITY_BINS) % 2 for s in sets]
+    return pd.Series([np.packbits(o).view(np.int64) for o in odd])
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets x and y can be similar, by what they differ in for certain: the
+    shingles that no other text has (``own``), and bins of different parity."""
+    bins = F.zip_with("bins_x", "bins_y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.col("own_x") + F.col("own_y") + F.aggregate(bins, F.lit(0), lambda a, b: a + b)
+    return apart * (100 + percent) <= (F.col("n_x") + F.col("n_y")) * (100 - percent)
+
+
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the ``component`` that ``links`` put them in, and ``who``: the
+    smallest member of their group in that component."""
+    parts = connected_components(links)
+    placed = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = materialize(placed, "placed-members")
+    who = placed.groupBy("gid", "component").agg(F.min("id").alias("who"))
+    return materialize(placed.join(who, ["gid", "component"]), "placed-members")
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect the same texts as all links do."""
     prefix = F.slice("shingles", 1, F.size("shingles") - _needed(F.col("n"), percent) + 1)
     prefixed = sets.select("id", "n", prefix.alias("prefix"))
-    key = [F.col("n"), F.xxhash64("prefix").alias("h"), F.hash("prefix").alias("g")]
-    named = prefixed.select("id", *key)
-    groups = named.groupBy("n", "h", "g").agg(F.min("id").alias("gid"))
-    members = materialize(named.join(groups, ["n", "h", "g"]).select("id", "gid", "n"), "prefix-groups")
-    firsts = members.filter("id = gid").select(F.col("gid"), F.col("gid").alias("id"))
-    lists = materialize(
-        prefixed.join(firsts, "id").select("gid", "n", F.explode("prefix").alias("shingle")), "prefix-lists"
-    )
-
-    # First every group meets a few others per shingle, and members their group's first.
-    turn = F.struct(F.xxhash64("gid", F.pmod("shingle", F.lit(MEETINGS))).alias("h"), F.col("gid").alias("met"), F.col("n").alias("m"))
-    met = lists.groupBy("shingle").agg(F.min(turn).alias("t"), F.count(F.lit(1)).alias("c")).filter("c > 1")
-    met = lists.join(met.select("shingle", "t.met", "t.m"), "shingle").filter(
-        (F.col("gid") != F.col("met")) & _similar_size(F.col("n"), F.col("m"), percent)
+    named = prefixed.select("id", "n", F.xxhash64("prefix").alias("h"), F.hash("prefix").alias("g"))
+    groups = named.groupBy("n", "h", "g").agg(F.min("id").alias("gid"), F.count(F.lit(1)).alias("texts"))
+    members = materialize(named.join(groups, ["n", "h", "g"]).select("id", "gid", "n", "texts"), "prefix-groups")
+    firsts = members.filter("id = gid").select("gid", "texts", F.col("gid").alias("id"))
+    lists = _prefix_lists(prefixed.join(firsts, "id"))
+
+    # Members meet the first of their group. Then groups meet a few others per
+    # shingle, as long as that connects many of them.
+    links = materialize(_verified(members.filter("id != gid").select(*_ordered("id", "gid")), sets, percent), "links")
+    placed, turn = _placed(members, links), 0
+    while True:
+        turn += 1
+        parts = placed.select("gid", "component", "who", "n").distinct()
+        subgroups = materialize(lists.join(parts, "gid"), "subgroups")
+        order = F.xxhash64(F.lit(turn), "who", F.pmod("shingle", F.lit(MEETINGS)))
+        first = F.struct(order.alias("h"), F.col("who").alias("met"), F.col("component").alias("other"), F.col("n").alias("m"))
+        met = subgroups.groupBy("shingle").agg(F.min(first).alias("t")).select("shingle", "t.met", "t.other", "t.m")
+        met = subgroups.join(met, "shingle").filter(
+            (F.col("component") != F.col("other")) & _similar_size(F.col("n"), F.col("m"), percent)
+        )
+        found, new = materialize_counted(_verified(met.select(*_ordered("who", "met")).distinct(), sets, percent), "links")
+        links = links.union(found)
+        if not new:
+            break
+        placed = _placed(members, links)
+        if new * MEETINGS < placed.select("component").distinct().count():
+            break
+
+    # All pairs of members that share a shingle, if they aren't connected yet.
+    sketch = sets.select("id", (F.col("n") - F.size("shingles")).alias("own"), _parities("shingles").alias("bins"))
+    listed = materialize(lists.join(placed.join(sketch, "id"), "gid"), "member-lists")
+    x, y = (
+        listed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "own", "bins")])
+        for side in "xy"
     )
-    own = members.filter("id != gid").select(*_ordered("id", "gid"))
-    first = materialize(_verified(met.select(*_ordered("gid", "met")).distinct().union(own), sets, percent), "first-links")
-
-    # Then all pairs of groups, but only between members that aren't connected yet.
-    parts = connected_components(first)
-    placed = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = materialize(placed, "placed-members")
-    subgroups = lists.join(placed.select("gid", "component").distinct(), "gid")
-    x, y = (subgroups.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("gid", "component", "n")]) for s in "xy")
     apart = (F.col("component_x") < F.col("component_y")) & _similar_size(F.col("n_x"), F.col("n_y"), percent)
-    pairs = x.join(y, "shingle").filter(apart).select("gid_x", "component_x", "gid_y", "component_y").distinct()
-    for side, name in (("x", "a"), ("y", "b")):
-        of = placed.select(F.col("id").alias(name), F.col("gid").alias(f"gid_{side}"), F.col("component").alias(f"component_{side}"))
-        pairs = pairs.join(of, [f"gid_{side}", f"component_{side}"])
-    rest = _verified(pairs.select(*_ordered("a", "b")), sets, percent)
-    return first.union(rest)
+    pairs = x.join(y, (x["shingle"] == y["shingle"]) & apart & _may_link(percent))
+    return links.union(_verified(pairs.select(*_ordered("id_x", "id_y")).distinct(), sets, percent))
 
 
 def near_duplicates(
