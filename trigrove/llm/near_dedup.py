@@ -252,13 +252,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     firsts = members.filter("id = gid").select("gid", "texts", F.col("gid").alias("id"))
     lists = _prefix_lists(prefixed.join(firsts, "id"))
 
-    # Members meet the first of their group. Then groups meet a few others per
+    # Members meet the first of their group, and groups meet a few others per
     # shingle, as long as that connects many of them.
-    links = materialize(_verified(members.filter("id != gid").select(*_ordered("id", "gid")), sets, percent), "links")
-    placed, turn = _placed(members, links), 0
+    own = members.filter("id != gid").select(*_ordered("id", "gid"))
+    parts, links, turn = firsts.join(members, ["id", "gid"]).select("gid", F.col("id").alias("component"), F.col("id").alias("who"), "n"), None, 0
     while True:
         turn += 1
-        parts = placed.select("gid", "component", "who", "n").distinct()
         subgroups = materialize(lists.join(parts, "gid"), "subgroups")
         order = F.xxhash64(F.lit(turn), "who", F.pmod("shingle", F.lit(MEETINGS)))
         first = F.struct(order.alias("h"), F.col("who").alias("met"), F.col("component").alias("other"), F.col("n").alias("m"))
@@ -266,12 +265,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         met = subgroups.join(met, "shingle").filter(
             (F.col("component") != F.col("other")) & _similar_size(F.col("n"), F.col("m"), percent)
         )
-        found, new = materialize_counted(_verified(met.select(*_ordered("who", "met")).distinct(), sets, percent), "links")
-        links = links.union(found)
-        if not new:
-            break
-        placed = _placed(members, links)
-        if new * MEETINGS < placed.select("component").distinct().count():
+        pairs = met.select(*_ordered("who", "met")).distinct()
+        found, new = materialize_counted(_verified(pairs.union(own) if turn == 1 else pairs, sets, percent), "links")
+        links = links.union(found) if links else found
+        placed = _placed(members, links) if new or turn == 1 else placed
+        parts = placed.select("gid", "component", "who", "n").distinct()
+        if new * 8 < placed.select("component").distinct().count():
             break
 
     # All pairs of members that share a shingle, if they aren't connected yet.
