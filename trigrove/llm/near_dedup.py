@@ -270,7 +270,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         links = links.union(found) if links else found
         placed = _placed(members, links) if new or turn == 1 else placed
         parts = placed.select("gid", "component", "who", "n").distinct()
-        if new * 8 < placed.select("component").distinct().count():
+        if new * 8 <= placed.select("component").distinct().count():
             break
 
     # All pairs of members that share a shingle, if they aren't connected yet.

@@ -89,6 +89,8 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     unlabelled texts there over that of trusted texts is the prior; of all cuts,
     the one with the lowest upper bound is taken.
     """
+    order = np.random.default_rng(1).permutation
+    trusted, unlabelled = trusted[order(len(trusted))], unlabelled[order(len(unlabelled))]
     fit_t, held_t, fit_u, held_u = trusted[::2], trusted[1::2], unlabelled[::2], unlabelled[1::2]
 
     def slope(at: np.ndarray) -> np.ndarray:
