@@ -25,7 +25,7 @@ from trigrove.plans.maintenance import (
 )
 from trigrove.plans.runner import read_model_text
 from trigrove.sources import tables
-from trigrove.sources.published import read_published
+from trigrove.sources.published import append_batch, read_batches, read_published
 from trigrove.sources.text import (
     class_stat_lines,
     count_lines,
@@ -156,3 +156,17 @@ def test_stage_tables_read_back(spark, small):
     back = read_table(spark, path, "joined")
     assert rows_of(back) == rows_of(joined.select("ngram", "nr0", "nr1", "tr01", "tr10"))
     assert back.filter(F.col("ngram").isNull()).count() == 0
+
+
+def test_delivery_survives_a_stop_between_its_writes(spark):
+    lines = spark.createDataFrame(
+        [(1, 0, "a b c\t2000\t5"), (1, 20, "a b d\t2000\tx")], "shard_id long, byte_offset long, value string"
+    )
+    folder = tempfile.mkdtemp(prefix="trigrove-delivery-")
+    counts, quarantine = f"{folder}/counts", f"{folder}/quarantine"
+    # A first run that set the unusable lines aside and was stopped there.
+    append_batch(quarantine_lines(lines), quarantine, 1)
+    for delivery in (1, 1, 2):
+        stored = apply_delivery(spark, lines, delivery, counts, quarantine)
+    assert [(r["ngram"], r["c0"] + r["c1"]) for r in stored.collect()] == [("a b c", 10)]
+    assert read_batches(spark, quarantine).count() == 2

@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from trigrove.operators.counting import corpus_total
 from trigrove.plans import jobs
 from trigrove.plans.build import count_trigrams
@@ -58,3 +60,19 @@ def test_report_total_matches_counts(spark, odd):
     records = tables.corpus_records(spark, odd)
     report = run_model_build(spark, records, out)
     assert report.n_total == corpus_total(count_trigrams(records)).first()["n_total"]
+
+
+def test_folder_refuses_another_job(spark, small, odd):
+    records = tables.corpus_records(spark, small)
+    out = tempfile.mkdtemp(prefix="trigrove-kb-")
+    first = run_model_build(spark, records, out)
+    assert run_model_build(spark, records, out).model_path == first.model_path
+    with pytest.raises(ValueError, match="another seed"):
+        run_model_build(spark, records, out, seed=7)
+    with pytest.raises(ValueError, match="another error mode"):
+        run_model_build(spark, records, out, on_bad_count="raise")
+    with pytest.raises(ValueError, match="another input"):
+        run_model_build(spark, tables.corpus_records(spark, odd), out)
+    empty = spark.createDataFrame([], records.schema)
+    with pytest.raises(ValueError, match="another input"):
+        run_model_build(spark, empty, out)

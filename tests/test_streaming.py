@@ -183,3 +183,14 @@ def test_running_hit_rate_per_language(spark):
     assert (last["n_eval"], last["hits_at_1"], last["hits_at_3"]) == (10, 3, 4)
     # The latest received time never goes back, even when a batch's is older.
     assert last["received_through"] == t[1]
+
+
+def test_replay_publishes_the_model_a_stopped_batch_left_out(spark, odd):
+    lines = tables.corpus_lines(spark, odd)
+    out = tempfile.mkdtemp(prefix="trigrove-replay-")
+    # Recorded, but stopped before the model was published.
+    CorpusStream(spark, out).process_batch(lines, 0)
+    stream = CorpusStream(spark, out, refresh_model=True)
+    assert stream.published_model() is None
+    stream.process_batch(lines, 0)
+    assert rows_of(stream.published_model()) == rows_of(jobs.build_model_from_lines(spark, odd))

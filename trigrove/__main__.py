@@ -36,7 +36,8 @@ def _build(args: argparse.Namespace) -> None:
         else:
             docs = tables.documents(spark, args.tables).select("doc_id", "text")
             records = document_occurrences(docs)
-        report = run_model_build(spark, records, args.output, args.seed)
+        on_bad_count = "raise" if args.strict else "skip"
+        report = run_model_build(spark, records, args.output, args.seed, on_bad_count)
     print(f"N={report.n_total} model={report.model_path} reused={','.join(report.reused)}")
 
 

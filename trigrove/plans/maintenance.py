@@ -79,12 +79,14 @@ def apply_delivery(
 
     The stored counts and the delivery's counts are both one row per trigram;
     their union is reduced once by trigram, and the sum equals counting both
-    sources together. Each delivery id is recorded in the quarantine log when
-    it is applied, and a delivery already recorded is not applied again.
+    sources together. The commit of the new counts names the delivery, so it is
+    applied once, however often a stopped run is repeated. Its unusable lines are a
+    batch of ``quarantine_table``; ``read_batches`` reads those of all deliveries.
     """
-    if batch_committed(spark, quarantine_table, delivery_id):
+    if batch_committed(spark, counts_table, delivery_id):
         return read_published(spark, counts_table)
-    append_batch(quarantine_lines(lines), quarantine_table, delivery_id)
+    if not batch_committed(spark, quarantine_table, delivery_id):
+        append_batch(quarantine_lines(lines), quarantine_table, delivery_id)
     delta = count_trigrams(parse_records(lines), seed)
     stored = read_published(spark, counts_table)
     merged = delta if stored is None else stored.unionByName(delta)

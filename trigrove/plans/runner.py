@@ -17,11 +17,14 @@ arguments: committed stages are reused as they are, and a stage stopped
 mid-write is redone into a fresh version folder, never appended to. The
 uncommitted folder of the stopped attempt is left for the operator to remove;
 no reader ever opens it. Nothing is ever written over: every version goes to a
-new folder.
+new folder. The folder belongs to one job: its seed, error mode and input are
+recorded first, and a run with other ones is refused.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,7 @@ from trigrove.operators.counting import corpus_total
 from trigrove.operators.model import model_order, split_prefix
 from trigrove.operators.scoring import score_by_class, scored_classes
 from trigrove.plans.build import count_trigrams
-from trigrove.sources.published import latest_commit, publish, read_published
+from trigrove.sources.published import commit_version, latest_commit, publish, read_published
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,27 @@ def _stage(spark: SparkSession, path: str, make) -> tuple[DataFrame, str, bool]:
     return read_published(spark, path), "", False
 
 
+def _input_identity(records: DataFrame) -> str:
+    """The files that ``records`` reads, or a hash of its rows if it reads none."""
+    files = sorted(records.inputFiles())
+    if files:
+        return hashlib.sha256("\n".join(files).encode()).hexdigest()
+    rows = records.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*records.columns))).first()
+    return f"{rows[0]} rows, {rows[1]}"
+
+
+def _claim(spark: SparkSession, path: str, job: dict[str, str]) -> None:
+    """Record ``job`` at ``path``, or raise if another one is recorded there."""
+    commit = latest_commit(spark, path)
+    if commit is None:
+        commit_version(spark, path, "job", json.dumps(job, sort_keys=True))
+        return
+    stored = json.loads(commit["info"])
+    changed = sorted(k for k in job if stored.get(k) != job[k])
+    if changed:
+        raise ValueError(f"{path} belongs to a build with another {', '.join(changed)}; choose a new output folder")
+
+
 def run_model_build(
     spark: SparkSession,
     records: DataFrame,
@@ -62,8 +86,14 @@ def run_model_build(
     on_bad_count: str = "skip",
 ) -> BuildReport:
     """Build the model of ``records`` (``ngram, unit, occurrences``) into
-    ``output``, reusing stages a stopped run of the same job completed."""
+    ``output``, reusing stages a stopped run of the same job completed.
+
+    Raises ``ValueError`` if ``output`` holds stages of another seed, error mode or
+    input."""
     out = output.rstrip("/")
+    _claim(
+        spark, f"{out}/job", {"seed": str(seed), "error mode": on_bad_count, "input": _input_identity(records)}
+    )
     reused = []
 
     counts, _, again = _stage(

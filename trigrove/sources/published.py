@@ -93,7 +93,9 @@ def committed_batches(spark: SparkSession, path: str) -> DataFrame | None:
     commits = _commits(spark, path)
     if commits is None:
         return None
-    latest = commits.groupBy(F.col("info").cast("long").alias("batch_id")).agg(
+    # Commits that name no batch, such as the first load of a table, don't count.
+    named = commits.withColumn("batch_id", F.expr("try_cast(info as bigint)")).filter("batch_id is not null")
+    latest = named.groupBy("batch_id").agg(
         F.max(F.struct("seq", "version")).alias("c")
     )
     return latest.select("batch_id", F.col("c.version").alias("version"))
@@ -110,6 +112,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     publish(df, path, info=str(int(batch_id)))
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of every committed batch, or None before the first."""
+    batches = committed_batches(spark, path)
+    folders = [f"{path}/{r['version']}" for r in batches.collect()] if batches is not None else []
+    return spark.read.parquet(*folders) if folders else None
+
+
 class BatchLog:
     """Output of a stream written one micro-batch at a time, exactly once.
 

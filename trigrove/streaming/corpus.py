@@ -35,7 +35,7 @@ from trigrove.operators.classes import STAT_NAMES
 from trigrove.operators.counting import corpus_total
 from trigrove.operators.records import parse_records, quarantine_lines
 from trigrove.plans.build import build_from_counts, count_trigrams
-from trigrove.sources.published import publish, read_published, write_version
+from trigrove.sources.published import latest_commit, publish, read_published, write_version
 
 LINES_SCHEMA = "shard_id bigint, byte_offset bigint, value string"
 COUNTS_SCHEMA = "ngram string, c0 bigint, c1 bigint"
@@ -171,6 +171,7 @@ class CorpusStream:
         """Fold one micro-batch of raw lines into the logs."""
         records = self._records()
         if any(r["batch_id"] == batch_id and not r["base"] for r in records):
+            self._refresh(batch_id)
             return
         earlier = [r for r in records if r["batch_id"] < batch_id]
         batch = lines.select("shard_id", "byte_offset", "value")
@@ -198,8 +199,16 @@ class CorpusStream:
         done = sum(1 for r in records if not r["base"]) + 1
         if self.compact_every and done % self.compact_every == 0:
             self.compact()
-        if self.refresh_model:
-            publish(self.model_of_counts(), f"{self._out}/model")
+        self._refresh(batch_id)
+
+    def _refresh(self, batch_id: int) -> None:
+        """Publish the model as of ``batch_id``, unless that or a later one is out. A
+        run stopped before this step makes up for it when the batch is replayed."""
+        if not self.refresh_model:
+            return
+        newest = latest_commit(self.spark, f"{self._out}/model")
+        if newest is None or int(newest["info"] or -1) < batch_id:
+            publish(self.model_of_counts(), f"{self._out}/model", info=str(int(batch_id)))
 
     def start(
         self, lines: DataFrame, checkpoint: str, available_now: bool = True
