@@ -191,7 +191,7 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 def _fit(rows: list[tuple[np.ndarray, np.ndarray, int]], toxic: np.ndarray, weight: np.ndarray):
     """Chooses the grams that differ most between classes, then logistic regression."""
-    gram, text, n = (np.concatenate(x) for x in zip(*[(g, np.full(len(g), i), c) for i, (g, c, _) in enumerate(rows)], strict=True))
+    gram, text, n = (np.concatenate(x) for x in zip(*[(g, np.full(len(g), i, np.int32), c) for i, (g, c, _) in enumerate(rows)], strict=True))
     found, place = np.unique(gram, return_inverse=True)
     strength = np.zeros(len(found))
     share = toxic.mean()
@@ -253,7 +253,7 @@ def learn_toxicity(
     toxic = np.array([r["is_toxic"] for r in found], float)
     if toxic.min(initial=1) == toxic.max(initial=0):
         return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), 0.0, -12.0)
-    texts = [(np.frombuffer(r["grams"], np.uint32).astype(np.int64), np.frombuffer(r["n"], np.uint8), r["words"]) for r in found]
+    texts = [(np.frombuffer(r["grams"], np.uint32), np.frombuffer(r["n"], np.uint8), r["words"]) for r in found]
     grams, at = _fit(texts, toxic, np.where(toxic == 1, 1 / kept[1], 1 / kept[0]))
     return ToxicityModel(characters, grams, at[:-2], float(at[-2]), float(at[-1]))
 
