@@ -25,15 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = F.struct(F.xxhash64(F.lit(seed), "v").alias("h"), F.col("v").alias("to"))
         moves = edges.groupBy("u").agg(F.min(F.least(own, near)).alias("best"))
         moves = materialize(moves.select("u", F.col("best.to").alias("to")), "moves")
-        places = places.join(moves, places["place"] == moves["u"], "left").select(
-            "id", F.coalesce("to", "place").alias("place")
-        )
+        moved = places.join(moves, places["place"] == moves["u"], "left")
+        # Stored each round: a chain of joins over many rounds would be too deep a plan.
+        places = materialize(moved.select("id", F.coalesce("to", "place").alias("place")), "places")
         to_u = moves.select("u", F.col("to").alias("new_u"))
         to_v = moves.select(F.col("u").alias("v"), F.col("to").alias("new_v"))
         moved = edges.join(to_u, "u").join(to_v, "v").filter("new_u != new_v")
         edges, left = materialize_counted(
             moved.select(F.col("new_u").alias("u"), F.col("new_v").alias("v")).distinct(), "edges"
         )
-    places = materialize(places, "places")
     smallest = places.groupBy("place").agg(F.min("id").alias("component"))
     return places.join(smallest, "place").select("id", "component")
