@@ -21,6 +21,7 @@ from trigrove.streaming.requests import (
     read_hit_rate,
     start_hit_rate,
     start_prediction_answers,
+    read_requests,
     start_request_dedup,
 )
 from trigrove.streaming.sinks import read_sink
@@ -104,7 +105,7 @@ def test_request_streams(spark, odd):
     stream = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
         f"{work}/landing")
     start_request_dedup(stream, f"{work}/dedup", f"{work}/dedup-ckpt").awaitTermination()
-    assert rows_of(read_sink(spark, f"{work}/dedup", REQUESTS_SCHEMA)) == rows_of(
+    assert rows_of(read_requests(spark, f"{work}/dedup")) == rows_of(
         requests.dropDuplicates(["request_id"]))
     start_prediction_answers(stream, jobs.suggestions(spark, odd), f"{work}/answers",
                              f"{work}/answers-ckpt").awaitTermination()
@@ -194,3 +195,19 @@ def test_replay_publishes_the_model_a_stopped_batch_left_out(spark, odd):
     assert stream.published_model() is None
     stream.process_batch(lines, 0)
     assert rows_of(stream.published_model()) == rows_of(jobs.build_model_from_lines(spark, odd))
+
+
+def test_late_requests_are_answered_once(spark):
+    """Requests made up for the test: the last two files arrive months after newer
+    ones, with a new request and a copy of an answered one."""
+    work = tempfile.mkdtemp(prefix="trigrove-late-")
+    suggestions = spark.createDataFrame([("a b", ["c"])], "prefix string, suggestions array<string>")
+    files = ([(1, "2026-01-01"), (1, "2026-01-01")], [(2, "2026-06-01")], [(3, "2026-02-01")], [(1, "2026-01-01")])
+    for rows in files:
+        landed = spark.createDataFrame(rows, "request_id long, day string").selectExpr(
+            "request_id", "1L as device_id", "cast(day as timestamp) as event_time",
+            "cast(day as timestamp) as received_time", "'a b' as context", "'c' as next_word", "'en' as lang")
+        landed.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        stream = spark.readStream.schema(REQUESTS_SCHEMA).parquet(f"{work}/landing")
+        start_prediction_answers(stream, suggestions, f"{work}/answers", f"{work}/ckpt").awaitTermination()
+    assert rows_of(read_answers(spark, f"{work}/answers")) == [(1, ("c",)), (2, ("c",)), (3, ("c",))]

@@ -156,11 +156,13 @@ class BatchLog:
             f"{self.path}/_batches/{int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
         )
 
-    def read(self) -> DataFrame:
-        """Every recorded batch's rows (one version per batch id)."""
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Every recorded batch's rows (one version per batch id), or only those
+        of ``batch_id``."""
         latest = {}
         for r in self._records():
-            latest[r["batch_id"]] = r["version"]
+            if batch_id is None or r["batch_id"] == batch_id:
+                latest[r["batch_id"]] = r["version"]
         if not latest:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(

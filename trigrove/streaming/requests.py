@@ -1,15 +1,17 @@
 """Next-word requests as a stream: de-duplication, answers and the running
 hit rate of the answers.
 
-Requests arrive in the order they were received; a client may deliver a
-request twice, and the copies are identical, received time included. Keying the
-de-duplication on the request and its received time lets the watermark on the
-received time retire the state of old requests, so the state stays bounded by
-the watermark delay instead of growing with every request ever seen.
+A client may deliver a request twice, and the copies are identical, received time
+included. Each micro-batch is compared with a log of the requests seen before. Only
+log files that reach the batch's oldest received time are read, which are the newest
+few while requests arrive in order. A request that arrives weeks late is compared
+with more of the log instead of being dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,33 +19,57 @@ from pyspark.sql.streaming import StreamingQuery
 from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS, bounded_broadcast
 from trigrove.operators.serving import hit_counts, with_lookup_prefix
 from trigrove.sources.published import BatchLog
-from trigrove.streaming.sinks import append_to_parquet
 
 REQUESTS_SCHEMA = (
     "request_id bigint, device_id bigint, event_time timestamp, received_time timestamp, "
     "context string, next_word string, lang string"
 )
 
-# How far behind the newest received time a copy may still arrive.
-DEFAULT_DELAY = "4 days"
+# What the jobs on answers keep of a request.
+ASKED_SCHEMA = "request_id bigint, received_time timestamp, context string"
+TYPED_SCHEMA = f"{ASKED_SCHEMA}, next_word string, lang string"
 
 
-def distinct_request_stream(requests: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each request once, emitted as soon as its first copy arrives."""
-    return requests.withWatermark("received_time", delay).dropDuplicates(
-        ["request_id", "received_time"]
-    )
+def take_new_requests(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The requests of a micro-batch that no earlier batch had, each once.
+
+    They are stored in ``log`` first, so a replayed batch gives the same rows.
+    """
+    if not log.done(batch_id):
+        oldest = batch.agg(F.unix_micros(F.min("received_time"))).first()[0]
+        known = F.col("received_time").isNull()
+        if oldest is not None:
+            known = known | (F.col("received_time") >= F.timestamp_micros(F.lit(oldest)))
+        seen = log.read().filter(known).select("request_id")
+        log.append(batch.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti"), batch_id)
+    return log.read(batch_id)
+
+
+def _start(
+    requests: DataFrame, process: Callable[[DataFrame, int], object], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_request_dedup(
-    requests: DataFrame,
-    table: str,
-    checkpoint: str,
-    delay: str = DEFAULT_DELAY,
-    available_now: bool = True,
+    requests: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each distinct request, columns unchanged, to ``table``."""
-    return append_to_parquet(distinct_request_stream(requests, delay), table, checkpoint, available_now)
+    """Append each distinct request, columns unchanged, to the batch log ``table``
+    (read it with ``read_requests``)."""
+    log = BatchLog(requests.sparkSession, table, REQUESTS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        take_new_requests(log, batch, batch_id)
+
+    return _start(requests, process, checkpoint, available_now)
+
+
+def read_requests(spark: SparkSession, table: str) -> DataFrame:
+    """Every request committed so far by ``start_request_dedup``."""
+    return BatchLog(spark, table, REQUESTS_SCHEMA).read()
 
 
 ANSWERS_SCHEMA = "request_id bigint, suggestions array<string>"
@@ -75,7 +101,6 @@ def start_prediction_answers(
     suggestions: DataFrame,
     table: str,
     checkpoint: str,
-    delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Answer each distinct request once, appending to the batch log ``table``
@@ -84,26 +109,16 @@ def start_prediction_answers(
     ``suggestions`` (``prefix, suggestions``) is a static table built in
     batch. An unknown context or one of under two words gets an empty array.
     """
-    keyed = with_lookup_prefix(
-        distinct_request_stream(requests, delay).select("request_id", "received_time", "context")
-    )
+    asked = requests.select("request_id", "received_time", "context")
+    seen = BatchLog(requests.sparkSession, f"{table}/_requests", ASKED_SCHEMA)
     log = BatchLog(requests.sparkSession, table, ANSWERS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        # Two actions read the batch (the context count, the write): keep it
-        # cached so the de-duplication state is applied once.
-        batch.persist()
-        try:
-            log.append(answer_batch(batch, suggestions), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = keyed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        if not log.done(batch_id):
+            new = with_lookup_prefix(take_new_requests(seen, batch, batch_id))
+            log.append(answer_batch(new, suggestions), batch_id)
+
+    return _start(asked, process, checkpoint, available_now)
 
 
 def read_answers(spark: SparkSession, table: str) -> DataFrame:
@@ -135,7 +150,6 @@ def start_hit_rate(
     suggestions: DataFrame,
     table: str,
     checkpoint: str,
-    delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count, per micro-batch and language, the distinct requests with a typed
@@ -143,31 +157,20 @@ def start_hit_rate(
     ``table`` (read the running rate with ``read_hit_rate``).
 
     Requests without a next word cannot be evaluated; copies of a request are
-    identical, so they are dropped before the de-duplication state sees them.
+    identical, so they are dropped before the log of requests sees them.
     """
-    typed = requests.filter(F.col("next_word").isNotNull())
-    keyed = with_lookup_prefix(
-        distinct_request_stream(typed, delay).select(
-            "request_id", "received_time", "context", "next_word", "lang"
-        )
+    typed = requests.filter(F.col("next_word").isNotNull()).select(
+        "request_id", "received_time", "context", "next_word", "lang"
     )
+    seen = BatchLog(requests.sparkSession, f"{table}/_requests", TYPED_SCHEMA)
     log = BatchLog(requests.sparkSession, table, HIT_COUNTS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        # The context cut and the write both read the batch: keep it cached
-        # so the de-duplication state is applied once.
-        batch.persist()
-        try:
-            log.append(batch_hit_counts(batch, suggestions, batch_id), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = keyed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        if not log.done(batch_id):
+            new = with_lookup_prefix(take_new_requests(seen, batch, batch_id))
+            log.append(batch_hit_counts(new, suggestions, batch_id), batch_id)
+
+    return _start(typed, process, checkpoint, available_now)
 
 
 def running_hit_rate(counts: DataFrame) -> DataFrame:
