@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from trigrove.functions import java_double_text, java_whole_double_text, trigram_text
 
+# A finite double as Java prints it, and the names of the class statistics.
+_FINITE = r"-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?"
+_STAT = "nr0|nr1|tr01|tr10"
 # A stored class statistic: r, a tab, the statistic's name, a tab, the value as
 # a Java double, and a trailing tab.
-STAGE_STATS_PATTERN = r"^(-?[0-9]+)\t([^\t]*)\t(-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\t$"
+STAGE_STATS_PATTERN = rf"^(-?[0-9]+)\t({_STAT})\t({_FINITE})\t$"
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
@@ -125,13 +128,11 @@ def read_corpus(spark: SparkSession, path: str, layout: str = "sequence") -> Dat
 
 # Layouts of the stored stage tables: the pattern of one line and the typed
 # columns it yields.
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?"
-_DOUBLE = r"-?(?:[0-9]+\.[0-9]+(?:E-?[0-9]+)?|NaN|Infinity)"
 STAGE_LAYOUTS = {
-    "counts": rf"^([^\t]*)\t(-?[0-9]+)\t(-?[0-9]+)$",
+    "counts": r"^([^\t]*)\t(-?[0-9]+)\t(-?[0-9]+)$",
     "stats_long": STAGE_STATS_PATTERN,
-    "joined": rf"^([^\t]*)\t({_NUMBER})\t(nr0|nr1|tr01|tr10)$",
-    "probs": rf"^([^\t]*)\t({_DOUBLE})$",
+    "joined": rf"^([^\t]*)\t({_FINITE})\t({_STAT})$",
+    "probs": rf"^([^\t]*)\t({_FINITE}|NaN|-?Infinity)$",
 }
 
 
