@@ -336,9 +336,7 @@ FROM probs GROUP BY ngram"""
 
 RECORDS_OF_DOCUMENTS_BY_LANGUAGE = """
 tok AS (
-  SELECT doc_id, lang, regexp_extract_all(text, '[^ 	
-
-]+') AS w FROM documents
+  SELECT doc_id, lang, regexp_extract_all(text, '[^ \t\n\r\f]+') AS w FROM documents
 ), grams AS (
   SELECT doc_id, lang, unnest(list_transform(range(1, len(w) - 1),
          lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS ngram
@@ -354,9 +352,7 @@ MODEL_PER_LANGUAGE = _chain(RECORDS_OF_DOCUMENTS_BY_LANGUAGE, by=("lang",)) + (
 _REQUESTS = """, req AS (
   SELECT DISTINCT ON (request_id) request_id, next_word, lang,
          CASE WHEN context IS NULL THEN []::VARCHAR[]
-              ELSE regexp_extract_all(context, '[^ 	
-
-]+') END AS w
+              ELSE regexp_extract_all(context, '[^ \t\n\r\f]+') END AS w
   FROM predict_requests ORDER BY request_id
 ), keyed AS (
   SELECT request_id, next_word, lang, len(w) AS n_words,
