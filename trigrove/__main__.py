@@ -34,7 +34,7 @@ def _build(args: argparse.Namespace) -> None:
         if args.source == "records":
             records = tables.corpus_records(spark, args.tables)
         else:
-            docs = tables.documents(spark, args.tables).select("doc_id", "text")
+            docs = tables.documents(spark, args.tables, args.spread).select("doc_id", "text")
             records = document_occurrences(docs)
         on_bad_count = "raise" if args.strict else "skip"
         report = run_model_build(spark, records, args.output, args.seed, on_bad_count)
@@ -67,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--output", required=True)
     build.add_argument("--seed", type=int, default=DEFAULT_SEED)
     build.add_argument("--strict", action="store_true", help="fail on any unusable count")
+    build.add_argument(
+        "--spread", type=int, help="deal documents out to so many partitions before tokenising"
+    )
     build.set_defaults(run=_build)
 
     stream = sub.add_parser("stream", help="incremental build over arriving line files")

@@ -67,6 +67,13 @@ def corpus_total(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return counts.agg(n_total.alias("n_total"))
 
 
+def records_total(records: DataFrame, occurrences: str = "occurrences") -> DataFrame:
+    """``n_total`` straight from kept records: the same ``N`` as ``corpus_total``
+    of their counts, without grouping them by trigram first."""
+    n_total = F.coalesce(F.sum(F.col(occurrences).cast("bigint")), F.lit(0)).cast("bigint")
+    return records.agg(n_total.alias("n_total"))
+
+
 def trigram_totals(
     records: DataFrame,
     occurrences: str = "match_count",

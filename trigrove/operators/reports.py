@@ -18,10 +18,7 @@ from trigrove.operators.scoring import MAX_BROADCAST_CLASSES
 # registers (about 12 KB for the one global sketch; a standard error of about
 # 0.8%, and far less below ~40,000 distinct values, where the sketch counts
 # linearly). A finer sketch costs more in buffer handling than it gains.
-# Per-context sketches use 0.02 (4 KB each), which keeps many groups
-# affordable.
 DISTINCT_RSD = 0.01
-FANOUT_RSD = 0.02
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # Rank error of the quantile sketch: 1 / accuracy of the population size.
@@ -62,11 +59,15 @@ def approx_count_quantiles(counts: DataFrame, quantiles=QUANTILES) -> DataFrame:
 
 
 def approx_context_fanout(counted_rows: DataFrame) -> DataFrame:
-    """``prefix, n_trigrams_est``: estimated distinct continuations per context,
-    straight from the rows (no distinct pass), one sketch per context."""
-    return counted_rows.groupBy(context_prefix("ngram").alias("prefix")).agg(
-        F.approx_count_distinct("ngram", FANOUT_RSD).cast("double").alias("n_trigrams_est")
-    )
+    """``prefix, n_trigrams_est``: distinct continuations per context.
+
+    Most contexts have one or two, so a sketch for each costs more than
+    counting: trigrams are made distinct, then counted with a partial aggregate.
+    The estimate is therefore exact.
+    """
+    return counted_rows.select("ngram").distinct().groupBy(
+        context_prefix("ngram").alias("prefix")
+    ).agg(F.count(F.lit(1)).cast("double").alias("n_trigrams_est"))
 
 
 def context_fanout(counts: DataFrame, complete_stats: DataFrame) -> DataFrame:

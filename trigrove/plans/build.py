@@ -30,7 +30,12 @@ from trigrove.operators.classes import (
 )
 from trigrove.operators.counting import assign_folds, count_by_fold, filter_trigrams
 from trigrove.operators.model import model_order, sort_model, split_prefix
-from trigrove.operators.scoring import join_class_stats, score_by_class, scored_classes
+from trigrove.operators.scoring import (
+    MAX_BROADCAST_CLASSES,
+    join_class_stats,
+    score_by_class,
+    scored_classes,
+)
 from trigrove.session import materialize, materialize_counted
 from trigrove.sources.text import model_lines
 
@@ -115,24 +120,17 @@ def count_trigrams(
     return count_by_fold(folded, by=by)
 
 
-def count_variants(
-    records: DataFrame,
-    variants: list[tuple[int, int, Column | None]],
-    name: str = "variant",
-) -> DataFrame:
-    """``name, ngram, c0, c1`` for several variants of one corpus, from one
-    aggregate.
-
-    Each variant is ``(value, seed, include)``: its own split seed and an
-    optional row filter. Instead of copying every record once per variant, one
-    row per trigram is shuffled carrying two sums and a row count per variant;
-    the result is unpivoted afterwards. A trigram appears in a variant only if
-    the variant holds one of its usable records.
+def count_variants(records: DataFrame, variants: list[tuple[int, Column | None]]) -> DataFrame:
+    """``ngram, counts`` for several variants of one corpus, from one aggregate.
+
+    Each variant is ``(seed, include)``: its own split seed and an optional row
+    filter. Instead of copying every record once per variant, one row per trigram
+    is shuffled. ``counts`` has a struct of ``variant`` (its place in the list),
+    ``c0`` and ``c1`` for each variant, null where that variant holds none of the
+    trigram's usable records.
     """
-    usable = usable_records(records)
-    occ = F.col("occurrences")
-    aggs = []
-    for i, (_, seed, include) in enumerate(variants):
+    occ, aggs, structs = F.col("occurrences"), [], []
+    for i, (seed, include) in enumerate(variants):
         fold = fold_of("ngram", "unit", seed)
         take = include if include is not None else F.lit(True)
         aggs += [
@@ -140,23 +138,38 @@ def count_variants(
             F.sum(F.when(take & (fold == 1), occ)).alias(f"_c1_{i}"),
             F.count(F.when(take, F.lit(1))).alias(f"_n_{i}"),
         ]
-    wide = usable.groupBy("ngram").agg(*aggs)
-    per_variant = F.array(
-        *[
-            F.struct(
-                F.lit(value).alias(name),
-                F.coalesce(F.col(f"_c0_{i}"), F.lit(0)).cast("bigint").alias("c0"),
-                F.coalesce(F.col(f"_c1_{i}"), F.lit(0)).cast("bigint").alias("c1"),
-                F.col(f"_n_{i}").alias("_n"),
-            )
-            for i, (value, _, _) in enumerate(variants)
-        ]
-    )
-    return (
-        wide.select("ngram", F.inline(per_variant))
-        .filter(F.col("_n") > 0)
-        .select(name, "ngram", "c0", "c1")
-    )
+        folds = [F.coalesce(F.col(f"_{c}_{i}"), F.lit(0)).cast("bigint").alias(c) for c in ("c0", "c1")]
+        structs.append(F.when(F.col(f"_n_{i}") > 0, F.struct(F.lit(i).alias("variant"), *folds)))
+    wide = usable_records(records).groupBy("ngram").agg(*aggs)
+    return wide.select("ngram", F.array(*structs).alias("counts"))
+
+
+def score_variants(
+    records: DataFrame,
+    variants: list[tuple[int, Column | None]],
+    max_broadcast_rows: int = MAX_BROADCAST_CLASSES,
+) -> DataFrame:
+    """``ngram, probs``: each trigram's probability in every variant of the corpus
+    (see ``count_variants``), null where it isn't scored.
+
+    The trigrams are shuffled once, to count them. Each variant's class table is
+    then looked up by the trigram's total in it.
+    """
+    by = ("variant",)
+    wide = materialize(count_variants(records, variants), "variant-counts")
+    counts = wide.select("ngram", F.inline(F.array_compact("counts")))
+    stats, rows = materialize_counted(class_table(counts, by), "class-stats")
+    classes = scored_classes(filter_complete_classes(stats), total_from_classes(stats, by), by)
+    classes = materialize(classes.select("variant", "r", "prob"), "scored-classes")
+    scored = wide
+    for i in range(len(variants)):
+        total = F.col("counts")[i]["c0"] + F.col("counts")[i]["c1"]
+        side = classes.filter(F.col("variant") == i).select(
+            F.col("r").alias(f"_r_{i}"), F.col("prob").alias(f"_p_{i}")
+        )
+        side = F.broadcast(side) if rows <= max_broadcast_rows else side
+        scored = scored.join(side, total == F.col(f"_r_{i}"), "left")
+    return scored.select("ngram", F.array(*[f"_p_{i}" for i in range(len(variants))]).alias("probs"))
 
 
 def build_from_counts(

@@ -3,8 +3,9 @@
 Each job takes a session and the folder that holds the tables
 (``ngram_records``, ``ngram_lines``, ``documents``, ``corpus_shards``,
 ``corpus_versions``, ``predict_requests``, one Parquet file each) and returns
-a lazy DataFrame. The heavy stages (per-fold counts) are written once to the
-shared checkpoint folder; everything else is planned by Catalyst.
+a DataFrame. Jobs that build a model count the corpus when called: per-fold counts
+and class statistics are written once to the shared checkpoint folder. The rest
+runs when the result is used.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from trigrove.operators import (
 from trigrove.operators.broadcast import bounded_broadcast
 from trigrove.plans.build import (
     ModelBuild,
-    build_from_counts,
     build_model,
     count_trigrams,
-    count_variants,
+    score_variants,
+    usable_records,
 )
 from trigrove.plans.runner import read_model_text, run_model_build
 from trigrove.session import materialize, scratch_path
@@ -71,9 +72,12 @@ def build_model_from_lines_strict(spark: SparkSession, root: str) -> DataFrame:
     return build_model(_lines_records(spark, root), on_bad_count="raise").ordered_model
 
 
-def build_model_from_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The ordered knowledge base of a table of free-text documents."""
-    docs = tables.documents(spark, root).select("doc_id", "text")
+def build_model_from_documents(
+    spark: SparkSession, root: str, spread: int | None = None
+) -> DataFrame:
+    """The ordered knowledge base of a table of free-text documents (``spread``:
+    see ``tables.documents``)."""
+    docs = tables.documents(spark, root, spread).select("doc_id", "text")
     return build_model(records.document_occurrences(docs)).ordered_model
 
 
@@ -87,7 +91,7 @@ def split_to_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def split_to_groups_total(spark: SparkSession, root: str) -> DataFrame:
     """``N`` of the raw lines, as a one-row table."""
-    return counting.corpus_total(split_to_groups(spark, root))
+    return counting.records_total(usable_records(_lines_records(spark, root)))
 
 
 def calculate_vars(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +105,10 @@ def merge_groups_with_vars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calculate_prob(spark: SparkSession, root: str) -> DataFrame:
-    """Each scored trigram with its deleted-estimation probability."""
-    return _records_build(spark, root).probs
+    """Each scored trigram with its deleted-estimation probability; a missing
+    statistic fails the job."""
+    build = _records_build(spark, root)
+    return scoring.deleted_estimate(build.joined, build.total)
 
 
 def sort_model_output(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +146,7 @@ def count_by_fold(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_total(spark: SparkSession, root: str) -> DataFrame:
     """``N`` of the loaded table."""
-    return counting.corpus_total(count_by_fold(spark, root))
+    return counting.records_total(usable_records(tables.corpus_records(spark, root)))
 
 
 def frequency_of_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +346,7 @@ def approx_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_context_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct continuations per context, from one sketch each."""
+    """Distinct continuations per context, to plan the shards of a skewed model."""
     rows = _corpus_table(spark, root).select("ngram", "match_count")
     counted = rows.filter(is_trigram("ngram") & F.col("match_count").isNotNull())
     return reports.approx_context_fanout(counted)
@@ -402,7 +408,7 @@ def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01T00:00:
 
     Both models come from one plan and one shuffle of the records: each
     trigram carries its counts over all records and over the earlier ones, and
-    the two scores meet in one aggregate rather than a join.
+    looks both scores up in the class tables.
     """
     rows = _records_with_shards(spark, root)
     early = F.coalesce(F.col("delivered_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
@@ -412,27 +418,25 @@ def model_delta(spark: SparkSession, root: str, cutoff: str = "2026-01-01T00:00:
         F.col("match_count").alias("occurrences"),
         early.alias("_early"),
     )
-    counts = count_variants(
-        recs, [(0, DEFAULT_SEED, F.col("_early")), (1, DEFAULT_SEED, None)], name="side"
-    )
-    probs = build_from_counts(counts, by=("side",)).probs
-    return probs.groupBy("ngram").agg(
-        F.max(F.when(F.col("side") == 0, F.col("prob"))).alias("prob_before"),
-        F.max(F.when(F.col("side") == 1, F.col("prob"))).alias("prob_after"),
+    scored = score_variants(recs, [(DEFAULT_SEED, F.col("_early")), (DEFAULT_SEED, None)])
+    before, after = F.col("probs")[0], F.col("probs")[1]
+    return scored.filter(before.isNotNull() | after.isNotNull()).select(
+        "ngram", before.alias("prob_before"), after.alias("prob_after")
     )
 
 
 def multi_seed_estimate(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
     """Probabilities averaged over several splits, all built from one shuffle
     of the records (each trigram carries its fold counts under every seed)."""
-    recs = tables.corpus_records(spark, root)
-    counts = count_variants(recs, [(int(s), int(s), None) for s in seeds], name="seed")
-    probs = build_from_counts(counts, by=("seed",)).probs
-    return probs.groupBy("ngram").agg(
-        F.count(F.lit(1)).cast("int").alias("n_scored"),
-        F.avg("prob").alias("mean_prob"),
-        F.min("prob").alias("min_prob"),
-        F.max("prob").alias("max_prob"),
+    scored = score_variants(tables.corpus_records(spark, root), [(int(s), None) for s in seeds])
+    found = scored.select("ngram", F.array_compact("probs").alias("probs")).filter(F.size("probs") > 0)
+    total = F.aggregate("probs", F.lit(0.0), lambda a, p: a + p)
+    return found.select(
+        "ngram",
+        F.size("probs").alias("n_scored"),
+        (total / F.size("probs")).alias("mean_prob"),
+        F.array_min("probs").alias("min_prob"),
+        F.array_max("probs").alias("max_prob"),
     )
 
 

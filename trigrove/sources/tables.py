@@ -32,14 +32,12 @@ def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "ngram_lines").select("shard_id", "byte_offset", "value")
 
 
-def documents(spark: SparkSession, root: str) -> DataFrame:
-    """The document table, spread over the cluster before tokenising.
+def documents(spark: SparkSession, root: str, spread: int | None = None) -> DataFrame:
+    """The document table.
 
-    A document file may hold a single row group, which Spark would read in one
-    task; tokenising is the expensive step, so the rows are spread first.
+    ``spread`` deals the rows out to that many partitions before they are
+    tokenised. It moves all text, so it only suits a small table in a single row
+    group, which Spark would read in one task.
     """
     docs = load_table(spark, root, "documents")
-    parallelism = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= parallelism:
-        return docs
-    return docs.repartition(parallelism)
+    return docs.repartition(spread) if spread else docs
