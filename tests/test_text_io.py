@@ -51,9 +51,10 @@ def test_stage_stats_value_layout(spark):
         (0, "tr01", 12345678), (2, "tr10", 4)]
 
 
-def test_malformed_stage_line_fails(spark):
+@pytest.mark.parametrize("line", ["1\tnr0\t3.0", "1\tfoo\t4.0\t", "1\tnr0\t4\t"])
+def test_malformed_stage_line_fails(spark, line):
     path = _fresh("bad")
-    spark.createDataFrame([("1\tnr0\t3.0",)], "value string").write.text(path)
+    spark.createDataFrame([(line,)], "value string").write.text(path)
     with pytest.raises(Exception, match="malformed class statistic line"):
         read_stage_stats(spark, path).collect()
 
