@@ -97,6 +97,23 @@ def test_empty_tables(spark):
         assert found.count() == 0
 
 
+def test_repeated_keys_with_different_texts(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(3, text), (7, text + " more"), (7, "something else that stands alone"), (7, None), (9, text), (None, text)]
+    docs = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], SCHEMA)
+    found = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect())
+    assert found == [(0, 36, None), (3, 36, 3), (7, 0, 7), (7, 1, 7), (7, 37, 3), (9, 36, 3)]
+    assert sorted(r["doc_id"] or 0 for r in drop_near_duplicates(docs).collect()) == [0, 3, 7, 7, 7]
+
+
+def test_copies_with_clashing_columns(spark):
+    columns = "doc_id long, text string, keep_id int, copied_sha string, _sha string, _rows int, kept int"
+    docs = spark.createDataFrame([(k, "same" if k < 4 else f"t{k}", 1, "x", "y", 2, k) for k in range(6)], columns)
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["kept"], r["_sha"]) for r in kept.collect()} == {(k, k, "y") for k in (0, 4, 5)}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 71), (71, 71)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(links).collect()}

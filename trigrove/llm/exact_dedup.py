@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigrove.llm.columns import MAX_BROADCAST_IDS
+from trigrove.llm.columns import MAX_BROADCAST_IDS, free_name
 from trigrove.operators.broadcast import bounded_broadcast
 from trigrove.session import materialize
 
@@ -88,18 +88,16 @@ def drop_copies(
     groups = materialize(
         group_copies(docs, key, text, keep, fan_in).filter("group_size > 1"), "copies"
     )
-    copied = groups.groupBy("text_sha256", "keep_id").agg(
-        F.count_if(F.col(key).eqNullSafe(F.col("keep_id"))).alias("rows")
+    sha, stay, rows = (free_name(docs, name) for name in ("copied_sha", "copied_stay", "copied_rows"))
+    copied = groups.groupBy(F.col("text_sha256").alias(sha), F.col("keep_id").alias(stay)).agg(
+        F.count_if(F.col(key).eqNullSafe(F.col("keep_id"))).alias(rows)
     )
-    copied = copied.select(
-        F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"), F.col("rows").alias("_rows")
-    )
-    sha = F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), 256)
-    joined = docs.join(bounded_broadcast(copied, MAX_BROADCAST_IDS), sha == F.col("_sha"), "left")
-    stays = F.col("_sha").isNull() | docs[key].eqNullSafe(F.col("_keep"))
-    once = joined.filter(stays & (F.coalesce("_rows", F.lit(1)) == 1)).select(*[docs[c] for c in docs.columns])
-    if copied.filter("_rows > 1").isEmpty():
+    digest = F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")).cast("binary"), 256)
+    joined = docs.join(bounded_broadcast(copied, MAX_BROADCAST_IDS), digest == F.col(sha), "left")
+    stays = F.col(sha).isNull() | docs[key].eqNullSafe(F.col(stay))
+    once = joined.filter(stays & (F.coalesce(rows, F.lit(1)) == 1)).select(*[docs[c] for c in docs.columns])
+    if copied.filter(F.col(rows) > 1).isEmpty():
         return once
     # Rows that repeat their key as well as their text: one of each stays.
-    again = joined.filter(stays & (F.col("_rows") > 1)).dropDuplicates(["_sha"])
+    again = joined.filter(stays & (F.col(rows) > 1)).dropDuplicates([sha])
     return once.unionByName(again.select(*[docs[c] for c in docs.columns]))

@@ -285,6 +285,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return links.union(_verified(pairs.select(*_ordered("id_x", "id_y")).distinct(), sets, percent))
 
 
+def _by_row(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """Near duplicates where one key has several texts: rows are numbered first."""
+    numbered = materialize(source.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    found = near_duplicates(numbered, "row", "text", words, percent).withColumnRenamed("doc_id", "row")
+    found = materialize(found.join(numbered.select("row", "id"), "row"), "numbered-components")
+    smallest = found.groupBy("component_id").agg(F.min("id").alias("smallest"))
+    return found.join(smallest, "component_id").select(
+        F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.col("smallest")).alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -295,10 +306,14 @@ def near_duplicates(
     Two documents link when their Jaccard similarity is at least ``percent`` / 100;
     ``component_id`` is the smallest key that links lead to, or the own one. A text
     that is null or has no word has size 0 and no links. Rows without key have no
-    component. Rows with equal keys and words are one text.
+    component. Rows that repeat a key are documents of their own.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     digests = materialize(source.mapInArrow(_word_digests, "id long, digest binary, words long"), "word-digests")
+    words_hash = F.xxhash64("digest")
+    of_key = digests.filter("id is not null").groupBy("id").agg(F.min(words_hash).alias("a"), F.max(words_hash).alias("b"))
+    if not of_key.filter("a != b").isEmpty():
+        return _by_row(source, words, percent)
     texts = materialize(
         digests.filter("words > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.first("words").alias("words")), "distinct-texts"
     )
@@ -331,6 +346,8 @@ def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
     """``docs`` without the rows that another one of their component stands for: the
-    one with the smallest key stays. Columns are unchanged."""
-    found = near_duplicates(docs, key, text, words, percent).filter("doc_id != component_id")
+    one with the smallest key stays. Columns are unchanged. A key with several rows
+    goes only if all of them have a smaller key in their component."""
+    found = near_duplicates(docs, key, text, words, percent).filter("doc_id is not null")
+    found = found.groupBy("doc_id").agg(F.max("component_id").alias("component_id")).filter("doc_id != component_id")
     return without(docs, materialize(found.select(F.col("doc_id").alias(key)), "near-copies"), key)
