@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from trigrove.session import build_session, ensure_checkpoint_dir
+from trigrove.session import CHECKPOINT_DIR_KEY, build_session
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,8 @@ def spark():
         extra={"spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="trigrove-checkpoints-"))
+    if not session.conf.get(CHECKPOINT_DIR_KEY, None):
+        session.conf.set(CHECKPOINT_DIR_KEY, tempfile.mkdtemp(prefix="trigrove-checkpoints-"))
     yield session
 
 

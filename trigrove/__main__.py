@@ -1,11 +1,13 @@
 """Command line: run the main jobs on a folder of corpus tables.
 
     python -m trigrove build   --tables /data/corpus --source records --output /data/kb
+    python -m trigrove build   --files /data/lines --layout sequence --output /data/kb
     python -m trigrove stream  --landing /data/incoming --output /data/kb-live
     python -m trigrove report  --tables /data/corpus --job prediction_hit_rate
 
 ``build`` runs the restartable build (stage tables, ordered text model) and
-prints ``N``; rerun it with the same arguments to resume. ``stream`` keeps
+prints ``N``; rerun it with the same arguments to resume. It reads a folder of
+tables or, with ``--files``, raw corpus lines in sequence or text files. ``stream`` keeps
 counts, statistics and the published model current as raw line files arrive.
 ``report`` runs any job of ``trigrove.plans.jobs`` and shows its rows.
 """
@@ -21,15 +23,18 @@ from trigrove.plans.maintenance import build_lines_model
 from trigrove.plans.runner import run_model_build
 from trigrove.session import build_session
 from trigrove.sources import tables
+from trigrove.sources.text import read_corpus
 from trigrove.streaming.corpus import CorpusStream, line_stream
 
 
 def _build(args: argparse.Namespace) -> None:
     spark = build_session(app_name="trigrove-build")
-    if args.source == "lines":
-        report = build_lines_model(
-            spark, tables.corpus_lines(spark, args.tables), args.output, args.seed, args.strict
-        )
+    if args.files or args.source == "lines":
+        if args.files:
+            lines = read_corpus(spark, args.files, args.layout)
+        else:
+            lines = tables.corpus_lines(spark, args.tables)
+        report = build_lines_model(spark, lines, args.output, args.seed, args.strict)
     else:
         if args.source == "records":
             records = tables.corpus_records(spark, args.tables)
@@ -62,7 +67,10 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     build = sub.add_parser("build", help="restartable model build")
-    build.add_argument("--tables", required=True, help="folder of the corpus Parquet tables")
+    given = build.add_mutually_exclusive_group(required=True)
+    given.add_argument("--tables", help="folder of the corpus Parquet tables")
+    given.add_argument("--files", help="corpus files of raw lines")
+    build.add_argument("--layout", choices=("sequence", "text"), default="sequence", help="layout of --files")
     build.add_argument("--source", choices=("records", "lines", "documents"), default="records")
     build.add_argument("--output", required=True)
     build.add_argument("--seed", type=int, default=DEFAULT_SEED)

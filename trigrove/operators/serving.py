@@ -31,6 +31,15 @@ def with_lookup_prefix(requests: DataFrame, context: str = "context") -> DataFra
     )
 
 
+def asked_suggestions(
+    requests: DataFrame, model: DataFrame, k: int = 3, max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS
+) -> DataFrame:
+    """``suggestion_table`` of the contexts that ``requests`` end in. The rest of the
+    model is left out before any ranking."""
+    asked = with_lookup_prefix(requests.select("context")).select("prefix").dropna().distinct()
+    return suggestion_table(model.join(bounded_broadcast(asked, max_broadcast_rows), "prefix", "left_semi"), k)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per ``request_id``; copies of a request are identical."""
     return requests.dropDuplicates(["request_id"])

@@ -461,14 +461,19 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_table(spark, root, "predict_requests")
 
 
+def _asked_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    found = serving.asked_suggestions(_requests(spark, root), _records_build(spark, root).model)
+    return materialize(found, "suggestions")
+
+
 def answer_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
     """Suggestions for every distinct request."""
-    return serving.answer_requests(_requests(spark, root), suggestions(spark, root))
+    return serving.answer_requests(_requests(spark, root), _asked_suggestions(spark, root))
 
 
 def prediction_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """How often the suggestions hold the word typed next, per language."""
-    evaluated = serving.evaluated_requests(_requests(spark, root), suggestions(spark, root))
+    evaluated = serving.evaluated_requests(_requests(spark, root), _asked_suggestions(spark, root))
     return serving.prediction_hit_rate(evaluated)
 
 

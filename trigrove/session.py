@@ -31,16 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when none is set."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set(CHECKPOINT_DIR_KEY, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/trigrove/{name}-{uuid.uuid4().hex}"
