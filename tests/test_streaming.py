@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import rows_of
@@ -67,6 +68,16 @@ def test_replayed_batch_counts_once(spark, odd):
     assert rows_of(stream.counts()) == rows_of(jobs.split_to_groups(spark, odd))
 
 
+def test_counts_without_class_tracking(spark, odd):
+    lines = tables.corpus_lines(spark, odd)
+    stream = CorpusStream(spark, tempfile.mkdtemp(prefix="trigrove-counts-"), compact_every=2, track_classes=False)
+    for i, part in enumerate(lines.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        stream.process_batch(part, i)
+    assert rows_of(stream.counts()) == rows_of(jobs.split_to_groups(spark, odd))
+    with pytest.raises(ValueError, match="track_classes"):
+        stream.class_stats()
+
+
 def test_ingest_and_quarantine_exactly_once(spark, odd):
     lines = tables.corpus_lines(spark, odd)
     work = tempfile.mkdtemp(prefix="trigrove-ingest-")

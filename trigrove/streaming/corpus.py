@@ -35,6 +35,7 @@ from trigrove.operators.classes import STAT_NAMES
 from trigrove.operators.counting import corpus_total
 from trigrove.operators.records import parse_records, quarantine_lines
 from trigrove.plans.build import build_from_counts, count_trigrams
+from trigrove.session import materialize
 from trigrove.sources.published import latest_commit, publish, read_published, write_version
 
 LINES_SCHEMA = "shard_id bigint, byte_offset bigint, value string"
@@ -101,6 +102,9 @@ class CorpusStream:
     Every ``compact_every`` batches the counts and class changes recorded so
     far are summed into one base version (a base record), so later batches
     and readers read the base plus the batches after it, not the whole history.
+
+    Without ``track_classes`` step 3 is left out: a batch then costs the same however
+    long the history is, and ``class_stats`` can't be asked for.
     """
 
     spark: SparkSession
@@ -108,6 +112,7 @@ class CorpusStream:
     seed: int = DEFAULT_SEED
     refresh_model: bool = False
     compact_every: int = 20
+    track_classes: bool = True
 
     @property
     def _out(self) -> str:
@@ -161,10 +166,12 @@ class CorpusStream:
             return
         last = max(r["batch_id"] for r in batches)
         counts = write_version(self.counts(records), f"{self._out}/counts")
-        moves = self._read("class_moves", STATS_DELTA_SCHEMA, records).groupBy("fold", "r").agg(
-            F.sum("nr").alias("nr"), F.sum("tr").alias("tr")
-        ).filter((F.col("nr") != 0) | (F.col("tr") != 0))
-        moves_version = write_version(moves, f"{self._out}/class_moves")
+        moves_version = None
+        if self._classes_known(records):
+            moves = self._read("class_moves", STATS_DELTA_SCHEMA, records).groupBy("fold", "r").agg(
+                F.sum("nr").alias("nr"), F.sum("tr").alias("tr")
+            ).filter((F.col("nr") != 0) | (F.col("tr") != 0))
+            moves_version = write_version(moves, f"{self._out}/class_moves")
         self._write_record(last, None, counts, moves_version, base=True)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -179,6 +186,20 @@ class CorpusStream:
         counts = write_version(
             count_trigrams(parse_records(batch), self.seed), f"{self._out}/counts"
         )
+        moves = self._write_moves(counts, earlier) if self.track_classes else None
+        # The record is written last: it alone marks the batch as done.
+        self._write_record(batch_id, quarantine, counts, moves, base=False)
+        done = sum(1 for r in records if not r["base"]) + 1
+        if self.compact_every and done % self.compact_every == 0:
+            self.compact()
+        self._refresh(batch_id)
+
+    def _classes_known(self, records: list) -> bool:
+        """Whether every batch that counts has its class changes."""
+        return all(r["class_moves"] for r in self._live(records, "class_moves"))
+
+    def _write_moves(self, counts: str, earlier: list) -> str:
+        """Store what the version ``counts`` changes in the class statistics."""
         delta = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self._out}/counts/{counts}")
         # Earlier counts of the touched trigrams only: a semi-join of the
         # count log against the batch's keys, then one aggregate.
@@ -193,13 +214,7 @@ class CorpusStream:
             .groupBy("ngram")
             .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
         )
-        moves = write_version(_class_moves(old, new), f"{self._out}/class_moves")
-        # The record is written last: it alone marks the batch as done.
-        self._write_record(batch_id, quarantine, counts, moves, base=False)
-        done = sum(1 for r in records if not r["base"]) + 1
-        if self.compact_every and done % self.compact_every == 0:
-            self.compact()
-        self._refresh(batch_id)
+        return write_version(_class_moves(old, new), f"{self._out}/class_moves")
 
     def _refresh(self, batch_id: int) -> None:
         """Publish the model as of ``batch_id``, unless that or a later one is out. A
@@ -237,7 +252,10 @@ class CorpusStream:
     def class_stats(self) -> DataFrame:
         """``r, nr0, nr1, tr01, tr10`` as of every line consumed so far; no
         row for a class no trigram holds any more."""
-        moves = self._read("class_moves", STATS_DELTA_SCHEMA, self._records())
+        records = self._records()
+        if not self._classes_known(records):
+            raise ValueError(f"{self.output} has batches that ran without track_classes")
+        moves = self._read("class_moves", STATS_DELTA_SCHEMA, records)
         summed = (
             moves.groupBy("fold", "r")
             .agg(F.sum("nr").alias("nr"), F.sum("tr").alias("tr"))
@@ -256,8 +274,8 @@ class CorpusStream:
         return self._read("quarantine", QUARANTINE_SCHEMA, self._records())
 
     def model_of_counts(self) -> DataFrame:
-        """The model of every line consumed so far."""
-        return build_from_counts(self.counts(), keep=False).model
+        """The model of every line consumed so far. The count log is summed once."""
+        return build_from_counts(materialize(self.counts(), "stream-counts"), keep=False).model
 
     def published_model(self) -> DataFrame | None:
         """The newest complete model, or None before the first batch."""
