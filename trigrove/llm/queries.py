@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigrove.llm import archive, exact_dedup, language, mixing, near_dedup, packing, quality, toxicity, vector_search
+from trigrove.llm import (
+    archive,
+    exact_dedup,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    ranked_search,
+    repeats,
+    toxicity,
+    vector_search,
+)
+from trigrove.llm.license_templates import PHRASES
 from trigrove.sources.tables import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -87,3 +101,49 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
     return near_dedup.near_duplicates(load_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one (or nulls),
+    and digests of all runs and of the text without repetitions."""
+    found = repeats.collapse_runs(docs)
+    # The longest run; among equals the first, then the one with the shortest period.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    longest = found.withColumn("longest", F.array_max(ranked)["run"])
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes. The score is the share of its
+    words that do so."""
+    found = licenses.find_licenses(load_table(spark, folder, "documents"))
+    names = [t.name for t in PHRASES]
+    phrases = found.withColumn("phrases", F.filter("places", lambda p: p["template"].isin(names)))
+    starts = F.transform("phrases", lambda p: p["start"])
+    labels = [F.array_join(F.array_sort(F.array_distinct(F.col(c)["license"])), ",") for c in ("phrases", "places")]
+    return phrases.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels[0].alias("base_labels"),
+        labels[1].alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_license_words") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search(load_table(spark, folder, "benchmark"), load_table(spark, folder, "documents"), k=50)
