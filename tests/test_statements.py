@@ -61,6 +61,10 @@ PAIRS = {
     "prediction_hit_rate": (jobs.prediction_hit_rate, sql.PREDICTION_HIT_RATE),
     "request_trigram_coverage": (jobs.request_trigram_coverage, sql.REQUEST_COVERAGE),
     "next_word_log_loss": (jobs.next_word_log_loss, sql.NEXT_WORD_LOG_LOSS),
+    "find_overlapping_files": (jobs.find_overlapping_files, sql.OVERLAPPING_FILES),
+    "withdraw_resent_files": (jobs.withdraw_resent_files, sql.COUNTS_WITHOUT_RESENT_FILES),
+    "answer_requests_with_backoff": (jobs.answer_requests_with_backoff, sql.REQUESTS_WITH_BACKOFF),
+    "backtest_learning_from_typing": (jobs.backtest_learning_from_typing, sql.BACKTEST_OF_TYPING),
 }
 
 

@@ -6,13 +6,13 @@ of that text; its answer is the ranked next words of that context.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigrove.functions import context_words, last_two_words
+from trigrove.functions import context_words, last_two_words, third_word
 from trigrove.operators.broadcast import MAX_BROADCAST_CONTEXTS, bounded_broadcast
 from trigrove.operators.model import predict_next_word
-
+from trigrove.session import materialize
 
 
 def suggestion_table(model: DataFrame, k: int = 3) -> DataFrame:
@@ -150,3 +150,56 @@ def next_word_log_loss(
         F.count(F.when(known, F.lit(1))).cast("bigint").alias("n_scored"),
         F.avg(F.when(known, -F.ln("_p"))).alias("mean_neg_log_prob"),
     )
+
+
+def fallback_words(counts: DataFrame, last_words: DataFrame, k: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Suggestions for contexts that the model doesn't know: ``last, following`` for each
+    of ``last_words`` (``last``), and one row ``anywhere``, both by total count.
+
+    ``counts`` has ``ngram, c0, c1``. Up to ``2k - 1`` words are listed: ``k - 1`` of
+    them may be suggested already. They are the most frequent, then the first in order.
+    """
+    most = 2 * k - 1
+    pairs = counts.groupBy(F.get(F.split("ngram", " ", -1), 1).alias("last"), third_word("ngram").alias("word"))
+    pairs = materialize(pairs.agg(F.sum(F.col("c0") + F.col("c1")).alias("n")), "word-pairs")
+    order = Window.partitionBy("last").orderBy(F.desc("n"), "word")
+    top = pairs.join(last_words, "last", "left_semi").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+    ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda x: x["word"])
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    listed = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "word")))
+    anywhere = words.agg(F.transform(listed, lambda x: x["word"]).alias("anywhere"))
+    return top.groupBy("last").agg(ranked.alias("following")), anywhere
+
+
+def answer_with_backoff(
+    requests: DataFrame,
+    suggestions: DataFrame,
+    counts: DataFrame,
+    k: int = 3,
+    max_broadcast_rows: int = MAX_BROADCAST_CONTEXTS,
+) -> DataFrame:
+    """``request_id, suggestions, levels``: ``k`` different words for every distinct
+    request, unless the corpus has fewer.
+
+    They are the ``suggestions`` for its last two words, then the words that follow the
+    last one most often, then the most frequent words. ``levels`` tells how many words of
+    context each one uses.
+    """
+    keyed = with_lookup_prefix(distinct_requests(requests).select("request_id", "context"))
+    words = context_words("context")
+    keyed = materialize(
+        keyed.select("request_id", "prefix", F.get(words, F.size(words) - 1).alias("last")), "request-contexts"
+    )
+    last_words = bounded_broadcast(keyed.select("last").dropna().distinct(), max_broadcast_rows)
+    following, anywhere = fallback_words(counts, last_words, k)
+    following = materialize(following, "following-words")
+    found = _attach(keyed, suggestions, max_broadcast_rows).join(
+        bounded_broadcast(following, max_broadcast_rows), "last", "left"
+    )
+    none = F.array().cast("array<string>")
+    # One row with a few words.
+    found = found.crossJoin(F.broadcast(anywhere)).withColumn("following", F.coalesce("following", none))
+    chosen = F.slice(F.array_distinct(F.concat("suggestions", "following", "anywhere")), 1, k)
+    level = lambda w: F.when(F.array_contains("suggestions", w), 2).when(F.array_contains("following", w), 1).otherwise(0)
+    found = found.withColumn("chosen", chosen).withColumn("levels", F.transform("chosen", level))
+    return found.select("request_id", F.col("chosen").alias("suggestions"), "levels")

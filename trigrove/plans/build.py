@@ -130,8 +130,11 @@ def count_variants(records: DataFrame, variants: list[tuple[int, Column | None]]
     trigram's usable records.
     """
     occ, aggs, structs = F.col("occurrences"), [], []
+    folded = usable_records(records).withColumns(
+        {f"_fold_{seed}": fold_of("ngram", "unit", seed) for seed, _ in variants}
+    )
     for i, (seed, include) in enumerate(variants):
-        fold = fold_of("ngram", "unit", seed)
+        fold = F.col(f"_fold_{seed}")
         take = include if include is not None else F.lit(True)
         aggs += [
             F.sum(F.when(take & (fold == 0), occ)).alias(f"_c0_{i}"),
@@ -140,7 +143,7 @@ def count_variants(records: DataFrame, variants: list[tuple[int, Column | None]]
         ]
         folds = [F.coalesce(F.col(f"_{c}_{i}"), F.lit(0)).cast("bigint").alias(c) for c in ("c0", "c1")]
         structs.append(F.when(F.col(f"_n_{i}") > 0, F.struct(F.lit(i).alias("variant"), *folds)))
-    wide = usable_records(records).groupBy("ngram").agg(*aggs)
+    wide = folded.groupBy("ngram").agg(*aggs)
     return wide.select("ngram", F.array(*structs).alias("counts"))
 
 

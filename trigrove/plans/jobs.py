@@ -18,13 +18,16 @@ from trigrove.operators import (
     classes,
     counting,
     deliveries,
+    interpolation,
     model,
+    overlap,
     records,
     reports,
     scoring,
     serving,
 )
 from trigrove.operators.broadcast import bounded_broadcast
+from trigrove.plans.backtest import backtest_months
 from trigrove.plans.build import (
     ModelBuild,
     build_model,
@@ -33,6 +36,7 @@ from trigrove.plans.build import (
     usable_records,
 )
 from trigrove.plans.runner import read_model_text, run_model_build
+from trigrove.plans.withdrawal import store_counts, withdraw_files
 from trigrove.session import materialize, scratch_path
 from trigrove.sources import tables
 
@@ -297,6 +301,22 @@ def incremental_count_update(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def find_overlapping_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of files of which the smaller one largely repeats the other."""
+    return overlap.overlapping_files(_corpus_table(spark, root).select("shard_id", "ngram", "year"))
+
+
+def withdraw_resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """The stored counts of the loaded table after the files that were sent twice are
+    taken out of them."""
+    rows = _corpus_table(spark, root).select(
+        "shard_id", "ngram", F.col("year").cast("string").alias("unit"), F.col("match_count").alias("occurrences")
+    )
+    table = scratch_path(spark, "stored-counts")
+    store_counts(rows, table)
+    return withdraw_files(spark, rows, audit_shard_deliveries(spark, root).filter("resent"), table)
+
+
 def fold_balance(spark: SparkSession, root: str) -> DataFrame:
     """Records, occurrences and distinct trigrams of each fold."""
     return counting.fold_balance(assign_folds(spark, root), occurrences="match_count")
@@ -498,3 +518,33 @@ def next_word_log_loss(spark: SparkSession, root: str) -> DataFrame:
         )
     ).filter(F.col("next_word").isNotNull() & (F.col("n_words") >= 2))
     return serving.next_word_log_loss(evaluated, model.conditional_probability(build.model))
+
+
+def answer_requests_with_backoff(spark: SparkSession, root: str) -> DataFrame:
+    """Three suggestions for every distinct request, from shorter contexts where the
+    model doesn't know the last two words."""
+    build = _records_build(spark, root)
+    requests = _requests(spark, root)
+    suggested = materialize(serving.asked_suggestions(requests, build.model), "suggestions")
+    return serving.answer_with_backoff(requests, suggested, build.counts)
+
+
+def _typed_trigrams(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests with a typed next word and at least two words of context."""
+    keyed = serving.with_lookup_prefix(serving.distinct_requests(_requests(spark, root)))
+    return keyed.filter(F.col("next_word").isNotNull() & (F.col("n_words") >= 2))
+
+
+def backtest_learning_from_typing(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, how often the model's suggestions hold the typed word, with and
+    without what users had typed before that month."""
+    return backtest_months(_typed_trigrams(spark, root), tables.corpus_records(spark, root))
+
+
+def fit_interpolation_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The weights of long, short and no context that predict typed words best."""
+    typed = interpolation.typed_word_probabilities(_typed_trigrams(spark, root), _records_build(spark, root).model)
+    fitted = interpolation.fit_weights(materialize(typed, "typed-words")) if typed else None
+    rows = [(*map(float, fitted[0]), float(fitted[1]), fitted[2])] if fitted else []
+    names = [f"weight_{i} double" for i in (3, 2, 1, 0)]
+    return spark.createDataFrame(rows, ", ".join([*names, "mean_log_prob double", "n_eval bigint"]))

@@ -455,3 +455,84 @@ NEXT_WORD_LOG_LOSS = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """, cond AS
 SELECT lang, count(*)::BIGINT AS n_eval, count(*) FILTER (WHERE p > 0)::BIGINT AS n_scored,
        avg(CASE WHEN p > 0 THEN -ln(p) END) AS mean_neg_log_prob
 FROM scored GROUP BY lang"""
+
+OVERLAPPING_FILES = """
+WITH content AS (
+  SELECT DISTINCT shard_id, ngram, year FROM ngram_records
+), sizes AS (
+  SELECT shard_id, count(*)::BIGINT AS n FROM content GROUP BY shard_id
+), shared AS (
+  SELECT a.shard_id AS shard_a, b.shard_id AS shard_b, count(*)::BIGINT AS n_shared
+  FROM content a JOIN content b
+    ON a.ngram = b.ngram AND a.year IS NOT DISTINCT FROM b.year AND a.shard_id < b.shard_id
+  GROUP BY ALL
+)
+SELECT shard_a, shard_b, a.n AS n_a, b.n AS n_b, n_shared, n_shared / least(a.n, b.n)::DOUBLE AS overlap
+FROM shared JOIN sizes a ON a.shard_id = shard_a JOIN sizes b ON b.shard_id = shard_b
+WHERE n_shared / least(a.n, b.n)::DOUBLE >= 0.5"""
+
+COUNTS_WITHOUT_RESENT_FILES = _chain(f"""
+resent AS (SELECT shard_id FROM ({SHARD_AUDIT}) WHERE resent),
+recs AS (
+  SELECT ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences FROM ngram_records
+  WHERE shard_id NOT IN (SELECT shard_id FROM resent)
+)""") + "SELECT ngram, c0, c1 FROM counts"
+
+REQUESTS_WITH_BACKOFF = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """, pairs AS (
+  SELECT split_part(ngram, ' ', 2) AS last, split_part(ngram, ' ', 3) AS word, sum(c0 + c1) AS n
+  FROM counts GROUP BY ALL
+), following AS (
+  SELECT last, list(word ORDER BY n DESC, word) AS words FROM pairs GROUP BY last
+), anywhere AS (
+  SELECT list(word ORDER BY n DESC, word) AS words
+  FROM (SELECT word, sum(n) AS n FROM pairs GROUP BY word ORDER BY n DESC, word LIMIT 9)
+), options AS (
+  SELECT a.request_id, unnest(a.suggestions) AS word, 2 AS level, unnest(range(len(a.suggestions))) AS place
+  FROM answered a
+  UNION ALL
+  SELECT r.request_id, unnest(f.words[:9]), 1, unnest(range(len(f.words[:9])))
+  FROM req r JOIN following f ON len(r.w) > 0 AND f.last = r.w[len(r.w)]
+  UNION ALL
+  SELECT r.request_id, unnest(x.words), 0, unnest(range(len(x.words))) FROM req r, anywhere x
+), firsts AS (
+  SELECT request_id, word, max(level) AS level, arg_max(place, level) AS place FROM options GROUP BY ALL
+), chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY level DESC, place) AS rank
+  FROM firsts QUALIFY rank <= 3
+)
+SELECT request_id, coalesce(list(word ORDER BY rank) FILTER (WHERE word IS NOT NULL), []) AS suggestions,
+       coalesce(list(level ORDER BY rank) FILTER (WHERE word IS NOT NULL), [])::INTEGER[] AS levels
+FROM req LEFT JOIN chosen USING (request_id) GROUP BY request_id"""
+
+_TYPED = """
+typed AS (
+  SELECT DISTINCT ON (request_id) request_id, next_word,
+         date_trunc('month', event_time)::DATE AS month, received_time,
+         regexp_extract_all(coalesce(context, ''), '[^ \t\n\r\f]+') AS w
+  FROM predict_requests ORDER BY request_id
+), evaluated AS (
+  SELECT *, w[len(w) - 1] || ' ' || w[len(w)] AS prefix FROM typed WHERE next_word IS NOT NULL AND len(w) >= 2
+), months AS (
+  SELECT DISTINCT month FROM evaluated UNION ALL SELECT NULL
+), recs AS (
+  SELECT month, ngram, CAST(year AS VARCHAR) AS unit, match_count AS occurrences FROM ngram_records, months
+  UNION ALL
+  SELECT m.month, prefix || ' ' || next_word, CAST(request_id AS VARCHAR), 1
+  FROM evaluated e JOIN months m ON e.received_time < m.month
+)"""
+BACKTEST_OF_TYPING = _chain(_TYPED, by=("month",)) + """, best AS (
+  SELECT month, prefix, w3, max(prob) AS prob FROM model GROUP BY ALL
+), top3 AS (
+  SELECT month, prefix, w3 FROM best
+  QUALIFY row_number() OVER (PARTITION BY month, prefix ORDER BY prob DESC, w3) <= 3
+), suggested AS (
+  SELECT month, prefix, list(w3) AS words FROM top3 GROUP BY ALL
+)
+SELECT e.month, count(*)::BIGINT AS n_eval, count(b.words)::BIGINT AS base_answered,
+       count(a.words)::BIGINT AS adapted_answered,
+       count(*) FILTER (WHERE list_contains(b.words, next_word))::BIGINT AS base_hits,
+       count(*) FILTER (WHERE list_contains(a.words, next_word))::BIGINT AS adapted_hits
+FROM evaluated e
+LEFT JOIN suggested b ON b.month IS NULL AND b.prefix = e.prefix
+LEFT JOIN suggested a ON a.month = e.month AND a.prefix = e.prefix
+GROUP BY e.month"""
