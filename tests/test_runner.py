@@ -11,6 +11,7 @@ import pytest
 from trigrove.operators.counting import corpus_total
 from trigrove.plans import jobs
 from trigrove.plans.build import count_trigrams
+from trigrove.plans.maintenance import build_lines_model
 from trigrove.plans.runner import read_model_text, run_model_build
 from trigrove.sources import tables
 from trigrove.sources.published import publish, read_published, write_version
@@ -76,3 +77,32 @@ def test_folder_refuses_another_job(spark, small, odd):
     empty = spark.createDataFrame([], records.schema)
     with pytest.raises(ValueError, match="another input"):
         run_model_build(spark, empty, out)
+
+
+def test_other_rows_of_the_same_files_are_another_input(spark, small, tmp_path):
+    copy = str(tmp_path / "records")
+    spark.read.parquet(f"{small}/ngram_records.parquet").write.parquet(copy)
+
+    def records(condition: str = "true"):
+        return spark.read.parquet(copy).filter(condition).selectExpr("ngram", "string(year) as unit", "match_count as occurrences")
+
+    out = str(tmp_path / "kb")
+    first = run_model_build(spark, records("year < 1900"), out)
+    assert run_model_build(spark, records("year < 1900"), out).model_path == first.model_path
+    with pytest.raises(ValueError, match="another input"):
+        run_model_build(spark, records(), out)
+    # The same files, written again with the same rows but at another time.
+    for part in (tmp_path / "records").glob("part-*"):
+        os.utime(part, (1, 1))
+    with pytest.raises(ValueError, match="another input"):
+        run_model_build(spark, records("year < 1900"), out)
+
+
+def test_refused_build_changes_nothing(spark, tmp_path):
+    out = str(tmp_path / "kb")
+    lines = [(1, 0, "a b c\t2000\t5"), (1, 20, "a b d\t2000\tx"), (1, 40, "a b c\t2001\t5")]
+    schema = "shard_id long, byte_offset long, value string"
+    build_lines_model(spark, spark.createDataFrame(lines, schema), out)
+    with pytest.raises(ValueError, match="another input"):
+        build_lines_model(spark, spark.createDataFrame(lines[:1], schema), out)
+    assert read_published(spark, f"{out}/quarantine").count() == 1

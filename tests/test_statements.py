@@ -65,6 +65,9 @@ PAIRS = {
     "withdraw_resent_files": (jobs.withdraw_resent_files, sql.COUNTS_WITHOUT_RESENT_FILES),
     "answer_requests_with_backoff": (jobs.answer_requests_with_backoff, sql.REQUESTS_WITH_BACKOFF),
     "backtest_learning_from_typing": (jobs.backtest_learning_from_typing, sql.BACKTEST_OF_TYPING),
+    "complete_typed_word": (jobs.complete_typed_word, sql.WORD_COMPLETIONS),
+    "prune_model": (jobs.prune_model, sql.PRUNED_MODEL),
+    "calibrate_on_new_files": (jobs.calibrate_on_new_files, sql.CALIBRATION_ON_NEW_LINES),
 }
 
 

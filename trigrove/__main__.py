@@ -34,7 +34,7 @@ def _build(args: argparse.Namespace) -> None:
             lines = read_corpus(spark, args.files, args.layout)
         else:
             lines = tables.corpus_lines(spark, args.tables)
-        report = build_lines_model(spark, lines, args.output, args.seed, args.strict)
+        report = build_lines_model(spark, lines, args.output, args.seed, args.strict, args.files)
     else:
         if args.source == "records":
             records = tables.corpus_records(spark, args.tables)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from trigrove.functions import java_double_text
 from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
 from trigrove.operators.classes import STAT_NAMES
+from trigrove.session import materialize
 
 # Rows of a class table that may be broadcast; about 50 MB of five longs.
 MAX_BROADCAST_CLASSES = 1_000_000
@@ -240,3 +241,35 @@ def unscored_mass(unscored: DataFrame, total: DataFrame) -> DataFrame:
     return _with_total(per_reason, total).select(
         "reason", "n_trigrams", "occurrences", share.alias("share_of_total")
     )
+
+
+def calibration(counts: DataFrame, probs: DataFrame, new_counts: DataFrame) -> DataFrame:
+    """Each class's probability beside what new text shows: ``r, n_trigrams, prob,
+    new_occurrences, observed``.
+
+    ``counts`` and ``probs`` are those of a model, ``new_counts`` the counts (``ngram,
+    c0, c1``) of text that it has not seen. ``observed`` is the mean share of the new text
+    that a trigram of the class has, which ``prob`` should predict; null if the new text
+    is empty. One more row, with a null ``r`` and ``prob``, has the new text's n-grams that
+    the model doesn't score, if there are any.
+    """
+    total = (F.col("c0") + F.col("c1")).alias("r")
+    known = materialize(probs.join(counts.select("ngram", total), "ngram"), "scored-totals")
+    new = new_counts.select("ngram", (F.col("c0") + F.col("c1")).alias("n"))
+    seen = new.join(known.select("ngram", "r"), "ngram", "left").groupBy("r")
+    seen = materialize(seen.agg(F.sum("n").alias("new_occurrences"), F.count(F.lit(1)).alias("_ngrams")), "new-occurrences")
+    size = seen.agg(F.coalesce(F.sum("new_occurrences"), F.lit(0)).alias("_size"))
+    classes = known.groupBy("r").agg(F.count(F.lit(1)).alias("n_trigrams"), F.first("prob").alias("prob"))
+    # A null class only comes from the new text.
+    both = classes.join(seen.drop("_ngrams"), "r", "left").unionByName(
+        seen.filter("r is null").withColumnRenamed("_ngrams", "n_trigrams"), allowMissingColumns=True
+    )
+    occurrences = F.coalesce("new_occurrences", F.lit(0)).cast("bigint")
+    # One row with the size of the new text.
+    return both.crossJoin(F.broadcast(size)).select(
+        "r",
+        "n_trigrams",
+        "prob",
+        occurrences.alias("new_occurrences"),
+        F.when(F.col("_size") != 0, occurrences / (F.col("_size") * F.col("n_trigrams"))).alias("observed"),
+    )

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from trigrove.functions import DEFAULT_SEED, is_trigram
 from trigrove.operators import (
     classes,
+    completion,
     counting,
     deliveries,
     interpolation,
     model,
     overlap,
+    pruning,
     records,
     reports,
     scoring,
@@ -35,10 +37,12 @@ from trigrove.plans.build import (
     score_variants,
     usable_records,
 )
+from trigrove.plans.maintenance import write_pruned_model
 from trigrove.plans.runner import read_model_text, run_model_build
 from trigrove.plans.withdrawal import store_counts, withdraw_files
 from trigrove.session import materialize, scratch_path
 from trigrove.sources import tables
+from trigrove.sources.published import read_published
 
 
 # ---------------------------------------------------------------- inputs
@@ -227,6 +231,28 @@ def class_estimate_agreement(spark: SparkSession, root: str) -> DataFrame:
     return scoring.class_estimate_agreement(_records_build(spark, root).complete)
 
 
+def calibrate_on_new_files(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of each class beside how often its trigrams occur in the raw
+    lines, which the model of the loaded table has not seen."""
+    build = _records_build(spark, root)
+    return scoring.calibration(build.counts, build.probs, split_to_groups(spark, root))
+
+
+def prune_model(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the model that shorter contexts can't stand in for. The pruned model,
+    its fallback table and a report are stored."""
+    build = _records_build(spark, root)
+    path = scratch_path(spark, "small-model")
+    write_pruned_model(pruning.prune(build.model, build.total), path)
+    return read_published(spark, f"{path}/model")
+
+
+def complete_typed_word(spark: SparkSession, root: str) -> DataFrame:
+    """The three best words for each context and the letters typed so far."""
+    build = _records_build(spark, root)
+    return completion.word_completions(build.model, build.counts)
+
+
 def write_sharded_model(spark: SparkSession, root: str) -> DataFrame:
     """The model in four shards, each context in one shard."""
     return model.shard_model(_records_build(spark, root).model, 4)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trigrove.functions import DEFAULT_SEED
 from trigrove.operators.deliveries import rank_by_release, upsert_current
 from trigrove.operators.model import model_order, shard_model
+from trigrove.operators.pruning import PrunedModel
 from trigrove.operators.records import (
     convert_lines_to_records,
     dedupe_loaded_records,
@@ -22,7 +23,7 @@ from trigrove.operators.records import (
     quarantine_lines,
 )
 from trigrove.plans.build import count_trigrams
-from trigrove.plans.runner import BuildReport, run_model_build
+from trigrove.plans.runner import BuildReport, claim_output, run_model_build
 from trigrove.sources.published import (
     append_batch,
     batch_committed,
@@ -98,17 +99,22 @@ def apply_delivery(
 
 
 def build_lines_model(
-    spark: SparkSession, lines: DataFrame, output: str, seed: int = DEFAULT_SEED,
+    spark: SparkSession,
+    lines: DataFrame,
+    output: str,
+    seed: int = DEFAULT_SEED,
     strict: bool = False,
+    files: str | None = None,
 ) -> BuildReport:
     """The restartable build over raw lines: kept lines with an unusable count
     go to ``<output>/quarantine`` (or, with ``strict``, fail the run before
-    any model is written); the rest build the model."""
+    any model is written); the rest build the model. A run that is refused changes
+    nothing. ``files``: see ``run_model_build``."""
+    records, on_bad_count = parse_records(lines), "raise" if strict else "skip"
+    claim_output(spark, records, output, seed, on_bad_count, files)
     if not strict:
         publish(quarantine_lines(lines), f"{output.rstrip('/')}/quarantine")
-    return run_model_build(
-        spark, parse_records(lines), output, seed, on_bad_count="raise" if strict else "skip"
-    )
+    return run_model_build(spark, records, output, seed, on_bad_count, files)
 
 
 def write_models_by_group(model: DataFrame, group: str, path: str) -> None:
@@ -138,3 +144,13 @@ def write_sharded_model(model: DataFrame, path: str, n: int) -> None:
     model_lines(sharded, keep=("shard",)).write.mode("errorifexists").partitionBy("shard").text(
         path
     )
+
+
+def write_pruned_model(pruned: PrunedModel, path: str) -> DataFrame:
+    """The rows kept (``model``), the table that stands in for the others (``fallback``)
+    and what that costs (``report``), as published tables under ``path``. Returns the
+    report."""
+    publish(pruned.fallback, f"{path}/fallback")
+    publish(pruned.rows, f"{path}/model")
+    publish(pruned.report(), f"{path}/report")
+    return read_published(pruned.rows.sparkSession, f"{path}/report")

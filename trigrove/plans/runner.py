@@ -57,13 +57,19 @@ def _stage(spark: SparkSession, path: str, make) -> tuple[DataFrame, str, bool]:
     return read_published(spark, path), "", False
 
 
-def _input_identity(records: DataFrame) -> str:
-    """The files that ``records`` reads, or a hash of its rows if it reads none."""
-    files = sorted(records.inputFiles())
-    if files:
-        return hashlib.sha256("\n".join(files).encode()).hexdigest()
-    rows = records.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*records.columns))).first()
-    return f"{rows[0]} rows, {rows[1]}"
+def _input_identity(records: DataFrame, files: str | None) -> str:
+    """Tells the rows of ``records`` from others: what is taken from which files, and
+    their sizes and times. Rows that come from no file are hashed."""
+    spark = records.sparkSession
+    plan = records._jdf.queryExecution().analyzed().canonicalized().toString()
+    paths = [files] if files else records.inputFiles()
+    if paths:
+        # The content isn't among the columns, so it isn't read.
+        rows = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    else:
+        rows = records
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{hashlib.sha256(plan.encode()).hexdigest()} {found[0]} {found[1]}"
 
 
 def _claim(spark: SparkSession, path: str, job: dict[str, str]) -> None:
@@ -78,22 +84,32 @@ def _claim(spark: SparkSession, path: str, job: dict[str, str]) -> None:
         raise ValueError(f"{path} belongs to a build with another {', '.join(changed)}; choose a new output folder")
 
 
+def claim_output(
+    spark: SparkSession, records: DataFrame, output: str, seed: int, on_bad_count: str, files: str | None = None
+) -> None:
+    """Reserve ``output`` for one build, before anything is written there. Raises
+    ``ValueError`` if it belongs to another seed, error mode or input."""
+    job = {"seed": str(seed), "error mode": on_bad_count, "input": _input_identity(records, files)}
+    _claim(spark, f"{output.rstrip('/')}/job", job)
+
+
 def run_model_build(
     spark: SparkSession,
     records: DataFrame,
     output: str,
     seed: int = DEFAULT_SEED,
     on_bad_count: str = "skip",
+    files: str | None = None,
 ) -> BuildReport:
     """Build the model of ``records`` (``ngram, unit, occurrences``) into
     ``output``, reusing stages a stopped run of the same job completed.
 
     Raises ``ValueError`` if ``output`` holds stages of another seed, error mode or
-    input."""
+    input. Other rows of the same files, and files that were written again, count as
+    another input. ``files`` names the folder of records that were read from sequence
+    files; their rows are read once more without it, to tell them from others."""
     out = output.rstrip("/")
-    _claim(
-        spark, f"{out}/job", {"seed": str(seed), "error mode": on_bad_count, "input": _input_identity(records)}
-    )
+    claim_output(spark, records, out, seed, on_bad_count, files)
     reused = []
 
     counts, _, again = _stage(

@@ -536,3 +536,42 @@ FROM evaluated e
 LEFT JOIN suggested b ON b.month IS NULL AND b.prefix = e.prefix
 LEFT JOIN suggested a ON a.month = e.month AND a.prefix = e.prefix
 GROUP BY e.month"""
+
+PRUNED_MODEL = _chain(RECORDS_OF_CORPUS_TABLE) + """, words AS (
+  SELECT prefix, w3, split_part(prefix, ' ', 2) AS last, sum(prob) AS prob FROM model WHERE prob > 0 GROUP BY ALL
+), fallback AS (
+  SELECT last, w3, sum(prob) / sum(sum(prob)) OVER (PARTITION BY last) AS q FROM words GROUP BY last, w3
+), judged AS (
+  SELECT w.*, q, prob / sum(prob) OVER (PARTITION BY prefix) AS cond_prob,
+         (SELECT n_total FROM total) * prob * ln((1 - (sum(q) OVER (PARTITION BY prefix) - q)) / q) >= 50 AS kept
+  FROM words w JOIN fallback f ON f.last = w.last AND f.w3 = w.w3
+), weights AS (
+  SELECT prefix, CASE WHEN bool_and(kept) THEN 0 ELSE
+         sum(cond_prob) FILTER (WHERE NOT kept) / (1 - coalesce(sum(q) FILTER (WHERE kept), 0)) END AS backoff
+  FROM judged GROUP BY prefix
+)
+SELECT prefix, w3, cond_prob, backoff FROM judged JOIN weights USING (prefix) WHERE kept"""
+
+WORD_COMPLETIONS = _chain(RECORDS_OF_CORPUS_TABLE) + """, words AS (
+  SELECT prefix, w3 AS word, max(prob) AS score FROM model GROUP BY ALL
+  UNION ALL
+  SELECT NULL, split_part(ngram, ' ', 3), sum(c0 + c1) FROM counts GROUP BY ALL
+), begun AS (
+  SELECT *, unnest(list_transform(range(1, length(word) + 1), lambda i: word[:i])) AS letters FROM words
+)
+SELECT prefix, letters, row_number() OVER (PARTITION BY prefix, letters ORDER BY score DESC, word)::INTEGER AS rank, word
+FROM begun QUALIFY rank <= 3"""
+
+CALIBRATION_ON_NEW_LINES = _chain(RECORDS_OF_CORPUS_TABLE) + """, known AS (
+  SELECT ngram, prob, c0 + c1 AS r FROM probs JOIN counts USING (ngram)
+), classes AS (
+  SELECT r, count(*)::BIGINT AS n_trigrams, any_value(prob) AS prob FROM known GROUP BY r
+), fresh AS (
+  SELECT ngram, c0 + c1 AS n FROM (""" + FOLD_COUNTS_OF_LINES + """)
+), seen AS (
+  SELECT r, count(*)::BIGINT AS ngrams, sum(n)::BIGINT AS n FROM fresh LEFT JOIN known USING (ngram) GROUP BY r
+)
+SELECT coalesce(c.r, s.r) AS r, coalesce(c.n_trigrams, s.ngrams) AS n_trigrams, prob,
+       coalesce(s.n, 0)::BIGINT AS new_occurrences,
+       coalesce(s.n, 0) / ((SELECT sum(n) FROM fresh) * coalesce(c.n_trigrams, s.ngrams))::DOUBLE AS observed
+FROM classes c FULL JOIN seen s ON s.r = c.r"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trigrove.functions import java_double_text, java_whole_double_text, trigram_text
 
@@ -112,9 +113,8 @@ def read_corpus(spark: SparkSession, path: str, layout: str = "sequence") -> Dat
 
     ``layout="sequence"`` reads Hadoop sequence files of (offset, text)
     records; ``"text"`` reads plain text files, one value per line. Sequence
-    files have no DataFrame reader, so their records pass through the RDD
-    reader once; convert a large corpus to Parquet with
-    ``convert_lines_to_records`` and read that afterwards.
+    files have no DataFrame reader, so the RDD reader's records are made into rows.
+    That happens within the JVM; no Python worker sees them.
     """
     if layout == "text":
         return spark.read.option("lineSep", "\n").text(path)
@@ -123,7 +123,10 @@ def read_corpus(spark: SparkSession, path: str, layout: str = "sequence") -> Dat
     pairs = spark.sparkContext.sequenceFile(
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
-    return spark.createDataFrame(pairs.map(lambda kv: (kv[1],)), "value string")
+    # What createDataFrame does with an RDD, but without its Python step for each row.
+    schema = StructType().add("offset", "long").add("value", "string")
+    rows = spark._jvm.SerDeUtil.toJavaArray(pairs._to_java_object_rdd())
+    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(rows.rdd(), schema.json()), spark).select("value")
 
 
 # Layouts of the stored stage tables: the pattern of one line and the typed
