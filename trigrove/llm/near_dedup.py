@@ -103,9 +103,13 @@ class Shingler:
 def _word_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest and number of the words of each text, in order."""
     for batch in batches:
-        words = [(t or "").encode("utf-8", "surrogatepass").translate(LOWER).split() for t in batch[1].to_pylist()]
-        digests = [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words]
-        yield pa.record_batch([batch[0], pa.array(digests, pa.binary()), pa.array(map(len, words), pa.int64())], ["id", "digest", "words"])
+        digests, counts = [], []
+        # One text at a time: all words of a batch take ten times its memory.
+        for text in batch[1].cast(pa.binary()):
+            words = (text.as_py() or b"").translate(LOWER).split()
+            digests.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
+            counts.append(len(words))
+        yield pa.record_batch([batch[0], pa.array(digests, pa.binary()), pa.array(counts, pa.int64())], ["id", "digest", "words"])
 
 
 SENT = "bucket int, ids binary, sizes binary, counts binary, shingles binary"
@@ -169,8 +173,8 @@ def shared_shingles(texts: DataFrame, words: int, bits: int) -> DataFrame:
 
         size = 0
         for batch in batches:
-            for key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                held.append((key, (text or "").encode("utf-8", "surrogatepass").translate(LOWER)))
+            for key, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()), strict=True):
+                held.append((key, (text.as_py() or b"").translate(LOWER)))
                 size += len(held[-1][1])
                 if size > BATCH_BYTES or len(held) == BATCH_TEXTS:
                     yield flush()
@@ -273,16 +277,21 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         if new * 8 <= placed.select("component").distinct().count():
             break
 
-    # All pairs of members that share a shingle, if they aren't connected yet.
+    # All pairs of members that share a shingle, if they aren't connected yet. A pair
+    # comes from the first shingle that both have, not from each one.
+    lists = lists.groupBy("gid").agg(F.sort_array(F.collect_list("shingle")).alias("all"))
+    lists = lists.select("gid", "all", F.posexplode("all").alias("at", "shingle"))
+    lists = lists.select("gid", "shingle", F.slice("all", 1, "at").alias("before"))
     sketch = sets.select("id", (F.col("n") - F.size("shingles")).alias("own"), _parities("shingles").alias("bins"))
     listed = materialize(lists.join(placed.join(sketch, "id"), "gid"), "member-lists")
     x, y = (
-        listed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "own", "bins")])
+        listed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "own", "bins", "before")])
         for side in "xy"
     )
     apart = (F.col("component_x") < F.col("component_y")) & _similar_size(F.col("n_x"), F.col("n_y"), percent)
-    pairs = x.join(y, (x["shingle"] == y["shingle"]) & apart & _may_link(percent))
-    return links.union(_verified(pairs.select(*_ordered("id_x", "id_y")).distinct(), sets, percent))
+    first = ~F.arrays_overlap("before_x", "before_y")
+    pairs = x.join(y, (x["shingle"] == y["shingle"]) & apart & _may_link(percent) & first)
+    return links.union(_verified(pairs.select(*_ordered("id_x", "id_y")), sets, percent))
 
 
 def _by_row(source: DataFrame, words: int, percent: int) -> DataFrame:
