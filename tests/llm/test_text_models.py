@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trigrove.llm import language, quality, secrets, toxicity
+from trigrove.session import materialize_counted
 
 ENGLISH = "the a of and this that with from house water think there because light".split()
 GERMAN = "der die das und nicht zwischen schule wasser häuser über durch licht weil".split()
@@ -79,7 +80,10 @@ def test_toxicity_finds_disguised_insults(spark):
     scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", toxicity.toxicity_of(F.col("text"), model).alias("s")).collect()}
     assert all((scores[i] >= 0.5) == (i % 3 == 0) for i in range(330))
     assert scores[900] < 0.5
-    assert toxicity.learn_toxicity(docs, docs.limit(0).select("doc_id", "toxic")).bias == pytest.approx(-12)
+    labels = docs.select("doc_id", "toxic")
+    assert toxicity.learn_toxicity(docs, labels.limit(0)).bias == pytest.approx(-12)
+    assert toxicity.learn_toxicity(docs.limit(0), labels).bias == pytest.approx(-12)
+    assert toxicity.learn_toxicity(docs.filter("toxic = 1"), labels).bias == pytest.approx(12)
 
 
 def test_secret_filter(spark):
@@ -89,6 +93,8 @@ def test_secret_filter(spark):
     value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     rows = [(f'{text(ENGLISH, i, 8)} {"token = " if i % 2 else "commit "}{value(i)} and so on', value(i), "src/a.py", i % 2) for i in range(300)]
     findings = spark.createDataFrame(rows, "text string, value string, path string, is_secret int")
+    # Rows counted while they are written leave a listener in the session.
+    materialize_counted(findings, "counted")
     judge = secrets.train_filter(findings)
     docs = spark.createDataFrame(
         [(1, f"see token = {value(999)} here", None), (2, f"see commit {value(998)} here", None), (3, None, None), (4, "", None)],

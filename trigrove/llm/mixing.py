@@ -19,6 +19,8 @@ from trigrove.operators.broadcast import bounded_broadcast
 from trigrove.session import materialize
 
 UNIT = 2.0**-53
+# The largest mean of one draw; larger ones are sums of several draws.
+MAX_RATE = 50
 
 
 def uniform(*values: Column) -> Column:
@@ -44,7 +46,8 @@ def poisson_table(rate: Column) -> Column:
 def repetition_rates(
     docs: DataFrame, source: str, weights: Mapping[str, float] | None, total: int | None
 ) -> DataFrame:
-    """Per source: ``source``, ``docs``, ``rate`` and the ``up_to`` table.
+    """Per source: ``source``, ``docs``, ``rate``, how many ``draws`` make it up and the
+    ``up_to`` table of one draw.
 
     ``weights`` gives target shares in any unit; a source that it doesn't name
     gets none. Without weights all sources weigh the same. Documents without a
@@ -63,7 +66,8 @@ def repetition_rates(
     size = float(total if total is not None else sums["all_docs"] or 0)
     share = F.col("weight") / F.lit(sums["all_weight"] or 1.0)
     rated = weighed.withColumn("rate", share * F.lit(size) / F.col("docs"))
-    return rated.select("source", "docs", "rate", poisson_table(F.col("rate")).alias("up_to"))
+    rated = rated.withColumn("draws", F.greatest(F.ceil(F.col("rate") / MAX_RATE), F.lit(1)).cast("int"))
+    return rated.select("source", "docs", "rate", "draws", poisson_table(F.col("rate") / F.col("draws")).alias("up_to"))
 
 
 def mix_sources(
@@ -81,24 +85,31 @@ def mix_sources(
 
     The result has about ``total`` rows (as many as ``docs``, if not given); the
     expected share of each source is exact. ``copy_column`` names an optional
-    column that numbers the repeats of a row from 1. Rows with equal keys are
+    column that numbers the repeats of a row from 1 (with ``_`` before it if ``docs`` has
+    a column of that name). Rows with equal keys are
     repeated alike; a row without key draws by its text. Columns stay as they
     are, null or not. An empty table gives an empty result.
     """
     rates = materialize(repetition_rates(docs, source, weights, total), "source-rates")
-    names = {c: free_name(docs, f"mix_{c}") for c in ("source", "up_to", "copy")}
-    rates = rates.select(*[F.col(c).alias(names[c]) for c in ("source", "up_to")])
+    names = {c: free_name(docs, f"mix_{c}") for c in ("source", "up_to", "draws", "copy")}
+    rates = rates.select(*[F.col(c).alias(names[c]) for c in ("source", "up_to", "draws")])
     joined = docs.join(
         bounded_broadcast(rates, MAX_BROADCAST_IDS), docs[source].eqNullSafe(rates[names["source"]])
     )
     identity = [docs[key], F.when(docs[key].isNull(), docs[text])]
-    draw = uniform(F.lit(seed), *identity)
-    times = F.size(F.filter(F.col(names["up_to"]), lambda p: p <= draw))
+
+    def drawn(*turn: Column) -> Column:
+        draw = uniform(F.lit(seed), *identity, *turn)
+        return F.size(F.filter(F.col(names["up_to"]), lambda p: p <= draw))
+
+    draws = F.col(names["draws"])
+    more = F.aggregate(F.sequence(F.lit(2), draws), F.lit(0), lambda n, turn: n + drawn(turn))
+    times = drawn() + F.when(draws > 1, more).otherwise(0)
     repeats = F.when(times > 0, F.sequence(F.lit(1), times)).otherwise(F.array().cast("array<int>"))
     copies = joined.select(*[docs[c] for c in docs.columns], F.explode(repeats).alias(names["copy"]))
     place = F.xxhash64(F.lit(seed + 1), copies[key], F.when(copies[key].isNull(), copies[text]), names["copy"])
     # Random partition, then random order within it: a uniform order overall.
     mixed = copies.repartition(place).sortWithinPartitions(place)
     if copy_column:
-        return mixed.withColumnRenamed(names["copy"], copy_column)
+        return mixed.withColumnRenamed(names["copy"], free_name(docs, copy_column))
     return mixed.drop(names["copy"])

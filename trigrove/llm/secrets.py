@@ -21,7 +21,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigrove.session import materialize
+from trigrove.session import materialize, scratch_path
 
 LONG_TOKEN = re.compile(r"[A-Za-z0-9_+/=\-]{16,}")
 NAMED_VALUE = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{6,})")
@@ -124,7 +124,11 @@ def train_filter(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: in
         VectorAssembler(inputCols=[*NUMBERS, "near", "where"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, featureSubsetStrategy="onethird"),
     ]
-    return SecretFilter(Pipeline(stages=steps).fit(materialize(found, "training-candidates")), dictionary)
+    fitted, path = Pipeline(stages=steps).fit(materialize(found, "training-candidates")), scratch_path(findings.sparkSession, "forest")
+    # A fitted forest holds on to its training session, which can't be sent to executors;
+    # a loaded one doesn't.
+    fitted.save(path)
+    return SecretFilter(PipelineModel.load(path), dictionary)
 
 
 def find_secrets(

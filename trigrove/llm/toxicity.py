@@ -251,8 +251,9 @@ def learn_toxicity(
 
     found = rows.select("text", "is_toxic").mapInArrow(extract, "grams binary, n binary, words long, is_toxic int").collect()
     toxic = np.array([r["is_toxic"] for r in found], float)
-    if toxic.min(initial=1) == toxic.max(initial=0):
-        return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), 0.0, -12.0)
+    if len(np.unique(toxic)) < 2:
+        # Only texts of one kind, or none, have a label.
+        return ToxicityModel(characters, np.empty(0, np.int64), np.empty(0), 0.0, 12.0 if toxic.any() else -12.0)
     texts = [(np.frombuffer(r["grams"], np.uint32), np.frombuffer(r["n"], np.uint8), r["words"]) for r in found]
     grams, at = _fit(texts, toxic, np.where(toxic == 1, 1 / kept[1], 1 / kept[0]))
     return ToxicityModel(characters, grams, at[:-2], float(at[-2]), float(at[-1]))
