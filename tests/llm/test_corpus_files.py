@@ -28,6 +28,15 @@ def test_mixing_meets_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_a_source_can_be_repeated_often(spark):
+    rows = [(i, "many", "x") for i in range(40_000)] + [(-1, "one", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, copy string")
+    mixed = mixing.mix_sources(docs.withColumn("text", F.lit("t")), copy_column="copy")
+    copies = [r["_copy"] for r in mixed.filter("source = 'one'").collect()]
+    # A Poisson draw with mean 20,000.5 and a standard deviation of 141.
+    assert abs(len(copies) - 20_000) < 700 and sorted(copies) == list(range(1, len(copies) + 1))
+
+
 @pytest.mark.parametrize("rate", [0.3, 1.0, 40.0, 1000.0])
 def test_poisson_table(spark, rate):
     table = spark.range(1).select(mixing.poisson_table(F.lit(rate)).alias("t")).first()["t"]
@@ -51,6 +60,7 @@ def test_fullest_matches_all_combinations():
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["", None, "It's HERE, isn't it?", "Å café au lait\x1cx", "many words " * 3000, "12 times ###!!", "same", "same"]
+    texts += ["A <|endoftext|> b<|startoftext|>", "x <|ENDOFTEXT|> y", "(dots...) y'S, İ. ß'. 12,5. 中文。x. a,\u0301"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     packed = packing.pack_documents(docs, path, length=64).collect()
     tokenizer, expected = Tokenizer.from_file(path), {}

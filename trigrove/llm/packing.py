@@ -12,9 +12,13 @@ their places in parallel.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +34,8 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 # Chunks of text whose ids a worker remembers, about 150 bytes each.
 CACHED_CHUNKS = 600_000
+# Text whose new chunks are encoded together.
+BATCH_BYTES = 500_000
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 PIECES = (
@@ -38,33 +44,50 @@ PIECES = (
 
 
 class ChunkTokenizer:
-    """Ids of texts by a tokenizer that lower-cases, drops white space and never
-    joins characters across it: each chunk between white space is encoded once
-    and remembered."""
+    """Ids of texts by a tokenizer that lower-cases, drops white space and never joins
+    characters across it, or letters with punctuation after them. Each chunk between
+    white space is encoded once, without such punctuation, and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)).encode()) if special else None
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, chunks: set[bytes]) -> None:
-        new = list(chunks)
-        texts = [c.decode("utf-8", "surrogatepass") for c in new]
-        for chunk, found in zip(
-            new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True
-        ):
-            self.known[chunk] = np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        chunks = text.encode("utf-8", "surrogatepass").translate(LOWER).split()
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        parts = []
+        for chunk in chunks:
+            text = chunk.decode("utf-8", "surrogatepass")
+            word = text.rstrip(string.punctuation)
+            # A letter may end in a mark, which belongs to what follows, in lower case.
+            parts.append((word, text[len(word) :]) if word and word[-1].lower()[-1].isalpha() else (text, ""))
+        new = {p for pair in parts for p in pair}
+        # The tokenizer changes nothing about plain words, so its model can take them at once.
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        ids = {w: array("I", [t.id for t in self.model.tokenize(w)]).tobytes() for w in plain}
+        others = list(new - ids.keys())
+        ids |= zip(others, self._encoded(others), strict=True)
+        for chunk, (word, after) in zip(chunks, parts, strict=True):
+            self.known[chunk] = ids[word] + ids[after]
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        lower = [t.translate(LOWER) for t in texts]
+        # Special tokens count only in the case in which they are written.
+        whole = [bool(self.special and self.special.search(t)) for t in lower]
+        split = [[] if w else t.split() for t, w in zip(lower, whole, strict=True)]
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        unknown = {c for c in chunks if c not in self.known}
+        unknown = {c for c in chain.from_iterable(split) if c not in self.known}
         if unknown:
-            self._learn(unknown)
-        return b"".join([self.known[c] for c in chunks])
+            self._learn(list(unknown))
+        for text, chunks, w in zip(texts, split, whole, strict=True):
+            yield self._encoded([text.decode("utf-8", "surrogatepass")])[0] if w else b"".join(map(self.known.__getitem__, chunks))
 
 
 @cache
@@ -85,10 +108,20 @@ def cut_documents(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, run = _tokenizer(tokenizer_path), TaskContext.get().partitionId()
         used = [0] * (length + 1)
+        def encoded(texts: pa.Array) -> Iterator[bytes]:
+            waiting, size = [], 0
+            for text in texts.cast(pa.binary()):
+                waiting.append(text.as_py() or b"")
+                size += len(waiting[-1])
+                if size > BATCH_BYTES:
+                    yield from tokenizer.encode(waiting)
+                    waiting, size = [], 0
+            yield from tokenizer.encode(waiting)
+
         for batch in batches:
             rows = []
-            for doc, value in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                ids = memoryview(tokenizer.encode(value or "") + end)
+            for doc, found in zip(batch[0].to_pylist(), encoded(batch[1]), strict=True):
+                ids = memoryview(found + end)
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     n = len(part) // 4
