@@ -68,6 +68,9 @@ PAIRS = {
     "complete_typed_word": (jobs.complete_typed_word, sql.WORD_COMPLETIONS),
     "prune_model": (jobs.prune_model, sql.PRUNED_MODEL),
     "calibrate_on_new_files": (jobs.calibrate_on_new_files, sql.CALIBRATION_ON_NEW_LINES),
+    "measure_keystroke_savings": (jobs.measure_keystroke_savings, sql.KEYSTROKE_SAVINGS),
+    "suggest_next_phrase": (jobs.suggest_next_phrase, sql.NEXT_PHRASES),
+    "correct_typed_words": (jobs.correct_typed_words, sql.CORRECTED_WORDS),
 }
 
 

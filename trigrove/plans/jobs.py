@@ -17,11 +17,13 @@ from trigrove.functions import DEFAULT_SEED, is_trigram
 from trigrove.operators import (
     classes,
     completion,
+    corrections,
     counting,
     deliveries,
     interpolation,
     model,
     overlap,
+    phrases,
     pruning,
     records,
     reports,
@@ -574,3 +576,20 @@ def fit_interpolation_weights(spark: SparkSession, root: str) -> DataFrame:
     rows = [(*map(float, fitted[0]), float(fitted[1]), fitted[2])] if fitted else []
     names = [f"weight_{i} double" for i in (3, 2, 1, 0)]
     return spark.createDataFrame(rows, ", ".join([*names, "mean_log_prob double", "n_eval bigint"]))
+
+
+def measure_keystroke_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, the keystrokes that people save by picking words on offer."""
+    build = _records_build(spark, root)
+    return completion.keystroke_savings(_typed_trigrams(spark, root), build.model, build.counts)
+
+
+def suggest_next_phrase(spark: SparkSession, root: str) -> DataFrame:
+    """The most probable next three words of every context, taken together."""
+    return phrases.likely_phrases(_records_build(spark, root).model)
+
+
+def correct_typed_words(spark: SparkSession, root: str) -> DataFrame:
+    """Typed words that the corpus doesn't know, with the likeliest word meant."""
+    counts = count_trigrams(tables.corpus_records(spark, root))
+    return corrections.correct_words(_requests(spark, root), counts)

@@ -575,3 +575,74 @@ SELECT coalesce(c.r, s.r) AS r, coalesce(c.n_trigrams, s.ngrams) AS n_trigrams,
        coalesce(s.n, 0)::BIGINT AS new_occurrences,
        coalesce(s.n, 0) / ((SELECT sum(n) FROM fresh) * coalesce(c.n_trigrams, s.ngrams))::DOUBLE AS observed
 FROM classes c FULL JOIN seen s ON s.r = c.r"""
+
+
+NEXT_PHRASES = _chain(RECORDS_OF_CORPUS_TABLE) + """, mass AS (
+  SELECT prefix, w3, sum(prob) AS mass FROM model WHERE prob > 0 GROUP BY ALL
+), steps AS (
+  SELECT prefix, w3, mass / sum(mass) OVER (PARTITION BY prefix) AS p, split_part(prefix, ' ', 2) || ' ' || w3 AS next
+  FROM mass
+), phrases AS (
+  SELECT prefix, 1 AS n_words, [w3] AS phrase, p AS prob FROM steps
+  UNION ALL
+  SELECT a.prefix, 2, [a.w3, b.w3], a.p * b.p FROM steps a JOIN steps b ON b.prefix = a.next
+  UNION ALL
+  SELECT a.prefix, 3, [a.w3, b.w3, c.w3], a.p * (b.p * c.p)
+  FROM steps a JOIN steps b ON b.prefix = a.next JOIN steps c ON c.prefix = b.next
+)
+SELECT prefix, n_words, phrase, prob FROM phrases
+QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY n_words DESC, round(prob, 14) DESC, phrase) = 1"""
+
+CORRECTED_WORDS = _chain(RECORDS_OF_CORPUS_TABLE) + """, corpus AS (
+  SELECT part AS known, sum(n)::BIGINT AS weight
+  FROM (SELECT unnest(string_split(ngram, ' ')) AS part, c0 + c1 AS n FROM counts) WHERE part != '' GROUP BY part
+), typed AS (
+  SELECT word, count(DISTINCT request_id)::BIGINT AS n_requests
+  FROM (SELECT request_id, unnest(regexp_extract_all(context, '[^ \\t\\n\\r]+')) AS word FROM predict_requests)
+  WHERE word NOT IN (SELECT known FROM corpus) GROUP BY word
+), alike AS (  -- one half of the word is as it was
+  SELECT word, known, weight, length(word) // 2 - 1 AS half FROM typed JOIN corpus ON abs(length(word) - length(known)) <= 1
+  WHERE half < 1 OR word[:half] = known[:half] OR right(word, half) = right(known, half)
+), candidates AS (
+  SELECT word, count(*)::BIGINT AS n_candidates, first(known ORDER BY weight DESC, known) AS correction
+  FROM alike
+  WHERE len(list_filter(range(0, length(word) + 1), lambda i: left(word, i) = left(known, i) AND (
+    word[i + 2:] = known[i + 1:] AND length(word) > length(known)
+    OR word[i + 1:] = known[i + 2:] AND length(word) < length(known)
+    OR length(word) = length(known) AND word[i + 2:] = known[i + 2:]
+    OR length(word) = length(known) AND word[i + 3:] = known[i + 3:]
+       AND word[i + 1] = known[i + 2] AND word[i + 2] = known[i + 1]))) > 0
+  GROUP BY word
+)
+SELECT word, n_requests, coalesce(n_candidates, 0)::BIGINT AS n_candidates, correction
+FROM typed LEFT JOIN candidates USING (word)"""
+
+KEYSTROKE_SAVINGS = _chain(RECORDS_OF_CORPUS_TABLE) + _REQUESTS + """, typed AS (
+  SELECT lang, prefix, next_word FROM answered WHERE next_word IS NOT NULL AND n_words >= 2
+), near AS (
+  SELECT prefix, w3 AS word, max(prob) AS score FROM model WHERE prefix IN (SELECT prefix FROM typed) GROUP BY ALL
+), far AS (
+  SELECT split_part(ngram, ' ', 3) AS word, sum(c0 + c1) AS score FROM counts GROUP BY ALL
+), begun AS (
+  SELECT *, unnest(list_transform(range(0, length(next_word) + 1), lambda i: next_word[:i])) AS letters
+  FROM (SELECT DISTINCT prefix, next_word FROM typed)
+), far_offers AS (
+  SELECT letters, word, score FROM (SELECT DISTINCT letters FROM begun) JOIN far ON starts_with(word, letters)
+  QUALIFY row_number() OVER (PARTITION BY letters ORDER BY score DESC, word) <= 6
+), offers AS (
+  SELECT b.prefix, next_word, b.letters, word, 0 AS turn, score
+  FROM begun b JOIN near n ON n.prefix = b.prefix AND starts_with(word, b.letters)
+  UNION ALL
+  SELECT b.prefix, next_word, b.letters, word, 1, score FROM begun b JOIN far_offers f ON f.letters = b.letters
+  WHERE NOT EXISTS (SELECT 1 FROM near n WHERE n.prefix = b.prefix AND n.word = f.word)
+), picked AS (
+  SELECT prefix, next_word, min(length(letters)) + 1 AS strokes
+  FROM (SELECT * FROM offers
+        QUALIFY row_number() OVER (PARTITION BY prefix, next_word, letters ORDER BY turn, score DESC, word) <= 3)
+  WHERE word = next_word GROUP BY ALL
+)
+SELECT lang, count(*)::BIGINT AS n_eval, sum(length(next_word))::BIGINT AS characters,
+       sum(least(coalesce(strokes, length(next_word)), length(next_word)))::BIGINT AS keystrokes,
+       CASE WHEN sum(length(next_word)) > 0 THEN 1 - sum(least(coalesce(strokes, length(next_word)), length(next_word)))
+                                                       / sum(length(next_word)) END::DOUBLE AS saved
+FROM typed LEFT JOIN picked USING (prefix, next_word) GROUP BY lang"""
