@@ -22,9 +22,10 @@ SHORT = 24
 
 
 def _shortened(word: Column) -> Column:
-    """``word`` and every result of taking out one of its characters."""
+    """A short ``word`` and every result of taking out one of its characters."""
     without = lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word)))
-    return F.array_distinct(F.concat(F.array(word), F.transform(F.sequence(F.lit(1), F.length(word)), without)))
+    places = F.sequence(F.lit(1), F.least(F.length(word), F.lit(SHORT + 1)))
+    return F.array_distinct(F.concat(F.array(word), F.transform(places, without)))
 
 
 def _ends(word: Column, length: Column) -> Column:
@@ -61,12 +62,20 @@ def _shared_start(a: Column, b: Column) -> Column:
 
 
 def one_slip_apart(a: Column, b: Column) -> Column:
-    """Whether one slip turns ``a`` into ``b``; equal words are not a slip apart."""
-    char = lambda i: F.substring(a, i, F.lit(1))
-    swap = lambda n: F.concat(F.substring(a, F.lit(1), n), char(n + 2), char(n + 1), F.substring(a, n + 3, F.length(a)))
-    swapped = F.exists(F.array(_shared_start(a, b)), lambda n: swap(n) == b)
-    edits = F.levenshtein(a, b, 2)
-    return (edits == 1) | ((edits == 2) & (F.length(a) == F.length(b)) & swapped)
+    """Whether one slip turns ``a`` into ``b``; equal words are not a slip apart.
+
+    The slip is where the words first differ, and after it they must be equal.
+    """
+    char = lambda word, i: F.substring(word, i, F.lit(1))
+    rest = lambda word, i: F.substring(word, i, F.length(word))
+    longer = F.length(a) - F.length(b)
+    swapped = lambda n: (char(a, n + 1) == char(b, n + 2)) & (char(a, n + 2) == char(b, n + 1)) & (rest(a, n + 3) == rest(b, n + 3))
+    slip = lambda n: (
+        F.when(longer == 1, rest(a, n + 2) == rest(b, n + 1))
+        .when(longer == -1, rest(a, n + 1) == rest(b, n + 2))
+        .otherwise((longer == 0) & ((rest(a, n + 2) == rest(b, n + 2)) | swapped(n)))
+    )
+    return (a != b) & F.exists(F.array(_shared_start(a, b)), slip)
 
 
 def correct_words(requests: DataFrame, counts: DataFrame) -> DataFrame:
