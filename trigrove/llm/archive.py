@@ -193,7 +193,12 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
             yield _batch(out, RECORDS)
 
     section = F.floor(F.col("offset") / SECTION)
-    ordered = selected.select("path", "offset", "length", section.alias("section")).repartition("path", "section")
+    wanted = selected.select("path", "offset", "length", section.alias("section"))
+    # Rows of the index are tiny, so Spark would merge them into one task: the number of
+    # tasks goes by the bytes to be read.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-size // SECTION), selected.sparkSession.sparkContext.defaultParallelism)
+    ordered = wanted.repartition(tasks, "path", "section")
     return ordered.sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
 
 
