@@ -95,12 +95,17 @@ def test_archive_round_trip(spark):
         payload = (html or "").encode()
         assert found[key]["payload_bytes"] == len(payload)
         assert found[key]["payload"] == (None if key == 3 else payload)
+    tasks = archive.read_records(index, folder).rdd.getNumPartitions()
+    assert tasks >= spark.sparkContext.defaultParallelism
     some = archive.read_records(index.filter("page_id in (2, 6)"), folder)
     assert {r["page_id"] for r in some.collect()} == {2, 6}
     assert archive.read_records(archive.write_archives(pages.limit(0), folder), folder).count() == 0
 
 
-def test_vector_search_matches_brute_force(spark):
+@pytest.mark.parametrize("rows_at_a_time", [(8192, 256), (50, 16)])
+def test_vector_search_matches_brute_force(spark, monkeypatch, rows_at_a_time):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", rows_at_a_time[0])
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", rows_at_a_time[1])
     rng = np.random.default_rng(3)
     vectors = [(i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(400, 8)))]
     vectors += [(i, vectors[7][1], 0) for i in range(400, 420)]

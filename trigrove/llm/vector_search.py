@@ -108,10 +108,11 @@ def top_vectors(
             F.collect_list("id").alias(f"{name}_ids"), F.collect_list("parts").alias(f"{name}_parts")
         )
 
-    # Each block of queries meets each shard once: rows here are whole blocks.
-    asked = packed(rows.filter("asks"), "block", blocks)
-    stored = packed(rows, "shard", shards).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))
+    # Each block of queries meets each shard once: rows here are whole blocks. The queries
+    # are copied for every shard, as they are fewer; the shards move once.
+    stored = packed(rows, "shard", shards)
+    asked = packed(rows.filter("asks"), "block", blocks).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1)))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def top_vectors(
                         {"query_id": np.full(len(found), query_id), "vec_id": found, "score": scores}
                     )
 
-    hits = stored.join(asked, "block").select("block_ids", "block_parts", "shard_ids", "shard_parts")
+    hits = stored.join(asked, "shard").select("block_ids", "block_parts", "shard_ids", "shard_parts")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.mapInArrow(search, HITS).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
