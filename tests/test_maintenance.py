@@ -117,6 +117,15 @@ def test_models_by_group_are_ordered(spark, small):
     assert total == model.count()
 
 
+def test_null_and_empty_groups_have_folders_of_their_own(spark):
+    rows = [(None, "a b", "c", 0.1), ("", "a b", "d", 0.2), ("he", "a b", "e", 0.3)]
+    path = _tmp("per-language")
+    write_models_by_group(spark.createDataFrame(rows, "lang string, prefix string, w3 string, prob double"), "lang", path)
+    found = {os.path.basename(f): _lines_in(f) for f in glob.glob(f"{path}/lang=*")}
+    assert sorted(len(lines) for lines in found.values()) == [1, 1, 1]
+    assert "a b d" in found["lang=(empty)"][0]
+
+
 def test_sharded_files(spark, small):
     model = jobs.build_model_from_records(spark, small)
     path = _tmp("sharded")

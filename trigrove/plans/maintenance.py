@@ -122,8 +122,11 @@ def write_models_by_group(model: DataFrame, group: str, path: str) -> None:
 
     The rows are range-sorted by group and then in model order, which the
     partitioned writer keeps, so each group's files read in name order give its
-    model in order.
+    model in order. An empty value is written as ``(empty)``: folders named after
+    nothing are those of null.
     """
+    if dict(model.dtypes)[group] == "string":
+        model = model.withColumn(group, F.when(F.col(group) == "", "(empty)").otherwise(F.col(group)))
     ordered = model.orderBy(group, *model_order())
     model_lines(ordered, keep=(group,)).write.mode("errorifexists").partitionBy(group).text(path)
 
