@@ -123,3 +123,12 @@ def test_vector_search_matches_brute_force(spark, monkeypatch, rows_at_a_time):
         assert got[query] == [(i, -s) for s, i in scores]
     assert len(got) == sum(i % 7 == 0 for i in whole)
     assert vector_search.top_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vector_search_keeps_copied_queries_off_the_driver(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 10)
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    found = vector_search.top_vectors(table, F.col("vec_id") % 10 == 0, k=3)
+    assert len(found.collect()) == 30
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out

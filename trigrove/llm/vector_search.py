@@ -132,7 +132,9 @@ def top_vectors(
                         {"query_id": np.full(len(found), query_id), "vec_id": found, "score": scores}
                     )
 
-    hits = stored.join(asked, "shard").select("block_ids", "block_parts", "shard_ids", "shard_parts")
+    # The copies of the queries outgrow the memory of the driver long before the vectors
+    # do, so neither side is broadcast, however small it looks before it is copied.
+    hits = stored.join(asked.hint("merge"), "shard").select("block_ids", "block_parts", "shard_ids", "shard_parts")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.mapInArrow(search, HITS).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
