@@ -65,3 +65,12 @@ def test_calibration(spark):
     found = {tuple(r) for r in calibration(counts, probs, new).collect()}
     assert found == {(1, 2, 0.1, 3, 3 / 20), (3, 1, 0.3, 0, 0.0), (None, 3, None, 7, 7 / 30)}
     assert {tuple(r) for r in calibration(counts, probs, new.limit(0)).collect()} == {(1, 2, 0.1, 0, None), (3, 1, 0.3, 0, None)}
+
+
+def test_calibration_on_a_huge_text(spark):
+    """Occurrences times trigrams need more than 64 bits."""
+    counts = spark.createDataFrame([("a b c", 1, 0), ("a b d", 0, 1)], COUNTS)
+    probs = spark.createDataFrame([("a b c", 0.1), ("a b d", 0.1)], "ngram string, prob double")
+    new = spark.createDataFrame([("a b c", 2**62, 0), ("unknown", 0, 2**61)], COUNTS)
+    found = {r["r"]: (r["new_occurrences"], r["observed"]) for r in calibration(counts, probs, new).collect()}
+    assert found == {1: (2**62, pytest.approx(1 / 3)), None: (2**61, pytest.approx(1 / 3))}

@@ -265,11 +265,11 @@ def calibration(counts: DataFrame, probs: DataFrame, new_counts: DataFrame) -> D
         seen.filter("r is null").withColumnRenamed("_ngrams", "n_trigrams"), allowMissingColumns=True
     )
     occurrences = F.coalesce("new_occurrences", F.lit(0)).cast("bigint")
-    # One row with the size of the new text.
+    # One row with the size of the new text, a double in the product: that may exceed 64 bits.
     return both.crossJoin(F.broadcast(size)).select(
         "r",
         "n_trigrams",
         "prob",
         occurrences.alias("new_occurrences"),
-        F.when(F.col("_size") != 0, occurrences / (F.col("_size") * F.col("n_trigrams"))).alias("observed"),
+        F.when(F.col("_size") != 0, occurrences / (F.col("_size").cast("double") * F.col("n_trigrams"))).alias("observed"),
     )
