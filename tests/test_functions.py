@@ -146,3 +146,19 @@ def test_document_tokens_and_windows(spark):
         "text", "w", sliding_trigrams("w").alias("g")).collect()}
     for text, words, grams in texts:
         assert got[text] == (words, grams), repr(text)
+
+
+def test_document_records_are_counted_without_moving_them(spark, capsys):
+    from trigrove.operators.records import extract_document_records
+
+    rows = [(1, "a b c a b c a"), (2, "a b c"), (3, None), (4, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = extract_document_records(docs)
+    expected = {("a b c", "1", 2), ("b c a", "1", 2), ("c a b", "1", 1), ("a b c", "2", 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    # Documents of one id, or without one, are counted together.
+    more = docs.union(spark.createDataFrame([(1, "a b c"), (None, "x y z"), (None, "x y z")], docs.schema))
+    expected = expected - {("a b c", "1", 2)} | {("a b c", "1", 3), ("x y z", None, 2)}
+    assert sorted(map(tuple, extract_document_records(more).collect()), key=str) == sorted(expected, key=str)

@@ -11,6 +11,7 @@ from trigrove.functions.numbers import (
 from trigrove.functions.text import (
     context_prefix,
     context_words,
+    counted_values,
     document_tokens,
     is_trigram,
     last_two_words,
@@ -23,6 +24,7 @@ __all__ = [
     "DEFAULT_SEED",
     "context_prefix",
     "context_words",
+    "counted_values",
     "document_tokens",
     "fold_of",
     "is_trigram",

@@ -78,6 +78,30 @@ def sliding_trigrams(tokens: Column | str) -> Column:
     return F.when(n >= 3, joined).otherwise(F.array().cast("array<string>"))
 
 
+def counted_values(values: Column | str) -> Column:
+    """The distinct values of an array without nulls, each with its number: an array of
+    structs ``value, n``, sorted by value.
+
+    Sorting puts equal values side by side, so each one's number is the distance from its
+    first place to the next value's. The sorted array and the places are bound to lambda
+    variables (by ``transform`` over an array of one), so they are computed once.
+    """
+
+    def count(s: Column) -> Column:
+        at = F.sequence(F.lit(0), F.size(s) - 1)
+        starts = F.filter(at, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+        return F.transform(F.array(starts), lambda p: F.transform(
+            p,
+            lambda i, k: F.struct(
+                F.get(s, i).alias("value"),
+                (F.coalesce(F.get(p, k + 1), F.size(s)) - i).cast("bigint").alias("n"),
+            ),
+        ))[0]
+
+    counted = F.transform(F.array(F.sort_array(_col(values))), lambda s: F.when(F.size(s) > 0, count(s)))[0]
+    return counted
+
+
 def context_words(context: Column | str) -> Column:
     """Words of a typed context: maximal runs of characters other than space,
     tab, LF and CR. A null context has no words."""

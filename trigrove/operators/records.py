@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.functions import (
+    counted_values,
     document_tokens,
     is_trigram,
     sliding_trigrams,
     strict_int,
     strict_long,
 )
+from trigrove.operators.broadcast import bounded_broadcast
+
+# Document ids that may be broadcast: about 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def _field(value: str, i: int):
@@ -80,13 +85,24 @@ def extract_document_records(
     breaks) form an n-gram; ``unit`` is the document id in decimal text and
     ``occurrences`` how often the n-gram occurs in it.
 
-    The grouping key includes the document, so one long document spreads over
-    as many groups as it has distinct trigrams.
+    A document is counted where it is read, so its trigrams are not shuffled. Only
+    documents that share their id with another one are grouped.
     """
-    grams = document_occurrences(documents, text, doc_id, extra)
-    return grams.groupBy("ngram", "unit", *extra).agg(
+    tokens = documents.select(
+        F.col(doc_id).cast("string").alias("unit"), *extra, document_tokens(text).alias("_w")
+    )
+    counted = tokens.select(F.inline(counted_values(sliding_trigrams("_w"))).alias("ngram", "occurrences"), "unit", *extra)
+    counted = counted.select("ngram", "unit", "occurrences", *extra)
+    ids = documents.groupBy(F.col(doc_id).cast("string").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = ids.filter("_n > 1").select("_id")
+    if repeated.isEmpty():
+        return counted
+    repeated = bounded_broadcast(repeated, MAX_BROADCAST_IDS)
+    same = F.col("unit").eqNullSafe(F.col("_id"))
+    grouped = counted.join(repeated, same, "left_semi").groupBy("ngram", "unit", *extra).agg(
         F.sum("occurrences").cast("bigint").alias("occurrences")
-    ).select("ngram", "unit", F.col("occurrences"), *extra)
+    )
+    return counted.join(repeated, same, "left_anti").unionByName(grouped)
 
 
 def document_occurrences(
