@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
 
 
+def test_words_of_many_languages_are_counted_before_they_pile_up():
+    n = language.WORDS_PER_COUNT // 5
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(n)]
+    batch = [pa.record_batch({"text": [" ".join(words)], "lang": [lang]}) for lang in "abcdefgh"]
+    waiting = iter(batch)
+    first = next(language._count_partition(waiting))
+    assert first["lang"][0].as_py() == "a" and len(list(waiting)) == 2
+
+
 def test_language(spark, docs):
     profiles = language.learn_profiles(docs.filter("doc_id < 100 or doc_id >= 200"))
     found = docs.select("*", language.language_of(F.col("text"), profiles).alias("f")).collect()

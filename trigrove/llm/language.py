@@ -24,8 +24,9 @@ PROFILE_LENGTH = 300
 UNDETERMINED = "und"
 # Bits of one code point: three of them fit a signed 64-bit integer.
 POINT_BITS = 21
-# Distinct words gathered before their n-grams are counted.
-WORDS_PER_COUNT = 200_000
+# Distinct words, of all languages together, gathered before their n-grams are counted:
+# about 20 MB in a worker.
+WORDS_PER_COUNT = 30_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,7 @@ def _count_words(words: Counter) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, Counter] = {}
+    held = 0
 
     def flush(lang: str) -> pa.RecordBatch:
         # Only runs of letters are words here, so each one keeps its own number.
@@ -85,9 +87,12 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
             words = seen.setdefault(lang, Counter())
+            held -= len(words)
             words.update(_only_letters(text).split())
-            if len(words) > WORDS_PER_COUNT:
-                yield flush(lang)
+            held += len(words)
+            if held > WORDS_PER_COUNT:
+                yield from map(flush, list(seen))
+                held = 0
     for lang in list(seen):
         yield flush(lang)
 
