@@ -82,6 +82,22 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_accented_words_go_straight_to_the_model(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["élève", "häuser", "größe", "слово", "中文", "plain"]
+    expected = [np.array(e.ids, np.uint32).tobytes() for e in Tokenizer.from_file(path).encode_batch(words)]
+    tokenizer = packing.ChunkTokenizer(path)
+    monkeypatch.setattr(tokenizer, "_encoded", lambda texts: pytest.fail(f"encoded as text: {texts}"))
+    assert list(tokenizer.encode([w.encode() for w in words])) == expected
+
+
+def test_letters_that_the_tokenizer_changes_are_encoded_as_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["ÉLÈVE", "e\u0301le\u0300ve", "ΟΔΟΣ", "İstanbul", "\u1100\u1161", "Ǆ"]
+    expected = [np.array(e.ids, np.uint32).tobytes() for e in Tokenizer.from_file(path).encode_batch(words)]
+    assert list(packing.ChunkTokenizer(path).encode([w.encode() for w in words])) == expected
+
+
 def test_archive_round_trip(spark):
     page = "<html>" + "é\r\n\r\n" * 40
     rows = [(3, "http://a/\r\nX: y", page, "p"), (1, None, page, "p"), (2, "http://c", "tiny", "p"), (4, "http://c", "tiny", "p"), (5, "http://e", None, "p"), (6, "u", "z" * 3_000_000, "p"), (None, "n", page, "p")]

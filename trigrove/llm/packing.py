@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -36,6 +37,7 @@ END_OF_DOCUMENT = 0
 CACHED_CHUNKS = 600_000
 # Text whose new chunks are encoded together.
 BATCH_BYTES = 500_000
+PUNCTUATION = string.punctuation.encode()
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 PIECES = (
@@ -43,6 +45,28 @@ PIECES = (
 )
 
 
+class Spelling(dict):
+    """A translation table from letters to the characters that the tokenizer's model
+    knows them by; a space stands for what the tokenizer changes or splits off."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        letter = chr(point)
+        pieces = self.pre_tokenizer.pre_tokenize_str("a" + letter)
+        same = self.normalizer.normalize_str(letter) == letter and len(pieces) == 1 and pieces[0][0][0] == "a"
+        self[point] = pieces[0][0][1:] if same else " "
+        return self[point]
+
+    def of(self, text: str) -> str:
+        """The spelling of a word of letters, or nothing if the model can't take the text as it is."""
+        if not text.isalpha() or not unicodedata.is_normalized("NFC", text):
+            return ""
+        spelt = text.translate(self)
+        return "" if " " in spelt else spelt
+
+
 class ChunkTokenizer:
     """Ids of texts by a tokenizer that lower-cases, drops white space and never joins
     characters across it, or letters with punctuation after them. Each chunk between
@@ -54,26 +78,35 @@ class ChunkTokenizer:
         self.model = self.tokenizer.model
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)).encode()) if special else None
+        self.spelling = Spelling(self.tokenizer)
         self.known: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        parts = []
+    def _learn(self, chunks: set[bytes]) -> None:
+        ended, parts = [], set()
         for chunk in chunks:
-            text = chunk.decode("utf-8", "surrogatepass")
-            word = text.rstrip(string.punctuation)
+            word = chunk.rstrip(PUNCTUATION)
             # A letter may end in a mark, which belongs to what follows, in lower case.
-            parts.append((word, text[len(word) :]) if word and word[-1].lower()[-1].isalpha() else (text, ""))
-        new = {p for pair in parts for p in pair}
-        # The tokenizer changes nothing about plain words, so its model can take them at once.
-        plain = [w for w in new if w.isascii() and w.isalpha()]
-        ids = {w: array("I", [t.id for t in self.model.tokenize(w)]).tobytes() for w in plain}
-        others = list(new - ids.keys())
-        ids |= zip(others, self._encoded(others), strict=True)
-        for chunk, (word, after) in zip(chunks, parts, strict=True):
-            self.known[chunk] = ids[word] + ids[after]
+            if word != chunk and word and word.decode("utf-8", "surrogatepass")[-1].lower()[-1].isalpha():
+                after = chunk[len(word) :]
+                ended.append((chunk, word, after))
+                parts |= {word, after}
+            else:
+                parts.add(chunk)
+        others = []
+        for part in parts.difference(self.known):
+            text = part.decode("utf-8", "surrogatepass")
+            # The model can take words at once that the tokenizer only spells in its own way.
+            if spelt := text if part.isalpha() else self.spelling.of(text):
+                self.known[part] = array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+            else:
+                others.append((part, text))
+        if others:
+            self.known.update(zip([p for p, _ in others], self._encoded([t for _, t in others]), strict=True))
+        for chunk, word, after in ended:
+            self.known[chunk] = self.known[word] + self.known[after]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -83,9 +116,7 @@ class ChunkTokenizer:
         split = [[] if w else t.split() for t, w in zip(lower, whole, strict=True)]
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        unknown = {c for c in chain.from_iterable(split) if c not in self.known}
-        if unknown:
-            self._learn(list(unknown))
+        self._learn(set(chain.from_iterable(split)).difference(self.known))
         for text, chunks, w in zip(texts, split, whole, strict=True):
             yield self._encoded([text.decode("utf-8", "surrogatepass")])[0] if w else b"".join(map(self.known.__getitem__, chunks))
 
