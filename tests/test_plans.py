@@ -45,3 +45,18 @@ def test_next_word_ranking_limits_before_the_shuffle(spark, small):
 def test_counts_aggregate_partially(spark, small):
     plan = _plan(jobs.count_by_fold(spark, small))
     assert plan.count("HashAggregate") >= 2
+
+
+def _assert_text_moves_once(model):
+    """The model comes from the documents alone, with no stored counts between, and both
+    its counts and its class table read one shuffle."""
+    assert all("documents.parquet" in f for f in model.inputFiles())
+    model.collect()
+    final = _plan(model).split("== Initial Plan ==")[0]
+    ranges = [line for line in final.splitlines() if "Exchange rangepartitioning" in line]
+    assert sum("ReusedExchange" not in line for line in ranges) == 1
+    assert sum("ReusedExchange" in line for line in ranges) == 1
+
+
+def test_document_model_moves_its_text_once(spark, small):
+    _assert_text_moves_once(jobs.build_model_from_documents(spark, small))

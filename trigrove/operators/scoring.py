@@ -17,12 +17,12 @@ heavily skewed ``r = 1`` partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigrove.functions import java_double_text
 from trigrove.operators.broadcast import bounded_broadcast, join_on_groups
-from trigrove.operators.classes import STAT_NAMES
+from trigrove.operators.classes import STAT_NAMES, filter_complete_classes
 from trigrove.session import materialize
 
 # Rows of a class table that may be broadcast; about 50 MB of five longs.
@@ -111,6 +111,18 @@ def scored_classes(
     return scored.withColumn("prob_text", java_double_text("prob"))
 
 
+def class_probabilities(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``[by...,] r, prob`` of each scored class, from the whole class table.
+
+    ``N`` is the table's own sum of ``tr01`` and ``tr10``, taken by a window over its few
+    rows. So counts that are not stored are aggregated once for both.
+    """
+    mass = F.coalesce(F.col("tr01"), F.lit(0)) + F.coalesce(F.col("tr10"), F.lit(0))
+    with_total = stats.withColumn("n_total", F.sum(mass).over(Window.partitionBy(*by)))
+    complete = filter_complete_classes(with_total).filter(F.col("n_total") != 0)
+    return complete.select(*by, "r", _class_probability().alias("prob"))
+
+
 def score_by_class(
     counts: DataFrame,
     classes: DataFrame,

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigrove.functions import DEFAULT_SEED, fold_of
+from trigrove.operators.broadcast import join_on_groups
 from trigrove.operators.classes import (
     class_stats,
     class_table,
@@ -32,6 +33,7 @@ from trigrove.operators.counting import assign_folds, count_by_fold, filter_trig
 from trigrove.operators.model import model_order, sort_model, split_prefix
 from trigrove.operators.scoring import (
     MAX_BROADCAST_CLASSES,
+    class_probabilities,
     join_class_stats,
     score_by_class,
     scored_classes,
@@ -213,3 +215,27 @@ def build_model(
     single plan.
     """
     return build_from_counts(count_trigrams(records, seed, on_bad_count, by), by, keep)
+
+
+def model_in_one_shuffle(
+    records: DataFrame, seed: int = DEFAULT_SEED, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """The model of ``build_model`` in its total order (within each group of ``by``),
+    ``[by...,] prefix, w3, prob``, for records whose n-grams are mostly different.
+
+    Counting such records before a shuffle saves little and needs much memory, and
+    storing and sorting their counts moves the text again. Here the records are
+    dealt out by ranges of contexts, which serves the counts and the order alike. The
+    class table is counted from the same shuffle. Nothing is stored, so every use of the
+    result counts again.
+
+    N-grams must be three words joined by single spaces, so that context and word tell
+    them apart. A context is counted by one task.
+    """
+    folded = split_prefix(assign_folds(usable_records(records), seed))
+    dealt = folded.select(*by, "prefix", "w3", "fold", "occurrences").repartitionByRange(*by, "prefix")
+    counts = count_by_fold(dealt, ngram="w3", by=(*by, "prefix")).withColumnRenamed("ngram", "w3")
+    # At most about 2 * sqrt(2 N) rows a group: 110,000 for 1.5 billion occurrences.
+    classes = F.broadcast(class_probabilities(class_table(counts, by), by))
+    scored = join_on_groups(counts.withColumn("r", F.col("c0") + F.col("c1")), classes, by, ("r",), "inner")
+    return scored.select(*by, "prefix", "w3", "prob").orderBy(*by, *model_order())

@@ -36,6 +36,7 @@ from trigrove.plans.build import (
     ModelBuild,
     build_model,
     count_trigrams,
+    model_in_one_shuffle,
     score_variants,
     usable_records,
 )
@@ -88,7 +89,7 @@ def build_model_from_documents(
     """The ordered knowledge base of a table of free-text documents (``spread``:
     see ``tables.documents``)."""
     docs = tables.documents(spark, root, spread).select("doc_id", "text")
-    return build_model(records.document_occurrences(docs)).ordered_model
+    return model_in_one_shuffle(records.document_occurrences(docs))
 
 
 # ---------------------------------------------------------------- the five stages
