@@ -60,3 +60,7 @@ def _assert_text_moves_once(model):
 
 def test_document_model_moves_its_text_once(spark, small):
     _assert_text_moves_once(jobs.build_model_from_documents(spark, small))
+
+
+def test_models_per_language_move_their_text_once(spark, small):
+    _assert_text_moves_once(jobs.build_model_per_language(spark, small))

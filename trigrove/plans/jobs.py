@@ -490,10 +490,10 @@ def multi_seed_estimate(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -
 
 
 def build_model_per_language(spark: SparkSession, root: str) -> DataFrame:
-    """One model per document language (null is its own group), in one plan."""
+    """One ordered model per document language (null is its own group), in one plan."""
     docs = tables.documents(spark, root).select("doc_id", "text", "lang")
     recs = records.document_occurrences(docs, extra=("lang",))
-    return build_model(recs, by=("lang",)).model
+    return model_in_one_shuffle(recs, by=("lang",))
 
 
 # ---------------------------------------------------------------- serving
