@@ -98,6 +98,18 @@ def test_letters_that_the_tokenizer_changes_are_encoded_as_text():
     assert list(packing.ChunkTokenizer(path).encode([w.encode() for w in words])) == expected
 
 
+def test_the_tokenizer_remembers_the_first_chunks_only(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 4)
+    monkeypatch.setattr(packing, "KEPT_CHUNKS", 2)
+    texts = ["the house", "water, light! ends", "the house of water", "a b c d"]
+    expected = [np.array(e.ids, np.uint32).tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    tokenizer = packing.ChunkTokenizer(path)
+    assert [next(tokenizer.encode([t.encode()])) for t in texts] == expected
+    tokenizer.forget()
+    assert set(tokenizer.known) == {b"the", b"house"}
+
+
 def test_archive_round_trip(spark):
     page = "<html>" + "é\r\n\r\n" * 40
     rows = [(3, "http://a/\r\nX: y", page, "p"), (1, None, page, "p"), (2, "http://c", "tiny", "p"), (4, "http://c", "tiny", "p"), (5, "http://e", None, "p"), (6, "u", "z" * 3_000_000, "p"), (None, "n", page, "p")]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,22 @@ def test_words_of_many_languages_are_counted_before_they_pile_up():
     assert first["lang"][0].as_py() == "a" and len(list(waiting)) == 2
 
 
+def test_one_text_of_a_batch_is_decoded_at_a_time():
+    texts = pa.array([text(ENGLISH, i % 5, 2_000) for i in range(1_000)])
+    batch = pa.record_batch({"text": texts, "lang": ["en"] * len(texts)})
+    profiles = language.Profiles(("en",), np.array([97]), np.array([[0]]), 300)
+    list(language._count_partition(iter([batch.slice(0, 5)])))
+    tracemalloc.start()
+    list(language._count_partition(iter([batch])))
+    counting = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    found = language._classified(texts.slice(0, 200), profiles)
+    classifying = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 200 and found[0]["lang"].as_py() == "en"
+    assert max(counting, classifying) < texts.nbytes / 4
+
+
 def test_language(spark, docs):
     profiles = language.learn_profiles(docs.filter("doc_id < 100 or doc_id >= 200"))
     found = docs.select("*", language.language_of(F.col("text"), profiles).alias("f")).collect()

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigrove.llm.memory import release_memory
+
 PROFILE_LENGTH = 300
 UNDETERMINED = "und"
 # Bits of one code point: three of them fit a signed 64-bit integer.
@@ -85,16 +86,18 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
     for batch in batches:
-        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
+        # One text at a time: a batch of strings takes several times its memory.
+        for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
             words = seen.setdefault(lang, Counter())
             held -= len(words)
-            words.update(_only_letters(text).split())
+            words.update(_only_letters(text.as_py()).split())
             held += len(words)
             if held > WORDS_PER_COUNT:
                 yield from map(flush, list(seen))
                 held = 0
     for lang in list(seen):
         yield flush(lang)
+    release_memory()
 
 
 class _Spaced(dict):
@@ -156,6 +159,13 @@ def classify(text: str | None, profiles: Profiles) -> tuple[str, float]:
     return profiles.languages[best], 1 - float(apart[best]) / (profiles.length * len(top))
 
 
+def _classified(texts: pa.Array, profiles: Profiles) -> pa.Array:
+    """``lang`` and ``score`` of each text. One is decoded at a time."""
+    found = [classify(t.as_py(), profiles) for t in texts]
+    langs, scores = zip(*found, strict=True) if found else ((), ())
+    return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+
 def language_of(text: Column, profiles: Profiles) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for every whole text.
 
@@ -163,9 +173,10 @@ def language_of(text: Column, profiles: Profiles) -> Column:
     repeated text is the same each time; no other column takes part.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [classify(t, profiles) for t in texts]
-        return pd.DataFrame(found, columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _classified(texts, profiles)
+        release_memory()
 
     return predict(text)

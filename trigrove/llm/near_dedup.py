@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from trigrove.llm.columns import without
 from trigrove.llm.components import connected_components
+from trigrove.llm.memory import release_memory
 from trigrove.session import materialize, materialize_counted
 
 WORDS = 5
@@ -110,6 +111,7 @@ def _word_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             digests.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
             counts.append(len(words))
         yield pa.record_batch([batch[0], pa.array(digests, pa.binary()), pa.array(counts, pa.int64())], ["id", "digest", "words"])
+    release_memory()
 
 
 SENT = "bucket int, ids binary, sizes binary, counts binary, shingles binary"
@@ -181,9 +183,13 @@ def shared_shingles(texts: DataFrame, words: int, bits: int) -> DataFrame:
                     size = 0
         if held:
             yield flush()
+        del shingler
+        release_memory()
 
     def count(table: pa.Table) -> pa.Table:
-        return _shared_in_bucket(table, bits)
+        found = _shared_in_bucket(table, bits)
+        release_memory()
+        return found
 
     return texts.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(count, SHARED)
 

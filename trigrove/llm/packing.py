@@ -19,7 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trigrove.llm.memory import release_memory
 from trigrove.session import materialize
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
-# Chunks of text whose ids a worker remembers, about 150 bytes each.
-CACHED_CHUNKS = 600_000
+# Chunks of text whose ids a worker remembers, about 250 bytes each, and how many of them
+# it keeps when there are more and between tasks.
+CACHED_CHUNKS, KEPT_CHUNKS = 300_000, 50_000
 # Text whose new chunks are encoded together.
 BATCH_BYTES = 500_000
 PUNCTUATION = string.punctuation.encode()
@@ -108,6 +110,10 @@ class ChunkTokenizer:
         for chunk, word, after in ended:
             self.known[chunk] = self.known[word] + self.known[after]
 
+    def forget(self) -> None:
+        """Keep only the chunks that were met first, which most of the common ones are among."""
+        self.known = dict(islice(self.known.items(), KEPT_CHUNKS))
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         lower = [t.translate(LOWER) for t in texts]
@@ -115,7 +121,7 @@ class ChunkTokenizer:
         whole = [bool(self.special and self.special.search(t)) for t in lower]
         split = [[] if w else t.split() for t, w in zip(lower, whole, strict=True)]
         if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
+            self.forget()
         self._learn(set(chain.from_iterable(split)).difference(self.known))
         for text, chunks, w in zip(texts, split, whole, strict=True):
             yield self._encoded([text.decode("utf-8", "surrogatepass")])[0] if w else b"".join(map(self.known.__getitem__, chunks))
@@ -162,6 +168,8 @@ def cut_documents(
             types = (pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64())
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+        tokenizer.forget()
+        release_memory()
 
     return docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(pieces, PIECES)
 
