@@ -49,13 +49,14 @@ def test_counts_aggregate_partially(spark, small):
 
 def _assert_text_moves_once(model):
     """The model comes from the documents alone, with no stored counts between, and both
-    its counts and its class table read one shuffle."""
+    its counts and its class table read one shuffle, in which an n-gram is one text."""
     assert all("documents.parquet" in f for f in model.inputFiles())
     model.collect()
     final = _plan(model).split("== Initial Plan ==")[0]
     ranges = [line for line in final.splitlines() if "Exchange rangepartitioning" in line]
     assert sum("ReusedExchange" not in line for line in ranges) == 1
     assert sum("ReusedExchange" in line for line in ranges) == 1
+    assert all("substring_index(ngram" in line for line in ranges)
 
 
 def test_document_model_moves_its_text_once(spark, small):

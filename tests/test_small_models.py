@@ -6,10 +6,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from trigrove.operators.completion import word_completions
 from trigrove.operators.pruning import prune
+from trigrove.operators.records import document_occurrences
 from trigrove.operators.scoring import calibration
+from trigrove.plans.build import build_model, model_in_one_shuffle
 
 MODEL = "prefix string, w3 string, prob double"
 COUNTS = "ngram string, c0 long, c1 long"
@@ -74,3 +77,13 @@ def test_calibration_on_a_huge_text(spark):
     new = spark.createDataFrame([("a b c", 2**62, 0), ("unknown", 0, 2**61)], COUNTS)
     found = {r["r"]: (r["new_occurrences"], r["observed"]) for r in calibration(counts, probs, new).collect()}
     assert found == {1: (2**62, pytest.approx(1 / 3)), None: (2**61, pytest.approx(1 / 3))}
+
+
+@pytest.mark.parametrize("by", [()])
+def test_one_shuffle_gives_the_model_of_stored_counts(spark, by):
+    """On documents with repeated and missing ids, null and short texts, and no language."""
+    texts = ["a b c a b c d", "a b c", "é b\tc\n a b", " a  b c ", "a b", "", None, *[f"once {i} only" for i in range(60)]]
+    rows = [(None if i % 5 == 4 else i % 7, t, (None, "en", "")[i % 3]) for i, t in enumerate(texts + texts[:7])]
+    records = document_occurrences(spark.createDataFrame(rows, "doc_id long, text string, lang string"), extra=by)
+    expected = build_model(records, by=by).model.orderBy(*by, "prefix", F.desc("prob"), "w3").collect()
+    assert expected and model_in_one_shuffle(records, by=by).collect() == expected

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigrove.functions import DEFAULT_SEED, fold_of
+from trigrove.functions import DEFAULT_SEED, context_prefix, fold_of
 from trigrove.operators.broadcast import join_on_groups
 from trigrove.operators.classes import (
     class_stats,
@@ -232,8 +232,10 @@ def model_in_one_shuffle(
     N-grams must be three words joined by single spaces, so that context and word tell
     them apart. A context is counted by one task.
     """
-    folded = split_prefix(assign_folds(usable_records(records), seed))
-    dealt = folded.select(*by, "prefix", "w3", "fold", "occurrences").repartitionByRange(*by, "prefix")
+    folded = assign_folds(usable_records(records), seed)
+    # The n-gram moves as one text, which takes less room than context and word apart.
+    moved = folded.select("occurrences", "fold", "ngram", *by).repartitionByRange(*by, context_prefix("ngram"))
+    dealt = split_prefix(moved).select(*by, "prefix", "w3", "fold", "occurrences")
     counts = count_by_fold(dealt, ngram="w3", by=(*by, "prefix")).withColumnRenamed("ngram", "w3")
     # At most about 2 * sqrt(2 N) rows a group: 110,000 for 1.5 billion occurrences.
     classes = F.broadcast(class_probabilities(class_table(counts, by), by))
