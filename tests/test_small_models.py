@@ -79,7 +79,7 @@ def test_calibration_on_a_huge_text(spark):
     assert found == {1: (2**62, pytest.approx(1 / 3)), None: (2**61, pytest.approx(1 / 3))}
 
 
-@pytest.mark.parametrize("by", [()])
+@pytest.mark.parametrize("by", [(), ("lang",)])
 def test_one_shuffle_gives_the_model_of_stored_counts(spark, by):
     """On documents with repeated and missing ids, null and short texts, and no language."""
     texts = ["a b c a b c d", "a b c", "é b\tc\n a b", " a  b c ", "a b", "", None, *[f"once {i} only" for i in range(60)]]
