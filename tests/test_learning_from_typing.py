@@ -63,6 +63,20 @@ def test_late_requests_are_not_learned(spark):
     assert found["2026-04-01"] == (1, 0, 1, 0, 1)
 
 
+def test_only_models_asked_are_ranked(spark):
+    """Each context is ranked for the corpus and the months of its own requests. Requests
+    without a month ask nothing, and copies of a request ask the same."""
+    records = [(f"{p} w{i}", "1", 1 + i % 4) for p in ("a b", "c d", "e f", "g h") for i in range(40)]
+    typed = [(1, "2026-01-05", "a b", "w1"), (2, "2026-03-05", "a b", "w2"), (3, "2026-02-05", "c d", "w3"), (3, "2026-02-05", "c d", "w3"), (4, None, "e f", "w1"), (5, "2026-02-07", "x y", "w1")]
+    requests = spark.createDataFrame(typed, "request_id long, day string, prefix string, next_word string")
+    requests = requests.selectExpr("*", "timestamp(day) as event_time", "timestamp(day) as received_time")
+    result = backtest_months(requests, spark.createDataFrame(records, "ngram string, unit string, occurrences long"))
+    ranked = spark.read.parquet(*[f for f in result.inputFiles() if "monthly-suggestions" in f])
+    pairs = {(r["prefix"]["words"], r["prefix"]["variant"]) for r in ranked.collect()}
+    assert pairs == {("a b", 0), ("a b", 1), ("a b", 3), ("c d", 0), ("c d", 2)}
+    assert {str(r["month"]): tuple(r)[1:4] for r in result.collect()} == {"2026-01-01": (1, 1, 1), "2026-02-01": (3, 2, 2), "2026-03-01": (1, 1, 1)}
+
+
 def mean_log(typed: list[tuple], weights) -> float:
     total = sum(r[-1] for r in typed)
     return sum(n * math.log(m) if (m := float(np.dot(p, weights))) > 0 else -math.inf for *p, n in typed) / total

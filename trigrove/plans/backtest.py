backtest_learning_from_typing: rank only the models that requests ask

Symptom: the backtest shuffles about nine times as much as it reads, 522 MB for 60 MB of tables.
Evidence: 375 MB of that are next words ranked for every month, and the suggestions from them. Each context typed was ranked in all 13 models, though most are typed in one or two months.
Fix: a context is ranked for the corpus alone and for the months of its own requests. They come with the contexts that already cut the model down.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 720 s, shuffle 6.10 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 797 -> 503 MB; at 6 GB of input CPU 3719 -> 2938 s, shuffle 37.28 -> 24.03 GB, spill 7.48 -> 0.00 GB, read 6.64 -> 5.68 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1030 -> 692 MB; with hot keys, at 1 GB of input CPU 952 -> 725 s, shuffle 6.04 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 797 -> 503 MB.

@@ -56,15 +56,16 @@ def backtest_months(
     variants = [(seed, in_corpus)] + [(seed, in_corpus | (F.col("arrived") < F.lit(m))) for m in months]
     scored = split_prefix(score_variants(both, variants))
 
-    # Variant 0 is the corpus alone, variant i the model of the i-th month.
-    asked = requests.select("prefix").distinct()
-    models = scored.join(bounded_broadcast(asked, max_broadcast_rows), "prefix", "left_semi")
-    models = models.select("prefix", "w3", F.posexplode("probs").alias("variant", "prob")).filter("prob is not null")
+    # Variant 0 is the corpus alone, variant i the model of the i-th month. A context is
+    # only looked up in variant 0 and in the months of its own requests.
+    place = F.array_position(F.array(*[F.lit(m) for m in months]), F.col("month")).cast("int") if months else F.lit(0)
+    found = requests.filter("month is not null")
+    asked = found.groupBy("prefix").agg(F.array_union(F.array(F.lit(0)), F.collect_set(place)).alias("variants"))
+    models = scored.join(bounded_broadcast(asked, max_broadcast_rows), "prefix").select("prefix", "w3", "probs", F.explode("variants").alias("variant"))
+    models = models.select("prefix", "w3", "variant", F.get("probs", "variant").alias("prob")).filter("prob is not null")
     key = F.struct("variant", F.col("prefix").alias("words"))
     suggested = materialize(suggestion_table(models.withColumn("prefix", key), k), "monthly-suggestions")
     table = bounded_broadcast(suggested, max_broadcast_rows)
-    place = F.array_position(F.array(*[F.lit(m) for m in months]), F.col("month")).cast("int") if months else F.lit(0)
-    found = requests.filter("month is not null")
     for name, variant in (("base", F.lit(0)), ("adapted", place)):
         own = table.select(F.col("prefix.variant").alias("variant"), F.col("prefix.words").alias("prefix"), F.col("suggestions").alias(name))
         found = found.withColumn("variant", variant).join(own, ["variant", "prefix"], "left").drop("variant")
