@@ -12,7 +12,7 @@ from trigrove.operators.completion import word_completions
 from trigrove.operators.pruning import prune
 from trigrove.operators.records import document_occurrences
 from trigrove.operators.scoring import calibration
-from trigrove.plans.build import build_model, model_in_one_shuffle
+from trigrove.plans.build import build_model, count_variants, model_in_one_shuffle
 
 MODEL = "prefix string, w3 string, prob double"
 COUNTS = "ngram string, c0 long, c1 long"
@@ -87,3 +87,16 @@ def test_one_shuffle_gives_the_model_of_stored_counts(spark, by):
     records = document_occurrences(spark.createDataFrame(rows, "doc_id long, text string, lang string"), extra=by)
     expected = build_model(records, by=by).model.orderBy(*by, "prefix", F.desc("prob"), "w3").collect()
     assert expected and model_in_one_shuffle(records, by=by).collect() == expected
+
+
+def test_counts_of_variants_move_two_sums_each(spark, capsys):
+    """A variant that holds only zero counts, or none that add up to more, still has the
+    trigram; one without a usable record has not."""
+    rows = [("a b c", "1", 0, True), ("a b c", "2", 5, False), ("a b d", "1", 3, None), ("a b d", "1", -3, None), ("a b e", "1", None, True), ("a b f", None, 2, True), ("a b f", None, None, False), ("a b", "1", 1, True)]
+    records = spark.createDataFrame(rows, "ngram string, unit string, occurrences long, early boolean")
+    counted = count_variants(records, [(1, F.col("early")), (1, None), (2, ~F.col("early"))])
+    totals = {r["ngram"]: [c and (c["variant"], c["c0"] + c["c1"]) for c in r["counts"]] for r in counted.collect()}
+    assert totals == {"a b c": [(0, 0), (1, 5), (2, 5)], "a b d": [None, (1, 0), None], "a b f": [(0, 2), (1, 2), None]}
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "partial_sum" in plan and "partial_count" not in plan

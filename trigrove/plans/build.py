backtest_learning_from_typing: count each month's model with two sums

Symptom: with only the models asked ranked, the backtest still shuffles over three times what it reads.
Evidence: counting the trigrams for 13 models writes 49 MB of the 215. Each row has two sums and a number of records for every model.
Fix: the number only told whether a model holds the trigram at all. The sums are null exactly when it doesn't, so the number is gone. model_delta and multi_seed_estimate count the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 720 s, shuffle 6.10 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 797 -> 503 MB; at 6 GB of input CPU 3719 -> 2938 s, shuffle 37.28 -> 24.03 GB, spill 7.48 -> 0.00 GB, read 6.64 -> 5.68 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1030 -> 692 MB; with hot keys, at 1 GB of input CPU 952 -> 725 s, shuffle 6.04 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 797 -> 503 MB.

@@ -141,10 +141,11 @@ def count_variants(records: DataFrame, variants: list[tuple[int, Column | None]]
         aggs += [
             F.sum(F.when(take & (fold == 0), occ)).alias(f"_c0_{i}"),
             F.sum(F.when(take & (fold == 1), occ)).alias(f"_c1_{i}"),
-            F.count(F.when(take, F.lit(1))).alias(f"_n_{i}"),
         ]
         folds = [F.coalesce(F.col(f"_{c}_{i}"), F.lit(0)).cast("bigint").alias(c) for c in ("c0", "c1")]
-        structs.append(F.when(F.col(f"_n_{i}") > 0, F.struct(F.lit(i).alias("variant"), *folds)))
+        # A usable record has a count, so a variant that holds one has a sum in a fold.
+        held = F.col(f"_c0_{i}").isNotNull() | F.col(f"_c1_{i}").isNotNull()
+        structs.append(F.when(held, F.struct(F.lit(i).alias("variant"), *folds)))
     wide = folded.groupBy("ngram").agg(*aggs)
     return wide.select("ngram", F.array(*structs).alias("counts"))
 
